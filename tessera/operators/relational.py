@@ -138,3 +138,28 @@ def holdout_first_per_key(df: DataFrame, key: str, order: list, start: int = 1,
     """Mark each key's ``start``-th to ``stop``-th rows (1-based, inclusive) in ``order``."""
     indexed = ordered_index(df, order, by=[key], name="_pos")
     return indexed.withColumn(name, (F.col("_pos") + 1).between(start, stop)).drop("_pos")
+
+
+def ordered_cumsum(df: DataFrame, order: list, sums: list[str], suffix: str = "_cum",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Running totals of ``sums`` in ``order`` (inclusive), computed without a global window.
+
+    Same scheme as ``ordered_index``: range partitions are fixed by a checkpoint, each
+    partition's totals give its offsets, and a window over one partition adds the
+    running sum inside it.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [col_of(c) for c in order]
+    fixed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+             .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+             .checkpoint(eager=True))
+    totals = fixed.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    out = fixed.join(F.broadcast(offsets), "_pid")
+    for c in sums:
+        out = out.withColumn(c + suffix, F.col(f"_o_{c}") + F.sum(c).over(inside))
+    return out.drop("_pid", "_mid", *[f"_o_{c}" for c in sums])
