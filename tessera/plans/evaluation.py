@@ -101,3 +101,52 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the rule ``30 + 9·lane`` as a speed prediction over all speed rows."""
     rows = speed_rows(spark, data_dir).select("label", (30.0 + 9.0 * F.col("lane_no")).alias("prediction"))
     return regression_rows(rows)
+
+
+# DuckDB statements of exact results, used to test the jobs above.
+_SPEED_POINTS = """SELECT DISTINCT clxxbh, lane_no, speed_kmh, plate_color FROM passages
+  WHERE lane_no IS NOT NULL AND speed_kmh IS NOT NULL AND plate_color IS NOT NULL AND speed_kmh <= 200"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({_SPEED_POINTS}),
+idx AS (SELECT plate_color, (row_number() OVER (ORDER BY count(*) DESC, plate_color) - 1)::DOUBLE AS label
+        FROM p GROUP BY plate_color)
+SELECT label, (CASE WHEN lane_no <= 2 AND speed_kmh < 35 THEN 1.0 ELSE 0.0 END)::DOUBLE AS prediction, count(*) AS cnt
+FROM p JOIN idx USING (plate_color) GROUP BY ALL
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH r AS (SELECT speed_kmh AS label, 30.0 + 9.0 * lane_no AS prediction FROM ({_SPEED_POINTS})),
+m AS (SELECT avg(label) AS ml FROM r),
+s AS (SELECT avg((label - prediction) ^ 2) AS mse, avg(abs(label - prediction)) AS mae,
+             sum((label - prediction) ^ 2) AS sse, sum((label - ml) ^ 2) AS sst, avg((prediction - ml) ^ 2) AS ev
+      FROM r, m)
+SELECT 'mse' AS metric, mse AS value FROM s UNION ALL SELECT 'rmse', sqrt(mse) FROM s
+UNION ALL SELECT 'r2', 1 - sse / sst FROM s UNION ALL SELECT 'mae', mae FROM s
+UNION ALL SELECT 'explained_variance', ev FROM s
+"""
+
+_CURVE = f"""
+WITH p AS (SELECT -speed_kmh AS score, CASE WHEN plate_color = 'yellow' THEN 1 ELSE 0 END AS y FROM ({_SPEED_POINTS})),
+g AS (SELECT score AS threshold, sum(y) AS pos, sum(1 - y) AS neg FROM p GROUP BY score),
+c AS (SELECT threshold, pos, neg, sum(pos) OVER (ORDER BY threshold DESC) AS tp, sum(neg) OVER (ORDER BY threshold DESC) AS fp,
+             sum(pos) OVER () AS pp, sum(neg) OVER () AS nn FROM g),
+k AS (SELECT threshold, tp, fp, pos, neg, pp, nn, tp::DOUBLE / (tp + fp) AS precision, tp::DOUBLE / pp AS recall,
+             fp::DOUBLE / nn AS fpr FROM c)
+"""
+
+BINARY_CURVES_SQL = _CURVE + """
+SELECT threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, precision, recall, fpr,
+  CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+  CASE WHEN precision + recall > 0 THEN 5 * precision * recall / (4 * precision + recall) ELSE 0.0 END AS f2
+FROM k
+"""
+
+BINARY_AUC_SQL = _CURVE + """,
+l AS (SELECT recall, fpr, precision,
+             coalesce(lag(recall) OVER (ORDER BY threshold DESC), 0) AS r0,
+             coalesce(lag(fpr) OVER (ORDER BY threshold DESC), 0) AS f0,
+             coalesce(lag(precision) OVER (ORDER BY threshold DESC), first(precision) OVER (ORDER BY threshold DESC)) AS p0
+      FROM k)
+SELECT sum((fpr - f0) * (recall + r0) / 2) AS auc_roc, sum((recall - r0) * (precision + p0) / 2) AS auc_pr FROM l
+"""

@@ -224,3 +224,10 @@ def teen_faces(spark: SparkSession, data_dir: str) -> DataFrame:
 def face_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and city (a nested field) of every face record."""
     return face_records(load(spark, data_dir, "face_msgs")).select("msg_id", "name", "city")
+
+
+# DuckDB statement of the exact per-batch record counts.
+BATCH_MESSAGE_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10) AT TIME ZONE 'UTC' AS batch_start, count(*) AS events
+FROM face_msgs GROUP BY 1
+"""

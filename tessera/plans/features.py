@@ -396,3 +396,31 @@ def point_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "point_lines"), "lines")
     point_lines(_point_rows(spark, data_dir)).write.text(path)
     return parse_points(spark.read.text(path))
+
+
+# DuckDB statements of exact results, used to test the jobs above.
+BINARIZE_SPEED_SQL = """
+SELECT DISTINCT clxxbh, speed_kmh, CASE WHEN speed_kmh / 100 > 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS fast
+FROM passages WHERE speed_kmh IS NOT NULL
+"""
+
+BUCKETIZE_SPEED_SQL = """
+SELECT DISTINCT clxxbh, speed_kmh,
+  (CASE WHEN speed_kmh < 30 THEN 0 WHEN speed_kmh < 60 THEN 1 WHEN speed_kmh < 90 THEN 2
+        WHEN speed_kmh < 120 THEN 3 ELSE 4 END)::DOUBLE AS band
+FROM passages WHERE speed_kmh IS NOT NULL
+"""
+
+INDEX_STRINGS_SQL = """
+WITH p AS (SELECT DISTINCT clxxbh, plate_color FROM passages WHERE plate_color IS NOT NULL),
+idx AS (SELECT plate_color, (row_number() OVER (ORDER BY count(*) DESC, plate_color) - 1)::DOUBLE AS color_idx
+        FROM p GROUP BY plate_color)
+SELECT clxxbh, plate_color, color_idx FROM p JOIN idx USING (plate_color)
+"""
+
+POLYNOMIAL_EXPAND_SQL = """
+WITH e AS (SELECT vec_id, embedding[1]::DOUBLE AS a, embedding[2]::DOUBLE AS b, embedding[3]::DOUBLE AS c FROM embeddings),
+x AS (SELECT ea, eb, ec FROM range(0, 4) ta(ea), range(0, 4) tb(eb), range(0, 4) tc(ec) WHERE ea + eb + ec BETWEEN 1 AND 3)
+SELECT vec_id, ea::INTEGER AS ea, eb::INTEGER AS eb, ec::INTEGER AS ec, pow(a, ea) * pow(b, eb) * pow(c, ec) AS value
+FROM e, x
+"""

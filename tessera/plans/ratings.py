@@ -211,3 +211,18 @@ def multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = latest_history(load(spark, data_dir, "user_trace"))
     predicted = hist.select(F.col("account_id").alias("user"), F.explode("goods").alias("item"))
     return multilabel_metric_rows(predicted, _liked(spark, data_dir))
+
+
+# DuckDB statements of exact results, used to test the jobs above.
+RATINGS_KFOLD_SPLIT_SQL = """
+SELECT account_id, goods_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
+  CAST(floor((row_number() OVER (ORDER BY rated_at, account_id, goods_id, rating NULLS FIRST) - 1) * 5
+             / count(*) OVER ()) AS INTEGER) AS fold
+FROM ratings
+"""
+
+RATINGS_HOLDOUT_PER_USER_SQL = """
+SELECT account_id, goods_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
+  row_number() OVER (PARTITION BY account_id ORDER BY rated_at, goods_id, rating NULLS FIRST) <= 10 AS is_test
+FROM ratings
+"""

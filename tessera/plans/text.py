@@ -230,3 +230,43 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     log = start_stream_preview(topic_stream(spark, data_dir, "text_msgs"), os.path.join(run, "preview"),
                                os.path.join(run, "progress"), show=False)
     return log.history(spark)
+
+
+# DuckDB statements of the exact results, used to test the jobs above.
+_SPACE_TOKENS = ("CASE WHEN payload = '' THEN [''] WHEN rtrim(payload, ' ') = '' THEN []::VARCHAR[] "
+                 "ELSE string_split(rtrim(payload, ' '), ' ') END")
+
+WORD_COUNT_SQL = f"""
+WITH t AS (SELECT {_SPACE_TOKENS} AS toks FROM text_msgs WHERE payload IS NOT NULL)
+SELECT word, count(*) AS cnt FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word
+"""
+
+WORD_COUNT_FILTERED_SQL = f"""
+WITH t AS (SELECT {_SPACE_TOKENS} AS toks FROM text_msgs WHERE payload IS NOT NULL),
+c AS (SELECT word, count(*) AS cnt FROM (SELECT unnest(toks) AS word FROM t)
+      WHERE regexp_matches(word, '[^\\x00-\\x20]') AND NOT regexp_matches(word, '^[0-9]+$') GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY word DESC) AS INTEGER) AS pos, word, cnt FROM c
+"""
+
+
+def _window_counts_sql(seconds: int, start: str, count: str) -> str:
+    return f"""
+WITH t AS (SELECT arrived_at, {_SPACE_TOKENS} AS toks FROM text_msgs WHERE payload IS NOT NULL)
+SELECT to_timestamp(floor(epoch_us(arrived_at) / {seconds * 1_000_000}) * {seconds}) AT TIME ZONE 'UTC' AS {start},
+       word, count(*) AS {count}
+FROM (SELECT arrived_at, unnest(toks) AS word FROM t) GROUP BY ALL
+"""
+
+
+BATCH_WORD_COUNTS_SQL = _window_counts_sql(2, "batch_start", "cnt")
+BATCH_SQL_WORD_COUNTS_SQL = _window_counts_sql(1, "batch_start", "total")
+RECOVERABLE_WORD_COUNTS_SQL = _window_counts_sql(1, "batch_start", "cnt")
+
+RUNNING_WORD_COUNTS_SQL = f"""
+WITH t AS (SELECT msg_id, arrived_at, {_SPACE_TOKENS} AS toks FROM text_msgs WHERE payload IS NOT NULL),
+tok AS (SELECT msg_id, arrived_at, unnest(toks) AS word, unnest(range(len(toks))) AS pos FROM t),
+seeds AS (SELECT * FROM (VALUES ('hello', 1), ('world', 1)) s(word, seed))
+SELECT msg_id, CAST(pos AS INTEGER) AS pos, word,
+       coalesce(seed, 0) + row_number() OVER (PARTITION BY word ORDER BY arrived_at, msg_id, pos) AS running_count
+FROM tok LEFT JOIN seeds USING (word)
+"""
