@@ -168,3 +168,34 @@ class ClosedFormNaiveBayes(Estimator, HasFeaturesCol, HasLabelCol, DefaultParams
             thetas += [math.log((s + lam) / denom) for s in sums]
         return ClosedFormNaiveBayesModel(featuresCol=fcol, priors=priors, thetas=thetas,
                                          classes=[float(r[lcol]) for r in rows])
+
+
+def l2_logistic_newton(points: DataFrame, reg: float = 0.1, max_iter: int = 20, tol: float = 1e-4,
+                       x: str = "x", y: str = "y"):
+    """Minimise ``mean log-loss + reg/2·‖w‖²`` with no separate intercept (a constant
+    slot in ``x`` is penalised like any other weight).
+
+    Newton steps: each iteration is one aggregate of the loss, gradient and Hessian
+    (``d + d² + 1`` sums); the driver solves the ``d × d`` system. Stops when the
+    objective changes by less than ``tol`` relative. Returns ``(w, objective history)``.
+    """
+    width = len(points.select(x).first()[0])
+    pts = points.select(F.col(x).alias("x"), F.col(y).cast("double").alias("y")).persist()
+    w = np.zeros(width)
+    history: list[float] = []
+    for _ in range(max_iter):
+        z = _dot(F.col("x"), w)
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+        loss = F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - F.col("y") * z
+        aggs = [F.avg(loss)] + [F.avg((p - F.col("y")) * F.col("x")[i]) for i in range(width)]
+        aggs += [F.avg(p * (1 - p) * F.col("x")[i] * F.col("x")[j]) for i in range(width) for j in range(width)]
+        r = pts.agg(*aggs).first()
+        objective = float(r[0]) + 0.5 * reg * float(w @ w)
+        history.append(objective)
+        grad = np.asarray(r[1:1 + width], dtype=float) + reg * w
+        hess = np.asarray(r[1 + width:], dtype=float).reshape(width, width) + reg * np.eye(width)
+        w = w - np.linalg.solve(hess, grad)
+        if len(history) > 1 and abs(history[-2] - history[-1]) <= tol * abs(history[-1]):
+            break
+    pts.unpersist()
+    return [float(v) for v in w], history

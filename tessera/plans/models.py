@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import to_array, to_vector
 from tessera.operators.curves import binary_areas, binary_curve
 from tessera.operators.linear import (ClosedFormNaiveBayes, ClosedFormNaiveBayesModel, LinearClassifier,
-                                      LinearClassifierModel, least_squares_sgd, logistic_gradient_descent)
+                                      LinearClassifierModel, l2_logistic_newton, least_squares_sgd,
+                                      logistic_gradient_descent)
 from tessera.operators.linear import logistic_sgd as logistic_sgd_op
 from tessera.plans.features import SPEED_SPLITS, embedding_vectors
 from tessera.plans.points import speed_points, speed_rows, with_colour_label
@@ -112,23 +113,21 @@ def logistic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logistic_l2_fit(spark: SparkSession, data_dir: str):
     pts = speed_points(spark, data_dir).select(
-        "clxxbh", F.col("y").alias("label"), to_vector(F.concat("x", F.array(F.lit(1.0)))).alias("features"),
+        "clxxbh", F.col("y").alias("label"), F.concat("x", F.array(F.lit(1.0))).alias("features"),
         (F.pmod("clxxbh", F.lit(10)) < 6).alias("train"))
-    lr = LogisticRegression(fitIntercept=False, standardization=False, regParam=0.1, elasticNetParam=0.0,
-                            maxIter=20, tol=1e-4)
-    model = lr.fit(pts.where("train"))
-    scored = model.transform(pts.where(~F.col("train")))
-    p1 = vector_to_array("probability")[1]
+    w, history = l2_logistic_newton(pts.where("train"), reg=0.1, max_iter=20, tol=1e-4, x="features", y="label")
+    scored = LinearClassifierModel(featuresCol="features", weights=w).transform(pts.where(~F.col("train")))
+    p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("raw")[1]))
     out = scored.select("clxxbh", "label", p1.alias("probability"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
-    return out, model
+    return out, w, history
 
 
 def logistic_l2_report(spark: SparkSession, data_dir: str):
     """L2 logistic fit with a penalised bias slot on 60% of points; returns (scored rows,
     weights, loss history, area under ROC on the scored rows)."""
-    out, model = _logistic_l2_fit(spark, data_dir)
+    out, w, history = _logistic_l2_fit(spark, data_dir)
     auc = binary_areas(binary_curve(out.select(F.col("probability").alias("score"), "label"))).first()["auc_roc"]
-    return out, list(model.coefficients), list(model.summary.objectiveHistory), auc
+    return out, w, history, auc
 
 
 def logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
