@@ -146,12 +146,16 @@ def multinomial_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(pts.where("is_test")).select("clxxbh", "label", "prediction")
 
 
-def one_vs_rest_report(spark: SparkSession, data_dir: str):
-    """One binary logistic model per colour; returns (test rows, confusion matrix, per-class FPR)."""
+def _one_vs_rest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     pts, _ = _colour_points(spark, data_dir)
-    ovr = OneVsRest(classifier=LogisticRegression(maxIter=100, tol=1e-6))
+    ovr = OneVsRest(classifier=LogisticRegression(maxIter=100, tol=1e-6), parallelism=4)
     model = ovr.fit(pts.where(~F.col("is_test")))
-    out = model.transform(pts.where("is_test")).select("clxxbh", "label", "prediction").persist()
+    return model.transform(pts.where("is_test")).select("clxxbh", "label", "prediction")
+
+
+def one_vs_rest_report(spark: SparkSession, data_dir: str):
+    """One binary logistic model per colour; returns (test rows, confusion matrix, per-class FPR)."""
+    out = _one_vs_rest_fit(spark, data_dir).persist()
     from tessera.plans.evaluation import confusion_counts, multiclass_rows
     conf = confusion_counts(out)
     fpr = multiclass_rows(out).where(F.col("metric") == "fpr")
@@ -159,7 +163,8 @@ def one_vs_rest_report(spark: SparkSession, data_dir: str):
 
 
 def one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_vs_rest_report(spark, data_dir)[0]
+    """Test passages with the colour whose one-against-rest model gives the highest margin."""
+    return _one_vs_rest_fit(spark, data_dir)
 
 
 def naive_bayes_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,12 +223,21 @@ def _tree_inputs(spark: SparkSession, data_dir: str):
     return pts, labels
 
 
-def _classifier_report(spark: SparkSession, data_dir: str, classifier):
+def _classifier_fit(spark: SparkSession, data_dir: str, classifier):
     pts, labels = _tree_inputs(spark, data_dir)
     model = _tree_pipeline(classifier, labels).fit(pts.where(~F.col("is_test")))
     out = model.transform(pts.where("is_test")).select("clxxbh", "label", "prediction", "predicted_color")
-    error = out.agg(F.avg(F.when(F.col("label") != F.col("prediction"), 1.0).otherwise(0.0))).first()[0]
-    return out, error, model.stages[2].toDebugString
+    return out, model
+
+
+def _test_error(out: DataFrame) -> float:
+    return out.agg(F.avg(F.when(F.col("label") != F.col("prediction"), 1.0).otherwise(0.0))).first()[0]
+
+
+def _classifier_report(spark: SparkSession, data_dir: str, classifier):
+    out, model = _classifier_fit(spark, data_dir, classifier)
+    out = out.persist()
+    return out, _test_error(out), model.stages[2].toDebugString
 
 
 def tree_classifier_report(spark: SparkSession, data_dir: str):
@@ -232,7 +246,8 @@ def tree_classifier_report(spark: SparkSession, data_dir: str):
 
 
 def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tree_classifier_report(spark, data_dir)[0]
+    """Test passages with the decision tree's predicted colour."""
+    return _classifier_fit(spark, data_dir, DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32))[0]
 
 
 def forest_classifier_report(spark: SparkSession, data_dir: str):
@@ -242,32 +257,43 @@ def forest_classifier_report(spark: SparkSession, data_dir: str):
 
 
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest_classifier_report(spark, data_dir)[0]
+    """Test passages with the random forest's predicted colour."""
+    rf = RandomForestClassifier(numTrees=3, maxDepth=5, impurity="gini", seed=12345)
+    return _classifier_fit(spark, data_dir, rf)[0]
 
 
-def gbt_classifier_report(spark: SparkSession, data_dir: str):
-    """Boosted trees for yellow plates from (lane, speed, hour); returns (test rows, error)."""
+def _gbt_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = speed_points(spark, data_dir).select(
         "clxxbh", "is_test", F.col("y").alias("label"),
         to_vector(F.array(F.col("lane_no").cast("double"), "speed_kmh", F.col("hour").cast("double"))).alias("features"))
     model = GBTClassifier(maxIter=10, maxDepth=5, seed=1).fit(pts.where(~F.col("is_test")))
-    out = model.transform(pts.where("is_test")).select("clxxbh", "label", "prediction")
-    error = out.agg(F.avg(F.when(F.col("label") != F.col("prediction"), 1.0).otherwise(0.0))).first()[0]
-    return out, error
+    return model.transform(pts.where("is_test")).select("clxxbh", "label", "prediction")
+
+
+def gbt_classifier_report(spark: SparkSession, data_dir: str):
+    """Boosted trees for yellow plates from (lane, speed, hour); returns (test rows, error)."""
+    out = _gbt_classifier_fit(spark, data_dir).persist()
+    return out, _test_error(out)
 
 
 def gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gbt_classifier_report(spark, data_dir)[0]
+    """Test passages with the boosted trees' heavy-vehicle prediction."""
+    return _gbt_classifier_fit(spark, data_dir)
 
 
 def _regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_rows(spark, data_dir).withColumn("features", to_vector("f"))
 
 
-def _regressor_report(spark: SparkSession, data_dir: str, regressor):
+def _regressor_fit(spark: SparkSession, data_dir: str, regressor):
     rows = _regression_rows(spark, data_dir)
     model = regressor.fit(rows.where(~F.col("is_test")))
-    out = model.transform(rows.where("is_test")).select("clxxbh", "label", "prediction")
+    return model.transform(rows.where("is_test")).select("clxxbh", "label", "prediction"), model
+
+
+def _regressor_report(spark: SparkSession, data_dir: str, regressor):
+    out, model = _regressor_fit(spark, data_dir, regressor)
+    out = out.persist()
     mse = out.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
     return out, mse, model
 
@@ -279,17 +305,28 @@ def tree_regressor_report(spark: SparkSession, data_dir: str):
 
 
 def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tree_regressor_report(spark, data_dir)[0]
+    """Test passages with the regression tree's predicted speed."""
+    return _regressor_fit(spark, data_dir, DecisionTreeRegressor(maxDepth=5, maxBins=32))[0]
+
+
+def forest_regressor_report(spark: SparkSession, data_dir: str):
+    """Random-forest regression of speed; returns (test rows, test MSE, model)."""
+    return _regressor_report(spark, data_dir, RandomForestRegressor(numTrees=3, maxDepth=4, seed=12345))
 
 
 def forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest regression of speed (three trees, depth 4)."""
-    return _regressor_report(spark, data_dir, RandomForestRegressor(numTrees=3, maxDepth=4, seed=12345))[0]
+    return _regressor_fit(spark, data_dir, RandomForestRegressor(numTrees=3, maxDepth=4, seed=12345))[0]
+
+
+def gbt_regressor_report(spark: SparkSession, data_dir: str):
+    """Boosted regression trees of speed; returns (test rows, test MSE, model)."""
+    return _regressor_report(spark, data_dir, GBTRegressor(maxIter=10, maxDepth=5, lossType="squared", seed=1))
 
 
 def gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regression trees of speed (ten rounds, depth 5, squared loss)."""
-    return _regressor_report(spark, data_dir, GBTRegressor(maxIter=10, maxDepth=5, lossType="squared", seed=1))[0]
+    return _regressor_fit(spark, data_dir, GBTRegressor(maxIter=10, maxDepth=5, lossType="squared", seed=1))[0]
 
 
 def linear_regression_report(spark: SparkSession, data_dir: str):
@@ -305,7 +342,12 @@ def linear_regression_report(spark: SparkSession, data_dir: str):
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linear_regression_report(spark, data_dir)[0]
+    """Training passages with predicted speed and residual of the elastic-net fit."""
+    rows = _regression_rows(spark, data_dir)
+    train = rows.where(~F.col("is_test"))
+    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(train)
+    return model.transform(train).select("clxxbh", "label", "prediction",
+                                         (F.col("label") - F.col("prediction")).alias("residual"))
 
 
 def survival_regression_report(spark: SparkSession, data_dir: str):
@@ -366,6 +408,7 @@ def kmeans_report(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int
 
 
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's k-means cluster (k = 10) and that cluster's centre."""
     return kmeans_report(spark, data_dir)[0]
 
 
@@ -377,16 +420,22 @@ def cluster_cost(rows: DataFrame, vector: str = "v", cluster: str = "cluster") -
     return joined.agg(F.sum(d2)).first()[0]
 
 
-def bisecting_kmeans_report(spark: SparkSession, data_dir: str, k: int = 4):
-    """Divisive clustering; returns (assignments, centres, cost about cluster means)."""
+def _bisecting_fit(spark: SparkSession, data_dir: str, k: int = 4):
     vec = embedding_vectors(spark, data_dir)
     model = BisectingKMeans(k=k, seed=1, featuresCol="v", predictionCol="cluster").fit(vec)
-    rows = model.transform(vec).select("vec_id", "v", "cluster").persist()
+    return model.transform(vec).select("vec_id", "v", "cluster"), model
+
+
+def bisecting_kmeans_report(spark: SparkSession, data_dir: str, k: int = 4):
+    """Divisive clustering; returns (assignments, centres, cost about cluster means)."""
+    rows, model = _bisecting_fit(spark, data_dir, k)
+    rows = rows.persist()
     return rows.select("vec_id", "cluster"), [list(c) for c in model.clusterCenters()], cluster_cost(rows)
 
 
 def bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bisecting_kmeans_report(spark, data_dir)[0]
+    """Each embedding's leaf cluster (at most four) from divisive clustering."""
+    return _bisecting_fit(spark, data_dir)[0].select("vec_id", "cluster")
 
 # ---- text classification and tuning -------------------------------------------------
 
