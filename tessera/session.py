@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
