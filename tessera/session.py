@@ -23,7 +23,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
