@@ -36,3 +36,16 @@ def json_int(c) -> Column:
 
 def json_long(c) -> Column:
     return strict_long(col_of(c))
+
+
+def json_fields(c, schema: T.StructType, defaults: dict | None = None) -> list[Column]:
+    """Typed fields of a JSON object with defaults for missing or null fields; the
+    fields are null when the payload is not a whole JSON object."""
+    parsed = parse_object(c, schema)
+    out = []
+    for f in schema.fields:
+        v = parsed[f.name]
+        if defaults and f.name in defaults:
+            v = F.when(parsed.isNotNull(), F.coalesce(v, F.lit(defaults[f.name])))
+        out.append(v.alias(f.name))
+    return out

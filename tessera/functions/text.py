@@ -89,3 +89,26 @@ def long_list(c, sep: str = ",") -> Column:
     pieces = F.split(F.coalesce(col_of(c), F.lit("")), _quote(sep), -1)
     parsed = F.transform(pieces, lambda p: strict_long(trim_control(p)))
     return F.filter(parsed, lambda x: x.isNotNull())
+
+
+def normalize_text(c) -> Column:
+    """Lower-cased and trimmed text."""
+    return F.trim(F.lower(col_of(c)))
+
+
+def format_list(c, sep: str = ",", prefix=None) -> Column:
+    """Ordered ids joined by ``sep``, optionally after ``prefix + ":"`` (such as epoch millis)."""
+    joined = F.array_join(col_of(c).cast("array<string>"), sep)
+    return F.concat(col_of(prefix).cast("string"), F.lit(":"), joined) if prefix is not None else joined
+
+
+def regex_fields(c, pattern: str, groups: dict[str, int]) -> list[Column]:
+    """Capture groups of ``pattern`` as named columns (null when the text does not match)."""
+    c = col_of(c)
+    return [F.when(c.rlike(pattern), F.regexp_extract(c, pattern, i)).alias(name) for name, i in groups.items()]
+
+
+def form_value(c, field: int = 1) -> Column:
+    """URL-decode form text (``%XX`` as UTF-8, ``+`` as space) and take the ``field``-th
+    ``=``-separated piece; undecodable text gives null."""
+    return F.get(F.split(F.try_url_decode(col_of(c)), "=", -1), field)

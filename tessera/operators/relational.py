@@ -163,3 +163,150 @@ def ordered_cumsum(df: DataFrame, order: list, sums: list[str], suffix: str = "_
     for c in sums:
         out = out.withColumn(c + suffix, F.col(f"_o_{c}") + F.sum(c).over(inside))
     return out.drop("_pid", "_mid", *[f"_o_{c}" for c in sums])
+
+
+# ---- projections, filters and SQL ---------------------------------------------------
+
+
+def project(df: DataFrame, *exprs) -> DataFrame:
+    """Columns, nested fields (``"address.city"``) and SQL expressions (strings with
+    operators are read as SQL)."""
+    cols = [F.expr(e) if isinstance(e, str) and any(ch in e for ch in " +-*/()") else col_of(e) for e in exprs]
+    return df.select(*cols)
+
+
+def filter_range(df: DataFrame, col, lo=None, hi=None, inclusive: bool = True) -> DataFrame:
+    """Rows with ``lo <= col <= hi`` (or strict bounds); a missing bound is open."""
+    c = col_of(col)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & ((c >= lo) if inclusive else (c > lo))
+    if hi is not None:
+        cond = cond & ((c <= hi) if inclusive else (c < hi))
+    return df.where(cond)
+
+
+def filter_non_blank(df: DataFrame, col) -> DataFrame:
+    """Drop null values and values made only of characters at or below U+0020."""
+    from tessera.functions.text import is_blank
+    c = col_of(col)
+    return df.where(c.isNotNull() & ~is_blank(c))
+
+
+def filter_non_numeric(df: DataFrame, col) -> DataFrame:
+    """Drop tokens made only of ASCII digits."""
+    from tessera.functions.text import is_ascii_digits
+    return df.where(~is_ascii_digits(col_of(col)))
+
+
+def filter_valid_plates(df: DataFrame, col, match: str = "substring") -> DataFrame:
+    """Drop null, empty and unread-placeholder plates."""
+    from tessera.functions.text import is_unread_plate
+    return df.where(~is_unread_plate(col_of(col), match))
+
+
+def filter_field_count(df: DataFrame, col, sep: str = ":", n: int = 2) -> DataFrame:
+    """Keep records that split into exactly ``n`` fields (trailing empty fields dropped)."""
+    return df.where(F.size(java_split(col_of(col), sep)) == n)
+
+
+def sql_query(spark, sql: str, **views: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names."""
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+# ---- joins --------------------------------------------------------------------------
+
+
+def join_equi(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Equi-join on one key or several (``["user", "item"]``)."""
+    return left.join(right, on, how)
+
+
+def join_lookup(events: DataFrame, table: DataFrame, on, how: str = "inner",
+                max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Enrich events (a batch or a stream) from a keyed table.
+
+    The table is broadcast only after its row count is checked against
+    ``max_broadcast_rows``; a larger table is joined by shuffling both sides.
+    """
+    small = table.count() <= max_broadcast_rows
+    return events.join(F.broadcast(table) if small else table, on, how)
+
+
+def join_with_default(left: DataFrame, right: DataFrame, on, defaults: dict) -> DataFrame:
+    """Left join in which a missing match takes default values."""
+    out = left.join(right, on, "left")
+    for name, value in defaults.items():
+        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
+    return out
+
+# ---- aggregates ---------------------------------------------------------------------
+
+
+def collect_by_key(df: DataFrame, key: str, value: str, where: Column | None = None, name: str = "values") -> DataFrame:
+    """Sorted values per key; a key whose values all fail ``where`` keeps an empty list.
+
+    A list per key is one row, so this is meant for bounded groups (a page's links, a
+    user's relevant items), not for keys that can hold a large share of the table.
+    """
+    v = F.when(where, F.col(value)) if where is not None else F.col(value)
+    return df.groupBy(key).agg(F.sort_array(F.collect_list(v)).alias(name))
+
+
+def aggregate_global(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """One row of whole-table measures (count, sum, mean, max...)."""
+    return df.agg(*[expr.alias(name) for name, expr in measures.items()])
+
+
+def vector_sum(df: DataFrame, col: str, width: int, name: str = "sum") -> DataFrame:
+    """Element-wise sum of a fixed-width numeric array column."""
+    return df.agg(F.array(*[F.sum(F.col(col)[i]) for i in range(width)]).alias(name))
+
+# ---- windows, sorts, limits and sets --------------------------------------------------
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """1-based position of each row within its key group in ``order`` (groups are
+    expected to be bounded, such as the candidates of one click)."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def sort_by(df: DataFrame, cols: list, ascending=True) -> DataFrame:
+    """A total sort (range-partitioned)."""
+    return df.orderBy(*cols, ascending=ascending)
+
+
+def limit_rows(df: DataFrame, n: int, order: list | None = None) -> DataFrame:
+    """``n`` rows; the first ``n`` in ``order`` when an order is given."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Bag union by column name."""
+    return a.unionByName(b)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def explode_nested(df: DataFrame, outer: str, inner: str, keep: list[str], name: str = "value") -> DataFrame:
+    """One row per element of ``outer[].inner[]``; null arrays give no rows, repeated
+    elements stay repeated, null elements are dropped."""
+    level1 = df.select(*keep, F.explode(outer).alias("_o"))
+    level2 = level1.select(*keep, F.explode(F.col("_o")[inner]).alias(name))
+    return level2.where(F.col(name).isNotNull())
+
+
+def unpack_pairs(df: DataFrame, key: str, col: str, sep: str = ",", kv: str = ":") -> DataFrame:
+    """``id:value`` pairs packed in text to rows ``key, pos, id, value`` (strings).
+
+    Pieces are split at ``sep`` and trimmed; a piece without exactly one ``kv`` is
+    dropped. ``pos`` is the piece's 0-based position.
+    """
+    from tessera.functions.text import trim_control
+    pieces = df.select(key, F.posexplode(F.split(F.col(col), "\\Q" + sep + "\\E", -1)).alias("pos", "_p"))
+    parts = pieces.select(key, "pos", F.split(trim_control(F.col("_p")), "\\Q" + kv + "\\E", -1).alias("_kv"))
+    return parts.where(F.size("_kv") == 2).select(key, "pos", F.col("_kv")[0].alias("id"), F.col("_kv")[1].alias("value"))

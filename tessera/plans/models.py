@@ -397,10 +397,13 @@ def isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- clustering -------------------------------------------------------------------
 
 
-def kmeans_report(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 20):
-    """k-means of embeddings; returns (rows with cluster and centre, total squared error)."""
-    vec = embedding_vectors(spark, data_dir)
-    model = KMeans(k=k, maxIter=max_iter, seed=1, featuresCol="v", predictionCol="cluster").fit(vec)
+def kmeans_report(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 20, runs: int = 1):
+    """k-means of embeddings, best of ``runs`` seeds by cost; returns (rows with cluster
+    and centre, total squared error)."""
+    vec = embedding_vectors(spark, data_dir).persist()
+    fits = [KMeans(k=k, maxIter=max_iter, seed=1 + r, featuresCol="v", predictionCol="cluster").fit(vec)
+            for r in range(runs)]
+    model = min(fits, key=lambda m: m.summary.trainingCost)
     centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, centre array<double>")
     out = model.transform(vec).join(F.broadcast(centres), "cluster").select("vec_id", "cluster", "centre")
