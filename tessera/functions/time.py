@@ -17,3 +17,8 @@ def epoch_day_label(seconds, fmt: str = "MMdd") -> Column:
     """Calendar day of epoch seconds in UTC, formatted (``MMdd`` merges years)."""
     days = F.floor(col_of(seconds) / 86400).cast("int")
     return F.date_format(F.date_from_unix_date(days), fmt)
+
+
+def utc_date(c) -> Column:
+    """Calendar date of a timestamp in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86400).cast("int"))

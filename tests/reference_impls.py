@@ -391,3 +391,20 @@ def sliding_word_counts(data_dir):
             for start in (last - 4, last - 2, last):
                 c[(datetime.fromtimestamp(start, timezone.utc).replace(tzinfo=None), w.lower())] += 1
     return [(*k, n) for k, n in c.items()]
+
+
+def checkpoint_daily_plates(data_dir):
+    seen = {}
+    for r in rows(data_dir, "passages", ["clxxbh", "hphm", "puid", "pass_time"]):
+        seen.setdefault(r["clxxbh"], r)
+    plates, passages = defaultdict(set), Counter()
+    for r in seen.values():
+        if r["hphm"] is None:
+            continue
+        text = r["hphm"].decode("utf-8", "replace")
+        if text == "" or text in PLACEHOLDERS:
+            continue
+        key = (r["puid"], r["pass_time"].astimezone(timezone.utc).date())
+        plates[key].add(r["hphm"])
+        passages[key] += 1
+    return [(k[0], k[1], len(v), passages[k]) for k, v in plates.items()]

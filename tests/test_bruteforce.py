@@ -53,3 +53,9 @@ def test_recommend_and_hourly(spark, request, folder, name, job, expected):
 def test_sliding_word_counts(spark, small_dir):
     from tessera.plans import text
     assert_same_rows(text.sliding_word_counts(spark, small_dir).collect(), ref.sliding_word_counts(small_dir))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_checkpoint_daily_plates(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(traffic.checkpoint_daily_plates(spark, data_dir).collect(), ref.checkpoint_daily_plates(data_dir))
