@@ -18,7 +18,7 @@ from tessera.functions.time import epoch_day_label
 from tessera.session import run_dir
 from tessera.sources.tables import load
 from tessera.streaming.runner import run_foreach_batch
-from tessera.streaming.sinks import VersionedTable
+from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
 
 CAPTURE_SCHEMA = T.StructType([
@@ -95,7 +95,7 @@ def start_face_sightings(stream: DataFrame, sink_path: str, checkpoint: str, bat
     s = sightings(stream).withWatermark("arrived_at", watermark)
     counts = (s.groupBy(F.window("arrived_at", batch).start.alias("batch_start"), "vid", "camera_id", "day")
               .agg(F.count(F.lit(1)).alias("sightings")))
-    table = VersionedTable(sink_path, SIGHTINGS_SCHEMA, SIGHTING_KEYS)
+    table = VersionedTable(sink_path, SIGHTINGS_SCHEMA, SIGHTING_KEYS, compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
 
@@ -117,7 +117,7 @@ TOTALS_SCHEMA = T.StructType([
 def start_face_sightings_totals(stream: DataFrame, table_path: str, checkpoint: str, trigger: str | None = None):
     """Cumulative sightings per (vid, camera, day), upserted as absolute totals each batch."""
     counts = sightings(stream).groupBy("vid", "camera_id", "day").agg(F.count(F.lit(1)).alias("sightings"))
-    table = VersionedTable(table_path, TOTALS_SCHEMA, ["vid", "camera_id", "day"])
+    table = VersionedTable(table_path, TOTALS_SCHEMA, ["vid", "camera_id", "day"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
 
@@ -148,7 +148,8 @@ class FaceAlertTables:
 
     def __init__(self, base: str):
         self.raw = VersionedTable(os.path.join(base, "faces"), RAW_FACE_SCHEMA, ["msg_id"])
-        self.alert_parts = VersionedTable(os.path.join(base, "alerts"), ALERT_PART_SCHEMA, ["window_start"])
+        self.alert_parts = VersionedTable(os.path.join(base, "alerts"), ALERT_PART_SCHEMA, ["window_start"],
+                                         compact_every=COMPACT_EVERY, merge=[F.min("first").alias("first")])
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """One alert per window: the earliest candidate by (arrival, msg_id) over all batches."""
@@ -197,7 +198,7 @@ def start_batch_message_counts(stream: DataFrame, sink_path: str, checkpoint: st
     counts = (stream.withWatermark("arrived_at", watermark)
               .groupBy(F.window("arrived_at", batch).start.alias("batch_start"))
               .agg(F.count(F.lit(1)).alias("events")))
-    table = VersionedTable(sink_path, BATCH_COUNT_SCHEMA, ["batch_start"])
+    table = VersionedTable(sink_path, BATCH_COUNT_SCHEMA, ["batch_start"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
 

@@ -19,7 +19,7 @@ from tessera.operators.relational import count_by_key, ordered_index
 from tessera.session import run_dir
 from tessera.sources.tables import load
 from tessera.streaming.runner import run_foreach_batch
-from tessera.streaming.sinks import VersionedTable
+from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
 
 
@@ -53,7 +53,7 @@ def start_batch_word_counts(stream: DataFrame, sink_path: str, checkpoint: str,
     words = space_tokens(stream.withWatermark("arrived_at", watermark), ("arrived_at",))
     counts = (words.groupBy(F.window("arrived_at", batch).start.alias("batch_start"), "word")
               .agg(F.count(F.lit(1)).alias("cnt")))
-    table = VersionedTable(sink_path, WINDOW_COUNTS, ["batch_start", "word"])
+    table = VersionedTable(sink_path, WINDOW_COUNTS, ["batch_start", "word"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
 
@@ -81,7 +81,8 @@ def start_batch_sql_word_counts(stream: DataFrame, sink_path: str, checkpoint: s
     """
     words = space_tokens(stream, ("arrived_at",)).select(
         F.window("arrived_at", batch).start.alias("batch_start"), "word")
-    table = VersionedTable(sink_path, SQL_TOTALS, ["batch_start", "word"])
+    table = VersionedTable(sink_path, SQL_TOTALS, ["batch_start", "word"], compact_every=COMPACT_EVERY,
+                           merge=[F.sum("total").alias("total")])
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         view = f"words_batch_{batch_id}"
@@ -114,7 +115,7 @@ def start_sliding_word_counts(stream: DataFrame, sink_path: str, checkpoint: str
     counts = (words.groupBy(F.window("arrived_at", size, slide).start.alias("window_start"),
                             F.lower("word").alias("word"))
               .agg(F.count(F.lit(1)).alias("cnt")))
-    table = VersionedTable(sink_path, SLIDING, ["window_start", "word"])
+    table = VersionedTable(sink_path, SLIDING, ["window_start", "word"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
 
@@ -135,7 +136,7 @@ RUNNING_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructFie
 class RunningCountTables:
     def __init__(self, base: str):
         self.output = VersionedTable(os.path.join(base, "output"), RUNNING_OUT)
-        self.state = VersionedTable(os.path.join(base, "state"), RUNNING_STATE, ["word"])
+        self.state = VersionedTable(os.path.join(base, "state"), RUNNING_STATE, ["word"], compact_every=COMPACT_EVERY)
 
 
 def start_running_word_counts(stream: DataFrame, base: str, checkpoint: str, seeds: dict[str, int] | None = None,
@@ -188,7 +189,8 @@ def start_recoverable_word_counts(stream: DataFrame, log_path: str, checkpoint:
     batch. Readers sum the log per (batch time, word).
     """
     words = space_tokens(stream, ("arrived_at",)).select(F.window("arrived_at", batch).start.alias("batch_start"), "word")
-    log = VersionedTable(log_path, WINDOW_COUNTS, ["batch_start", "word"])
+    log = VersionedTable(log_path, WINDOW_COUNTS, ["batch_start", "word"], compact_every=COMPACT_EVERY,
+                         merge=[F.sum("cnt").alias("cnt")])
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
         log.write(batch_df.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("cnt")), batch_id)

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Batches between snapshots of the keyed tables the stream jobs keep.
+COMPACT_EVERY = 50
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop filesystem of the session."""
     jvm = spark.sparkContext._jvm
@@ -28,33 +32,85 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    def __init__(self, path: str, schema: T.StructType, keys: list[str] | None = None):
+    """A table written one folder per batch id, resolved on read.
+
+    With ``compact_every = N`` the resolved state is also written as a snapshot after
+    every N-th batch (``<path>_snapshots/batch_id=B``), and reads start from the newest
+    snapshot plus the later batches only, so the cost of a read does not grow with the
+    length of the stream. Snapshots are written idempotently too. ``merge`` names the
+    associative aggregates of a table read with ``combine``; a table read with
+    ``latest`` needs none.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, keys: list[str] | None = None,
+                 compact_every: int | None = None, merge: list[Column] | None = None):
         self.path = path
         self.schema = schema
         self.keys = keys or []
+        self.compact_every = compact_every
+        self.merge = merge
+        self.snapshot_path = path.rstrip("/") + "_snapshots"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows, replacing any earlier attempt of the same batch."""
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = df.sparkSession
+            state = self.combine(spark, self.merge, before=batch_id + 1) if self.merge is not None \
+                else self.latest(spark, before=batch_id + 1)
+            state.write.mode("overwrite").parquet(f"{self.snapshot_path}/batch_id={batch_id}")
+
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+    def _snapshot(self, spark: SparkSession, before: int | None):
+        """The newest snapshot id below ``before`` and its rows, or (None, None)."""
+        if not self.compact_every or not path_exists(spark, self.snapshot_path):
+            return None, None
+        ids = [b for b in batch_ids(spark, self.snapshot_path) if before is None or b < before]
+        if not ids:
+            return None, None
+        b = max(ids)
+        rows = spark.read.schema(self.schema).parquet(f"{self.snapshot_path}/batch_id={b}")
+        return b, rows.withColumn("batch_id", F.lit(b).cast("long"))
 
-    def _exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+    def history(self, spark: SparkSession, before: int | None = None, after: int | None = None) -> DataFrame:
+        """Rows of the batches with ``after < batch_id < before``, with their batch id."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self._full_schema())
+        df = spark.read.schema(self._full_schema()).parquet(self.path)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        if after is not None:
+            df = df.where(F.col("batch_id") > after)
+        return df
 
-    def history(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-        if not self._exists(spark):
-            return spark.createDataFrame([], full)
-        df = spark.read.schema(full).parquet(self.path)
-        return df.where(F.col("batch_id") < before) if before is not None else df
+    def _from_snapshot(self, spark: SparkSession, before: int | None) -> DataFrame:
+        snap_id, snap = self._snapshot(spark, before)
+        hist = self.history(spark, before, after=snap_id)
+        return hist if snap is None else snap.unionByName(hist)
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Per key, the row written by the highest batch."""
-        hist = self.history(spark, before)
+        rows = self._from_snapshot(spark, before)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        out = hist.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        out = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return out.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
 
-    def combine(self, spark: SparkSession, aggs: list[Column]) -> DataFrame:
+    def combine(self, spark: SparkSession, aggs: list[Column], before: int | None = None) -> DataFrame:
         """Merge per-batch partial rows per key with associative aggregates."""
-        return self.history(spark).groupBy(*self.keys).agg(*aggs)
+        return self._from_snapshot(spark, before).groupBy(*self.keys).agg(*aggs)
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids of the ``batch_id=N`` folders under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            out.append(int(name.split("=", 1)[1]))
+    return out

@@ -79,3 +79,23 @@ def test_replayed_batch_replaces_itself(spark, small_dir):
     t.write(spark.createDataFrame([("a", 5), ("b", 1)], schema), 1)
     assert_same_rows(t.latest(spark).collect(), [("a", 5), ("b", 1)])
     assert t.history(spark).count() == 3
+
+
+def test_snapshots_keep_reads_exact(spark):
+    from pyspark.sql import types as T
+    from tessera.streaming.sinks import VersionedTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    base = os.path.join(tempfile.mkdtemp(prefix="snap-"), "t")
+    latest = VersionedTable(base, schema, ["k"], compact_every=3)
+    summed = VersionedTable(base + "_sum", schema, ["k"], compact_every=3, merge=[F.sum("n").alias("n")])
+    expected_latest, expected_sum = {}, {}
+    for b in range(8):
+        rows = [(f"k{b % 3}", b), ("all", b)]
+        latest.write(spark.createDataFrame(rows, schema), b)
+        summed.write(spark.createDataFrame(rows, schema), b)
+        for k, n in rows:
+            expected_latest[k] = n
+            expected_sum[k] = expected_sum.get(k, 0) + n
+    assert_same_rows(latest.latest(spark).collect(), list(expected_latest.items()))
+    assert_same_rows(summed.combine(spark, [F.sum("n").alias("n")]).collect(), list(expected_sum.items()))
+    assert_same_rows(latest.latest(spark, before=4).collect(), [("k0", 3), ("k1", 1), ("k2", 2), ("all", 3)])
