@@ -59,3 +59,12 @@ def test_sliding_word_counts(spark, small_dir):
 def test_checkpoint_daily_plates(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(traffic.checkpoint_daily_plates(spark, data_dir).collect(), ref.checkpoint_daily_plates(data_dir))
+
+
+def test_plate_preview_reads_each_folder(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        got = traffic.plate_table_preview(spark, d).collect()
+        assert len(got) == 10
+        rows = {(r["clxxbh"], r["hphm"].decode("utf-8", "replace") if r["hphm"] is not None else None, r["puid"])
+                for r in ref.rows(d, "passages", ["clxxbh", "hphm", "puid"])}
+        assert all(tuple(r) in rows for r in got)
