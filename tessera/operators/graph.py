@@ -6,6 +6,8 @@ so plans stay small and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.ml.clustering import PowerIterationClustering
 from pyspark.sql import functions as F
@@ -42,25 +44,30 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chec
     return ranks
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, fold_every: int = 8) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round joins only the pairs found in the previous round
-    with the edges, and keeps those not already known, until no new pair appears.
-    ``(x, x)`` appears only when ``x`` is on a cycle.
+    with the edges and keeps those not already known, until no new pair appears. Each
+    round's new pairs are checkpointed once and the closure is the union of those
+    parts; every ``fold_every`` rounds the parts are folded into one checkpoint, which
+    keeps the plan small while each pair is rewritten only a few times. ``(x, x)``
+    appears only when ``x`` is on a cycle.
     """
     work_dir(edges.sparkSession)
-    e = distinct_edges(edges).persist()
-    closure = e.checkpoint(eager=True)
-    delta = closure
+    e = distinct_edges(edges).checkpoint(eager=True)
+    parts = [e]
+    delta = e
     nxt = e.select(F.col("src").alias("mid"), F.col("dst").alias("to"))
     for _ in range(max_rounds):
+        known = reduce(lambda a, b: a.unionByName(b), parts)
         found = delta.join(nxt, delta["dst"] == nxt["mid"]).select("src", F.col("to").alias("dst")).distinct()
-        delta = found.join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        delta = found.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
         if delta.isEmpty():
-            e.unpersist()
-            return closure
-        closure = closure.unionByName(delta).checkpoint(eager=True)
+            return reduce(lambda a, b: a.unionByName(b), parts)
+        parts.append(delta)
+        if len(parts) > fold_every:
+            parts = [reduce(lambda a, b: a.unionByName(b), parts).checkpoint(eager=True)]
     raise RuntimeError(f"transitive closure did not converge in {max_rounds} rounds")
 
 
