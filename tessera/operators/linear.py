@@ -1,7 +1,7 @@
 """Linear models trained by explicit gradient loops, and two user-defined estimators.
 
 Each gradient step is one distributed aggregate over the points; only the weight
-vector (a few doubles) lives on the driver. Least squares needs no loop over the data
+vector (a few doubles) lives on the Spark driver. Least squares needs no loop over the data
 at all: its gradient depends on the points only through ``XᵀX / n`` and ``Xᵀy / n``,
 which one aggregate computes, after which the steps are small matrix products.
 """
@@ -176,7 +176,7 @@ def l2_logistic_newton(points: DataFrame, reg: float = 0.1, max_iter: int = 20,
     slot in ``x`` is penalised like any other weight).
 
     Newton steps: each iteration is one aggregate of the loss, gradient and Hessian
-    (``d + d² + 1`` sums); the driver solves the ``d × d`` system. Stops when the
+    (``d + d² + 1`` sums); the Spark driver solves the ``d × d`` system. Stops when the
     objective changes by less than ``tol`` relative. Returns ``(w, objective history)``.
     """
     width = len(points.select(x).first()[0])

@@ -4,7 +4,7 @@ definitions on the small tables and on the odd-rows copy (nulls, copies, bad inp
 import pytest
 
 from tessera.plans import faces, ratings, recommend, traffic
-from tests import reference_impls as ref
+from tests import plain_python as ref
 from tests.compare import assert_same_rows
 
 CASES = [

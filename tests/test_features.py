@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.plans import features
-from tests import reference_impls as ref
+from tests import plain_python as ref
 from tests.compare import assert_same_rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators.linear import least_squares_sgd, logistic_gradient_descent
 from tessera.plans import evaluation, models, ratings, traffic
 from tessera.plans.points import speed_points, with_colour_label
-from tests import reference_impls as ref
+from tests import plain_python as ref
 
 
 def _points(spark, d):

@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from tessera.plans import features, patterns, traffic
-from tests import reference_impls as ref
+from tests import plain_python as ref
 
 
 def _baskets(data_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import faces, text, traffic
 from tessera.streaming.sources import TOPIC_SCHEMA, file_stream
-from tests import reference_impls as ref
+from tests import plain_python as ref
 from tests.compare import assert_same_rows
 
 

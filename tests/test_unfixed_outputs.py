@@ -3,7 +3,7 @@
 import math
 
 from tessera.plans import features, graph, text
-from tests import reference_impls as ref
+from tests import plain_python as ref
 
 
 def test_power_iteration_assigns_every_linked_checkpoint(spark, small_dir):
