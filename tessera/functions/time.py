@@ -22,3 +22,8 @@ def epoch_day_label(seconds, fmt: str = "MMdd") -> Column:
 def utc_date(c) -> Column:
     """Calendar date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86400).cast("int"))
+
+
+def utc_hour_start(c) -> Column:
+    """Start of the UTC clock hour holding a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col_of(c)) / 3600) * 3600)

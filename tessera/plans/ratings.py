@@ -56,11 +56,12 @@ class IdIndex:
     """Compact integer indexes for the account and goods ids of a ratings table."""
 
     def __init__(self, ratings: DataFrame):
-        def index(col: str) -> DataFrame:
-            ids = ratings.select(col).distinct()
-            return ordered_index(ids, [F.col(col)], name="ix").select(col, F.col("ix").cast("int").alias("ix")).persist()
-        self.accounts = index("account_id")
-        self.goods = index("goods_id")
+        ids = (ratings.select(F.lit("account").alias("side"), F.col("account_id").alias("id"))
+               .unionByName(ratings.select(F.lit("goods").alias("side"), F.col("goods_id").alias("id"))).distinct())
+        both = ordered_index(ids, [F.col("id")], by=["side"], name="ix").select(
+            "side", "id", F.col("ix").cast("int").alias("ix")).persist()
+        self.accounts = both.where(F.col("side") == "account").select(F.col("id").alias("account_id"), "ix")
+        self.goods = both.where(F.col("side") == "goods").select(F.col("id").alias("goods_id"), "ix")
 
     def encode(self, df: DataFrame) -> DataFrame:
         a = self.accounts.withColumnRenamed("ix", "u")
