@@ -232,3 +232,25 @@ BATCH_MESSAGE_COUNTS_SQL = """
 SELECT to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10) AT TIME ZONE 'UTC' AS batch_start, count(*) AS events
 FROM face_msgs GROUP BY 1
 """
+
+
+def face_camera_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings and distinct face ids per camera per UTC hour of capture time.
+
+    Parsing, defaults and skipping are those of the sighting jobs; a late capture counts
+    in the hour it was captured, and a missing capture time (0) in the first hour of
+    1970. Distinct ids are counted after a map-side de-duplication, so a busy camera is
+    not gathered in one task.
+    """
+    j = parse_object("payload", CAPTURE_SCHEMA)
+    parsed = load(spark, data_dir, "capture_msgs", ["payload"]).select(j.alias("j")).where(F.col("j").isNotNull())
+    t_text = F.col("j.captureTime")
+    seconds = F.when(t_text.isNull(), F.lit(0).cast("bigint")).otherwise(json_long(t_text))
+    caps = parsed.select(F.coalesce(F.col("j.cameraId"), F.lit("")).alias("camera_id"), seconds.alias("t"),
+                         F.col("j.captureFaces").alias("faces")).where(F.col("t").isNotNull())
+    vids = caps.select("camera_id", "t", F.explode("faces").alias("f")).select(
+        "camera_id", "t", F.explode("f.vids").alias("vid")).where(F.col("vid").isNotNull())
+    hourly = vids.select("camera_id", F.timestamp_seconds(F.floor(F.col("t") / 3600) * 3600).alias("hour_start"), "vid")
+    per_vid = hourly.groupBy("camera_id", "hour_start", "vid").agg(F.count(F.lit(1)).alias("n"))
+    return per_vid.groupBy("camera_id", "hour_start").agg(F.sum("n").alias("sightings"),
+                                                          F.count(F.lit(1)).alias("faces"))

@@ -408,3 +408,36 @@ def checkpoint_daily_plates(data_dir):
         plates[key].add(r["hphm"])
         passages[key] += 1
     return [(k[0], k[1], len(v), passages[k]) for k, v in plates.items()]
+
+
+def face_camera_busy_hours(data_dir):
+    counts, ids = Counter(), defaultdict(set)
+    for r in rows(data_dir, "capture_msgs"):
+        o = parse_object(r["payload"])
+        if o is None:
+            continue
+        cam = as_text(o.get("cameraId")) or ""
+        t = o.get("captureTime")
+        secs = 0 if t is None else strict_int(as_text(t))
+        faces = o.get("captureFaces")
+        if secs is None or not isinstance(faces, list):
+            continue
+        hour = datetime(1970, 1, 1) + __import__("datetime").timedelta(seconds=(secs // 3600) * 3600)
+        for f in faces:
+            vids = f.get("vids") if isinstance(f, dict) else None
+            for v in vids if isinstance(vids, list) else []:
+                if v is not None:
+                    counts[(cam, hour)] += 1
+                    ids[(cam, hour)].add(as_text(v))
+    return [(k[0], k[1], n, len(ids[k])) for k, n in counts.items()]
+
+
+def goods_click_counts(data_dir):
+    counts, accounts = Counter(), defaultdict(set)
+    for _, _, a, g, ms in parse_click_events(data_dir):
+        if ms is None:
+            continue
+        hour = datetime(1970, 1, 1) + __import__("datetime").timedelta(seconds=(ms // 3_600_000) * 3600)
+        counts[(g, hour)] += 1
+        accounts[(g, hour)].add(a)
+    return [(k[0], k[1], n, len(accounts[k])) for k, n in counts.items()]

@@ -68,3 +68,10 @@ def test_plate_preview_reads_each_folder(spark, small_dir, odd_dir):
         rows = {(r["clxxbh"], r["hphm"].decode("utf-8", "replace") if r["hphm"] is not None else None, r["puid"])
                 for r in ref.rows(d, "passages", ["clxxbh", "hphm", "puid"])}
         assert all(tuple(r) in rows for r in got)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_hourly_camera_and_goods_reports(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(faces.face_camera_busy_hours(spark, data_dir).collect(), ref.face_camera_busy_hours(data_dir))
+    assert_same_rows(recommend.goods_click_counts(spark, data_dir).collect(), ref.goods_click_counts(data_dir))
