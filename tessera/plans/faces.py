@@ -17,6 +17,7 @@ from tessera.functions.json import json_int, json_long, parse_object
 from tessera.functions.time import epoch_day_label
 from tessera.session import run_dir
 from tessera.sources.tables import load
+from tessera.streaming.operators import batch_counts, batch_row_count, tumbling_first
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
@@ -92,9 +93,7 @@ def start_face_sightings(stream: DataFrame, sink_path: str, checkpoint: str, bat
     Batches are windows of arrival time. The watermark bounds the state kept for open
     batches; each micro-batch upserts the updated counts into a versioned table.
     """
-    s = sightings(stream).withWatermark("arrived_at", watermark)
-    counts = (s.groupBy(F.window("arrived_at", batch).start.alias("batch_start"), "vid", "camera_id", "day")
-              .agg(F.count(F.lit(1)).alias("sightings")))
+    counts = batch_counts(sightings(stream), ["vid", "camera_id", "day"], batch, watermark=watermark, name="sightings")
     table = VersionedTable(sink_path, SIGHTINGS_SCHEMA, SIGHTING_KEYS, compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
@@ -172,8 +171,7 @@ def start_face_alerts(stream: DataFrame, base: str, checkpoint: str, min_age: in
         batch = batch.persist()
         tables.raw.write(batch, batch_id)
         cands = batch.where(F.col("age") > min_age)
-        parts = cands.groupBy(F.window("arrived_at", window).start.alias("window_start")).agg(
-            F.min(F.struct("arrived_at", "msg_id", "name", "age")).alias("first"))
+        parts = tumbling_first(cands, window, ["arrived_at", "msg_id"], ["name", "age"])
         tables.alert_parts.write(parts, batch_id)
         batch.unpersist()
 
@@ -195,9 +193,7 @@ BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType(
 def start_batch_message_counts(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "10 seconds",
                                watermark: str = "10 minutes", trigger: str | None = None) -> VersionedTable:
     """Records per arrival batch, whatever their content."""
-    counts = (stream.withWatermark("arrived_at", watermark)
-              .groupBy(F.window("arrived_at", batch).start.alias("batch_start"))
-              .agg(F.count(F.lit(1)).alias("events")))
+    counts = batch_row_count(stream, batch, watermark=watermark)
     table = VersionedTable(sink_path, BATCH_COUNT_SCHEMA, ["batch_start"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table

@@ -18,6 +18,7 @@ from tessera.functions.text import is_ascii_digits, is_blank, java_split
 from tessera.operators.relational import count_by_key, ordered_index
 from tessera.session import run_dir
 from tessera.sources.tables import load
+from tessera.streaming.operators import batch_counts, batch_sql, sliding_counts
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
@@ -50,9 +51,8 @@ WINDOW_COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()), T
 def start_batch_word_counts(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "2 seconds",
                             watermark: str = "1 minute", trigger: str | None = None) -> VersionedTable:
     """Word counts that restart every arrival batch (a tumbling window of arrival time)."""
-    words = space_tokens(stream.withWatermark("arrived_at", watermark), ("arrived_at",))
-    counts = (words.groupBy(F.window("arrived_at", batch).start.alias("batch_start"), "word")
-              .agg(F.count(F.lit(1)).alias("cnt")))
+    words = space_tokens(stream, ("arrived_at",))
+    counts = batch_counts(words, ["word"], batch, watermark=watermark)
     table = VersionedTable(sink_path, WINDOW_COUNTS, ["batch_start", "word"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
@@ -85,10 +85,8 @@ def start_batch_sql_word_counts(stream: DataFrame, sink_path: str, checkpoint: s
                            merge=[F.sum("total").alias("total")])
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        view = f"words_batch_{batch_id}"
-        batch_df.createOrReplaceTempView(view)
-        table.write(batch_df.sparkSession.sql(BATCH_WORDS_SQL.format(view=view)), batch_id)
-        batch_df.sparkSession.catalog.dropTempView(view)
+        table.write(batch_sql(batch_df, batch_id, "words_batch", BATCH_WORDS_SQL), batch_id)
+        batch_df.sparkSession.catalog.dropTempView(f"words_batch_{batch_id}")
 
     run_foreach_batch(words, write_batch, checkpoint, "append", trigger)
     return table
@@ -111,10 +109,8 @@ def start_sliding_word_counts(stream: DataFrame, sink_path: str, checkpoint: str
                               trigger: str | None = None) -> VersionedTable:
     """Lower-cased word counts over sliding windows of arrival time; every token is in
     ``size / slide`` windows. Run with ``trigger=slide`` to emit updates every slide."""
-    words = space_tokens(stream.withWatermark("arrived_at", watermark), ("arrived_at",))
-    counts = (words.groupBy(F.window("arrived_at", size, slide).start.alias("window_start"),
-                            F.lower("word").alias("word"))
-              .agg(F.count(F.lit(1)).alias("cnt")))
+    words = space_tokens(stream, ("arrived_at",)).select("arrived_at", F.lower("word").alias("word"))
+    counts = sliding_counts(words, ["word"], size, slide, watermark=watermark)
     table = VersionedTable(sink_path, SLIDING, ["window_start", "word"], compact_every=COMPACT_EVERY)
     run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
     return table
