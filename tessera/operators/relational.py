@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import col_of, java_split
+from tessera.functions.text import col_of, is_ascii_digits, is_blank, is_unread_plate, java_split, trim_control
 from tessera.session import work_dir
 
 
@@ -188,20 +188,17 @@ def filter_range(df: DataFrame, col, lo=None, hi=None, inclusive: bool = True) -
 
 def filter_non_blank(df: DataFrame, col) -> DataFrame:
     """Drop null values and values made only of characters at or below U+0020."""
-    from tessera.functions.text import is_blank
     c = col_of(col)
     return df.where(c.isNotNull() & ~is_blank(c))
 
 
 def filter_non_numeric(df: DataFrame, col) -> DataFrame:
     """Drop tokens made only of ASCII digits."""
-    from tessera.functions.text import is_ascii_digits
     return df.where(~is_ascii_digits(col_of(col)))
 
 
 def filter_valid_plates(df: DataFrame, col, match: str = "substring") -> DataFrame:
     """Drop null, empty and unread-placeholder plates."""
-    from tessera.functions.text import is_unread_plate
     return df.where(~is_unread_plate(col_of(col), match))
 
 
@@ -306,7 +303,6 @@ def unpack_pairs(df: DataFrame, key: str, col: str, sep: str = ",", kv: str = ":
     Pieces are split at ``sep`` and trimmed; a piece without exactly one ``kv`` is
     dropped. ``pos`` is the piece's 0-based position.
     """
-    from tessera.functions.text import trim_control
     pieces = df.select(key, F.posexplode(F.split(F.col(col), "\\Q" + sep + "\\E", -1)).alias("pos", "_p"))
     parts = pieces.select(key, "pos", F.split(trim_control(F.col("_p")), "\\Q" + kv + "\\E", -1).alias("_kv"))
     return parts.where(F.size("_kv") == 2).select(key, "pos", F.col("_kv")[0].alias("id"), F.col("_kv")[1].alias("value"))

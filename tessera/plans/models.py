@@ -29,6 +29,7 @@ from tessera.operators.linear import (ClosedFormNaiveBayes, ClosedFormNaiveBayes
                                       LinearClassifierModel, l2_logistic_newton, least_squares_sgd,
                                       logistic_gradient_descent)
 from tessera.operators.linear import logistic_sgd as logistic_sgd_op
+from tessera.plans.evaluation import confusion_counts, multiclass_rows
 from tessera.plans.features import SPEED_SPLITS, embedding_vectors
 from tessera.plans.points import speed_points, speed_rows, with_colour_label
 from tessera.session import run_dir
@@ -39,9 +40,7 @@ def _vec_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_points(spark, data_dir).withColumn("features", to_vector("x"))
 
 
-def _weights(w: list[float]) -> DataFrame:
-    from pyspark.sql import SparkSession as S
-    spark = S.getActiveSession()
+def _weights(spark: SparkSession, w: list[float]) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "slot int, weight double")
 
 # ---- gradient loops ---------------------------------------------------------------
@@ -49,12 +48,12 @@ def _weights(w: list[float]) -> DataFrame:
 
 def logistic_gradient_descent_weights(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Weights after ten full-batch summed-gradient steps, labels ±1, no intercept."""
-    return _weights(logistic_gradient_descent(speed_points(spark, data_dir), iterations))
+    return _weights(spark, logistic_gradient_descent(speed_points(spark, data_dir), iterations))
 
 
 def logistic_sgd(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Weights after mean-gradient steps with step 1/√t, labels 0/1, no intercept."""
-    return _weights(logistic_sgd_op(speed_points(spark, data_dir), iterations))
+    return _weights(spark, logistic_sgd_op(speed_points(spark, data_dir), iterations))
 
 
 def linear_sgd(spark: SparkSession, data_dir: str, iterations: int = 100) -> DataFrame:
@@ -62,7 +61,7 @@ def linear_sgd(spark: SparkSession, data_dir: str, iterations: int = 100) -> Dat
     pts = speed_points(spark, data_dir).select(
         F.array(F.col("lane_no") / 6.0, F.col("hour") / 24.0, F.col("y")).alias("x"),
         (F.col("speed_kmh") / 100.0).alias("y"))
-    return _weights(least_squares_sgd(pts, iterations))
+    return _weights(spark, least_squares_sgd(pts, iterations))
 
 
 def linear_classifier_custom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +155,6 @@ def _one_vs_rest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_vs_rest_report(spark: SparkSession, data_dir: str):
     """One binary logistic model per colour; returns (test rows, confusion matrix, per-class FPR)."""
     out = _one_vs_rest_fit(spark, data_dir).persist()
-    from tessera.plans.evaluation import confusion_counts, multiclass_rows
     conf = confusion_counts(out)
     fpr = multiclass_rows(out).where(F.col("metric") == "fpr")
     return out, conf, fpr

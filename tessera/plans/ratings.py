@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot
@@ -163,7 +163,6 @@ def _top_k(fitted: FittedFactors, k: int, for_accounts: bool) -> DataFrame:
              .join(b_map.select(F.col("ix").alias("ix_b"), F.col(b_col)), "ix_b"))
     scored = (named.join(a_f.withColumnRenamed("factors", "fa"), a_col).join(b_f.withColumnRenamed("factors", "fb"), b_col)
               .select(a_col, b_col, dot("fa", "fb").alias("score")))
-    from pyspark.sql import Window
     w = Window.partitionBy(a_col).orderBy(F.col("score").desc(), F.col(b_col).asc())
     return scored.select(a_col, F.row_number().over(w).alias("rank"), b_col, "score")
 
