@@ -19,12 +19,13 @@ def goods_baskets(user_trace: DataFrame) -> DataFrame:
 def frequent_itemsets(baskets: DataFrame, min_support: float, partitions: int | None = None) -> DataFrame:
     """Itemsets in at least ``ceil(min_support · N)`` baskets, N counting empty baskets.
 
-    The conditional trees are spread over ``partitions`` tasks (by default the session's
-    shuffle partition count), not over however many files the baskets came from.
+    Conditional trees are grown over the baskets' own partitions unless ``partitions``
+    is given; more partitions repeat tree building, so it pays only on large inputs.
     """
-    n = partitions or int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=n).fit(
-        baskets.select("items"))
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
+    if partitions:
+        fp = fp.setNumPartitions(partitions)
+    model = fp.fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 
 
@@ -69,6 +70,5 @@ def goods_sequential_patterns(spark: SparkSession, data_dir: str, min_support: f
     """Ordered patterns of goods sets found in at least 10% of accounts' histories."""
     seqs = goods_sequences(load(spark, data_dir, "user_trace", ["id", "account_id", "goods_ids", "mtime"]))
     ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
-    out = ps.findFrequentSequentialPatterns(seqs.select("sequence").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    out = ps.findFrequentSequentialPatterns(seqs.select("sequence"))
     return out.select(F.transform("sequence", lambda s: F.array_sort(s)).alias("pattern"), F.col("freq").cast("long"))
