@@ -80,7 +80,7 @@ def linear_classifier_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_report(spark: SparkSession, data_dir: str):
     """Elastic-net logistic model of yellow plates; returns (test rows, model, training rows)."""
     pts = _vec_points(spark, data_dir).withColumnRenamed("y", "label")
-    train = pts.where(~F.col("is_test")).persist()
+    train = pts.where(~F.col("is_test"))
     model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(train)
     scored = model.transform(pts.where("is_test"))
     p1 = vector_to_array("probability")[1]
