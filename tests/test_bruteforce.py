@@ -75,3 +75,12 @@ def test_hourly_camera_and_goods_reports(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(faces.face_camera_busy_hours(spark, data_dir).collect(), ref.face_camera_busy_hours(data_dir))
     assert_same_rows(recommend.goods_click_counts(spark, data_dir).collect(), ref.goods_click_counts(data_dir))
+
+
+def test_valid_plates_through_another_column_store(spark, odd_dir, tmp_path):
+    orc = str(tmp_path / "passages_orc")
+    spark.read.parquet(f"{odd_dir}/passages.parquet").write.orc(orc)
+    via_orc = traffic.valid_plate_counts(spark, odd_dir, fmt="orc", options={"path": orc})
+    formatted = spark._jvm.PythonSQLUtils.explainString(via_orc._jdf.queryExecution(), "formatted")
+    assert "ReadSchema: struct<hphm:binary>" in formatted
+    assert_same_rows(via_orc.collect(), traffic.valid_plate_counts(spark, odd_dir).collect())
