@@ -21,6 +21,7 @@ def _tmp():
 
 def test_delimited_people_and_range(spark):
     path = os.path.join(_tmp(), "people.txt")
+    # made-up people for the test
     with open(path, "w") as f:
         f.write("Michael, 29\nAndy, 30\nJustin, 19\n")
     people = files.scan_delimited(spark, path, ",", "name string, age int")
@@ -30,6 +31,7 @@ def test_delimited_people_and_range(spark):
 
 def test_json_nested_and_missing(spark):
     path = os.path.join(_tmp(), "people.json")
+    # made-up people for the test
     with open(path, "w") as f:
         f.write('{"name":"Yin","address":{"city":"Columbus","state":"Ohio"}}\n{"name":"Michael"}\n')
     df = files.scan_json(spark, path)
@@ -89,6 +91,7 @@ def test_scalar_functions(spark):
         *rescale_rating("r"), linear_score(F.array(F.lit(1.0), F.lit(2.0)), [0.5, 0.25]).alias("score")).first()
     assert (row["n"], row["f"], row["fv"], row["m"]) == ("abc", "1700000000000:1{/c}2", "7:1 x", "none")
     assert (row["centred"], row["relevant"], row["clamped"], row["score"]) == (1.5, 1.0, 1.0, 1.0)
+    # made-up request lines for the test
     fields = spark.createDataFrame([("GET /a HTTP/1.1 200",), ("bad",)], "l string").select(
         *regex_fields("l", r"^(\S+) (\S+) .* (\d{3})$", {"method": 1, "path": 2, "status": 3})).collect()
     assert [tuple(r) for r in fields] == [("GET", "/a", "200"), (None, None, None)]

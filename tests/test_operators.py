@@ -30,6 +30,7 @@ def test_unread_plates(spark):
 
 
 def test_decode_and_blank(spark):
+    # made-up plate bytes for the test, one of them deliberately not valid UTF-8
     df = spark.createDataFrame([(b"\xe8\x8b\x8fA1",), (b"\xff\xfeA",), (b" \t\r\n",), ("　".encode(),)], "b binary")
     got = df.select(decode_utf8("b").alias("s")).select("s", is_blank("s").alias("blank")).collect()
     assert [r["s"] for r in got] == ["苏A1", b"\xff\xfeA".decode("utf-8", "replace"), " \t\r\n", "　"]
@@ -80,6 +81,7 @@ def test_transitive_closure_cycle(spark):
 
 
 def test_item_cf_worked_example(spark):
+    # made-up similarity lists, history and clicks for the test
     nb = spark.createDataFrame([(1, "2:0.9,3:0.5"), (2, "1:0.9,4:0.1"), (3, "1:0.5, 4:0.5")], "goods_id long, neighbours string")
     trace = spark.createDataFrame([(10, 7, "1", "2026-01-01 00:00:00")], "id long, account_id long, goods_ids string, mtime string")
     clicks = spark.createDataFrame([(7, 1), (7, 1), (8, 1)], "account_id long, goods_id long")
@@ -88,6 +90,7 @@ def test_item_cf_worked_example(spark):
 
 
 def test_click_envelopes(spark):
+    # made-up click envelopes for the test, including a deliberately broken one
     env = '{"Data":"%s","TimeStamp":%s}'
     payload = " ".join([env % ("0=7%3A1", "5"), "", env % ("0=7", "6"), env % ("0=7%3A1%3A2", "7"),
                         env % ("0=8%3a2", '"x"'), "{broken"])
