@@ -17,7 +17,7 @@ from tessera.functions.json import json_int, json_long, parse_object
 from tessera.functions.time import epoch_day_label
 from tessera.session import run_dir
 from tessera.sources.tables import load
-from tessera.streaming.operators import batch_counts, batch_row_count, tumbling_first
+from tessera.streaming.operators import ARRIVAL_LATENESS, batch_counts, batch_row_count, tumbling_first
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
@@ -87,7 +87,7 @@ SIGHTINGS_SCHEMA = T.StructType([
 
 
 def start_face_sightings(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "100 seconds",
-                         watermark: str = "10 minutes", trigger: str | None = None):
+                         watermark: str = ARRIVAL_LATENESS, trigger: str | None = None):
     """Sightings per arrival batch, vid, camera and day; counts restart every batch.
 
     Batches are windows of arrival time. The watermark bounds the state kept for open
@@ -191,7 +191,7 @@ BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType(
 
 
 def start_batch_message_counts(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "10 seconds",
-                               watermark: str = "10 minutes", trigger: str | None = None) -> VersionedTable:
+                               watermark: str = ARRIVAL_LATENESS, trigger: str | None = None) -> VersionedTable:
     """Records per arrival batch, whatever their content."""
     counts = batch_row_count(stream, batch, watermark=watermark)
     table = VersionedTable(sink_path, BATCH_COUNT_SCHEMA, ["batch_start"], compact_every=COMPACT_EVERY)

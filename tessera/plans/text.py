@@ -18,7 +18,7 @@ from tessera.functions.text import is_ascii_digits, is_blank, java_split
 from tessera.operators.relational import count_by_key, ordered_index
 from tessera.session import run_dir
 from tessera.sources.tables import load
-from tessera.streaming.operators import batch_counts, batch_sql, sliding_counts
+from tessera.streaming.operators import ARRIVAL_LATENESS, batch_counts, batch_sql, sliding_counts
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
@@ -49,7 +49,7 @@ WINDOW_COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()), T
 
 
 def start_batch_word_counts(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "2 seconds",
-                            watermark: str = "1 minute", trigger: str | None = None) -> VersionedTable:
+                            watermark: str = ARRIVAL_LATENESS, trigger: str | None = None) -> VersionedTable:
     """Word counts that restart every arrival batch (a tumbling window of arrival time)."""
     words = space_tokens(stream, ("arrived_at",))
     counts = batch_counts(words, ["word"], batch, watermark=watermark)
@@ -105,7 +105,7 @@ SLIDING = T.StructType([T.StructField("window_start", T.TimestampType()), T.Stru
 
 
 def start_sliding_word_counts(stream: DataFrame, sink_path: str, checkpoint: str, size: str = "6 seconds",
-                              slide: str = "2 seconds", watermark: str = "1 minute",
+                              slide: str = "2 seconds", watermark: str = ARRIVAL_LATENESS,
                               trigger: str | None = None) -> VersionedTable:
     """Lower-cased word counts over sliding windows of arrival time; every token is in
     ``size / slide`` windows. Run with ``trigger=slide`` to emit updates every slide."""
