@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import long_list
+from tessera.operators.relational import ordered_index
+from tessera.operators.sequences import mine_sequential_patterns
 from tessera.sources.tables import load
 
 
@@ -65,10 +67,45 @@ def goods_sequences(user_trace: DataFrame) -> DataFrame:
     return ordered.select("account_id", seq.alias("sequence"))
 
 
-def goods_sequential_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.1,
-                              max_length: int = 5) -> DataFrame:
-    """Ordered patterns of goods sets found in at least 10% of accounts' histories."""
-    seqs = goods_sequences(load(spark, data_dir, "user_trace", ["id", "account_id", "goods_ids", "mtime"]))
+def goods_elements(user_trace: DataFrame) -> DataFrame:
+    """``seq, pos, item``: each account's non-empty baskets numbered 0, 1, ... in
+    (mtime as text with null as "", id) order, one row per distinct goods id.
+
+    Positions come from the distributed ordered index, so an account with a very long
+    history is numbered across several tasks."""
+    b = goods_baskets(user_trace).where(F.size("items") > 0)
+    b = b.select("account_id", "id", F.coalesce("mtime", F.lit("")).alias("m"), "items")
+    numbered = ordered_index(b, [F.col("m"), F.col("id")], by=["account_id"], name="pos")
+    return numbered.select(F.col("account_id").alias("seq"), "pos", F.explode("items").alias("item"))
+
+
+def prefixspan_patterns(user_trace: DataFrame, min_support: float = 0.1, max_length: int = 5) -> DataFrame:
+    """The same patterns through Spark's PrefixSpan, which needs each account's whole
+    sequence as one row; suited to histories without very large accounts."""
     ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
-    out = ps.findFrequentSequentialPatterns(seqs.select("sequence"))
+    out = ps.findFrequentSequentialPatterns(goods_sequences(user_trace).select("sequence"))
     return out.select(F.transform("sequence", lambda s: F.array_sort(s)).alias("pattern"), F.col("freq").cast("long"))
+
+
+# Largest sequence (in items) handed to PrefixSpan as one row; longer histories are
+# mined with joins so that no account is gathered into one task.
+MAX_SEQUENCE_ITEMS = 200_000
+
+
+def goods_sequential_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.1,
+                              max_length: int = 5, max_sequence_items: int = MAX_SEQUENCE_ITEMS) -> DataFrame:
+    """Ordered patterns of goods sets found in at least 10% of accounts' histories.
+
+    The number of sequences counts every account, including those whose baskets are
+    all empty. One aggregate measures the longest account history: when it is within
+    ``max_sequence_items`` the sequences go to PrefixSpan as one row each; otherwise the
+    patterns are mined level by level with joins (``operators.sequences``). Both give
+    the same patterns.
+    """
+    trace = load(spark, data_dir, "user_trace", ["id", "account_id", "goods_ids", "mtime"])
+    sizes = goods_baskets(trace).groupBy("account_id").agg(F.sum(F.size("items")).alias("n"))
+    longest = sizes.agg(F.max("n")).first()[0] or 0
+    if longest <= max_sequence_items:
+        return prefixspan_patterns(trace, min_support, max_length)
+    n = trace.select(F.countDistinct("account_id")).first()[0]
+    return mine_sequential_patterns(goods_elements(trace), n, min_support, max_length)

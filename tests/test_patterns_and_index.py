@@ -62,3 +62,22 @@ def test_assemble_features(spark, odd_dir):
     got = features.assemble_features(spark, odd_dir).collect()
     assert {r["clxxbh"]: list(r["features"]) for r in got} == exp
     assert all(list(r["with_bias"]) == list(r["features"]) + [1.0] for r in got)
+
+
+def test_distributed_patterns_equal_prefixspan(spark, small_dir, mid_dir, odd_dir):
+    for d in (small_dir, mid_dir, odd_dir):
+        trace = spark.read.parquet(f"{d}/user_trace.parquet")
+        joined = patterns.goods_sequential_patterns(spark, d, max_sequence_items=0)
+        got = {(tuple(tuple(s) for s in r["pattern"]), r["freq"]) for r in joined.collect()}
+        exp = {(tuple(tuple(s) for s in r["pattern"]), r["freq"]) for r in patterns.prefixspan_patterns(trace).collect()}
+        assert got == exp
+
+
+def test_sequence_miner_worked_example(spark):
+    from tessera.operators.sequences import mine_sequential_patterns
+    # the four-sequence example used to illustrate prefix-projected mining
+    seqs = [[[1, 2], [3]], [[1], [3, 2], [1, 2]], [[1, 2], [5]], [[6]]]
+    rows = [(s, p, i) for s, seq in enumerate(seqs) for p, items in enumerate(seq) for i in items]
+    e = spark.createDataFrame(rows, "seq int, pos int, item int")
+    got = {(tuple(tuple(x) for x in r["pattern"]), r["freq"]) for r in mine_sequential_patterns(e, 4, 0.5, 5).collect()}
+    assert got == {(((1,),), 3), (((2,),), 3), (((3,),), 2), (((1, 2),), 3), (((1,), (3,)), 2)}
