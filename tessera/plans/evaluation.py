@@ -91,7 +91,7 @@ def regression_rows(scored: DataFrame) -> DataFrame:
     s = scored.agg(F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
                    F.sum(err * err).alias("sse"), F.sum((F.col("label") - mean_label) ** 2).alias("sst"),
                    F.avg((F.col("prediction") - mean_label) ** 2).alias("explained_variance"))
-    s = s.select("*", F.sqrt("mse").alias("rmse"), (1 - F.col("sse") / F.col("sst")).alias("r2"))
+    s = s.select("*", F.sqrt("mse").alias("rmse"), (1 - F.try_divide(F.col("sse"), F.col("sst"))).alias("r2"))
     names = ["mse", "rmse", "r2", "mae", "explained_variance"]
     return s.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
                                         for m in names])).alias("m")).select("m.metric", "m.value")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.json import json_int, json_long, parse_object
-from tessera.functions.time import epoch_day_label
+from tessera.functions.time import epoch_day_label, epoch_hour_start
 from tessera.session import run_dir
 from tessera.sources.tables import load
 from tessera.streaming.operators import ARRIVAL_LATENESS, batch_counts, batch_row_count, tumbling_first
@@ -246,7 +246,7 @@ def face_camera_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("j.captureFaces").alias("faces")).where(F.col("t").isNotNull())
     vids = caps.select("camera_id", "t", F.explode("faces").alias("f")).select(
         "camera_id", "t", F.explode("f.vids").alias("vid")).where(F.col("vid").isNotNull())
-    hourly = vids.select("camera_id", F.timestamp_seconds(F.floor(F.col("t") / 3600) * 3600).alias("hour_start"), "vid")
+    hourly = vids.select("camera_id", epoch_hour_start(F.col("t")).alias("hour_start"), "vid")
     per_vid = hourly.groupBy("camera_id", "hour_start", "vid").agg(F.count(F.lit(1)).alias("n"))
     return per_vid.groupBy("camera_id", "hour_start").agg(F.sum("n").alias("sightings"),
                                                           F.count(F.lit(1)).alias("faces"))

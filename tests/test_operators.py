@@ -125,3 +125,13 @@ def test_multilabel_worked_example(spark):
     # user 2 has no predicted labels and is left out, so these are over six users
     assert abs(got["subset_accuracy"] - 3 / 6) < 1e-12
     assert abs(got["micro_precision"] - 10 / 11) < 1e-12
+
+
+def test_absurd_times_do_not_fail(spark):
+    # made-up capture messages with times far outside any calendar, for the test
+    msgs = ['{"cameraId":"c1","captureTime":9000000000000000000,"captureFaces":[{"vids":["v1"]}]}',
+            '{"cameraId":"c1","captureTime":"-9000000000000000000","captureFaces":[{"vids":["v2"]}]}']
+    ts = dt.datetime(2026, 3, 2, 20, 0, 5)
+    df = spark.createDataFrame([(i, ts, m) for i, m in enumerate(msgs)], "msg_id long, arrived_at timestamp, payload string")
+    got = sightings(df).select("vid", "day").collect()
+    assert_same_rows(got, [("v1", None), ("v2", None)])
