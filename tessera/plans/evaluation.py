@@ -116,11 +116,12 @@ FROM p JOIN idx USING (plate_color) GROUP BY ALL
 """
 
 REGRESSION_METRICS_SQL = f"""
-WITH r AS (SELECT speed_kmh AS label, 30.0 + 9.0 * lane_no AS prediction FROM ({_SPEED_POINTS})),
-m AS (SELECT avg(label) AS ml FROM r),
+WITH r AS (SELECT speed_kmh AS label, 30.0 + 9.0 * lane_no AS prediction,
+                  (SELECT avg(speed_kmh) FROM ({_SPEED_POINTS})) AS ml
+           FROM ({_SPEED_POINTS})),
 s AS (SELECT avg((label - prediction) ^ 2) AS mse, avg(abs(label - prediction)) AS mae,
              sum((label - prediction) ^ 2) AS sse, sum((label - ml) ^ 2) AS sst, avg((prediction - ml) ^ 2) AS ev
-      FROM r, m)
+      FROM r)
 SELECT 'mse' AS metric, mse AS value FROM s UNION ALL SELECT 'rmse', sqrt(mse) FROM s
 UNION ALL SELECT 'r2', 1 - sse / sst FROM s UNION ALL SELECT 'mae', mae FROM s
 UNION ALL SELECT 'explained_variance', ev FROM s

@@ -418,9 +418,12 @@ idx AS (SELECT plate_color, (row_number() OVER (ORDER BY count(*) DESC, plate_co
 SELECT clxxbh, plate_color, color_idx FROM p JOIN idx USING (plate_color)
 """
 
-POLYNOMIAL_EXPAND_SQL = """
-WITH e AS (SELECT vec_id, embedding[1]::DOUBLE AS a, embedding[2]::DOUBLE AS b, embedding[3]::DOUBLE AS c FROM embeddings),
-x AS (SELECT ea, eb, ec FROM range(0, 4) ta(ea), range(0, 4) tb(eb), range(0, 4) tc(ec) WHERE ea + eb + ec BETWEEN 1 AND 3)
-SELECT vec_id, ea::INTEGER AS ea, eb::INTEGER AS eb, ec::INTEGER AS ec, pow(a, ea) * pow(b, eb) * pow(c, ec) AS value
-FROM e, x
+_EXPONENTS = ", ".join(f"{{'ea': {a}, 'eb': {b}, 'ec': {c}}}" for a in range(4) for b in range(4) for c in range(4)
+                       if 1 <= a + b + c <= 3)
+POLYNOMIAL_EXPAND_SQL = f"""
+WITH e AS (SELECT vec_id, embedding[1]::DOUBLE AS a, embedding[2]::DOUBLE AS b, embedding[3]::DOUBLE AS c,
+                  unnest([{_EXPONENTS}]) AS t FROM embeddings)
+SELECT vec_id, t.ea::INTEGER AS ea, t.eb::INTEGER AS eb, t.ec::INTEGER AS ec,
+       pow(a, t.ea) * pow(b, t.eb) * pow(c, t.ec) AS value
+FROM e
 """
