@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.text import decode_utf8, is_blank, is_unread_plate, java_split, long_list
 from tessera.operators.graph import pagerank, transitive_closure
