@@ -132,3 +132,30 @@ def test_stream_sinks(spark, small_dir):
     assert_same_rows(latest, exp)
     log = sinks.append_batch_log(topic_stream(spark, small_dir, "face_msgs"), os.path.join(d, "g"), os.path.join(d, "g_ck"))
     assert log.history(spark).count() == raw.count()
+
+
+def test_lines_stream_and_console_preview(spark):
+    from tessera.streaming.runner import run_foreach_batch
+    from tessera.streaming.sources import lines_stream
+    folder = _tmp()
+    # made-up text lines for the test
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("a b\nb\n")
+    seen = []
+    run_foreach_batch(lines_stream(spark, folder), lambda df, i: seen.extend(r[0] for r in df.collect()),
+                      os.path.join(_tmp(), "ck"), "append")
+    assert sorted(seen) == ["a b", "b"]
+    query = sinks.preview(lines_stream(spark, folder), n=10, name="preview_test", trigger="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert not query.isActive
+
+
+def test_lookup_without_broadcast_and_best_of_runs(spark, small_dir):
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    right = spark.createDataFrame([(1, 10.0)], "k int, w double")
+    assert_same_rows(R.join_lookup(left, right, "k", max_broadcast_rows=0).collect(), [(1, "a", 10.0)])
+    from tessera.plans import models
+    _, one = models.kmeans_report(spark, small_dir, runs=1)
+    _, best = models.kmeans_report(spark, small_dir, runs=3)
+    assert best <= one + 1e-9
