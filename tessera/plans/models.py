@@ -367,6 +367,7 @@ def survival_regression_report(spark: SparkSession, data_dir: str):
 
 
 def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line item, the Weibull AFT model's predicted shipping delay and its 0.3 and 0.6 quantiles."""
     return survival_regression_report(spark, data_dir)[0]
 
 
@@ -390,6 +391,7 @@ def isotonic_regression_report(spark: SparkSession, data_dir: str):
 
 
 def isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct quantity, the non-decreasing least-squares fit of line price."""
     return isotonic_regression_report(spark, data_dir)[0]
 
 # ---- clustering -------------------------------------------------------------------
@@ -488,6 +490,7 @@ def cross_validate_report(spark: SparkSession, data_dir: str):
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean two-fold area under ROC of each text-classifier setting, the best one marked."""
     return cross_validate_report(spark, data_dir)[0]
 
 
@@ -510,6 +513,7 @@ def train_validation_split_report(spark: SparkSession, data_dir: str):
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of each linear-regression setting, the best one marked."""
     return train_validation_split_report(spark, data_dir)[0]
 
 
@@ -526,4 +530,5 @@ def fit_with_params_report(spark: SparkSession, data_dir: str):
 
 
 def fit_with_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test points scored by the logistic model refitted with overriding parameters."""
     return fit_with_params_report(spark, data_dir)[0]
