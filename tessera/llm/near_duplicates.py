@@ -1,10 +1,11 @@
 """Link documents whose sets of word n-grams are alike (Jaccard), without missing a link.
 
-Candidates: for each band of set sizes, a set's n-grams are dealt by hash into more parts
-than two linked sets can differ in, so at least one part is the same in both. Documents
-connected by equal parts form a family. Families are compared in tiles of bounded size,
-banded by set size: hashed bitmaps bound each overlap from above, and only pairs that
-may pass are intersected exactly. Links then give components."""
+For each band of set sizes, a set's n-grams are dealt by hash into more parts than two linked
+sets can differ in, so some parts are equal in both. First, documents too few of whose parts
+occur anywhere else are settled: they have no link. That leaves out those that merely share
+a passage with others. Equal parts then connect the remaining documents to families, which
+are compared in tiles of bounded size, banded by set size: hashed bitmaps bound each overlap
+from above, and only pairs that may pass are intersected exactly. Links give components."""
 
 from __future__ import annotations
 
@@ -19,6 +20,10 @@ from tessera.llm.components import components
 
 #: Ratio of successive size bands for candidates, and n-grams on one side of a tile.
 BAND, TILE_SHINGLES = 1.6, 2_000_000
+#: Bits of the table that tells which documents may have links.
+SLOTS = 1 << 20
+#: More parts than any document has.
+NEVER = 1 << 60
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 
@@ -35,69 +40,136 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed(runs))
 
 
-def part_keys(shingles: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of which two sets with 100% * num/den likeness or more share at least one."""
-    n, keys = len(shingles), []
-    if not n:
-        return np.zeros(0, np.uint64)
-    own = int(math.log(n) / math.log(BAND) + 1e-9)
+def parts(shingles: np.ndarray, num: int, den: int) -> list[tuple[np.ndarray, int]]:
+    """For each size band of a set, the keys of its parts and the most that may differ in a
+    linked set. Linked sets share a band."""
+    n, out = len(shingles), []
+    own = int(math.log(max(n, 1)) / math.log(BAND) + 1e-9)
     for band in (own, own - 1):
         top = int(BAND ** (band + 1) * den / num)
-        if band < 0 or n > top:
+        if not n or band < 0 or n > top:
+            out.append((np.zeros(0, np.uint64), -1))
             continue
         differ = 2 * top * (den - num) // (den + num)  # at most so many n-grams are in one set only
-        parts = differ + 1 + (differ * 3 + 19) // 20 + (differ > 0)
-        part = ((shingles >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
+        count = differ + 1 + (differ * 7 + 19) // 20
+        part = ((shingles >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
+        sums = np.zeros(count, np.uint64)
         np.add.at(sums, part, shingles)
-        # parts before the first equal one all differ, so it is among the first differ + 1 that hold any
-        full = np.flatnonzero(np.bincount(part, minlength=parts))
-        some = full[:differ + 1].astype(np.uint64)
-        salt = mixed(np.array([band + 1]))
-        keys.append(mixed(sums[full[:differ + 1]] * _ODD[0] + mixed(some + salt)))
-        if len(full) <= differ:  # even all its parts may differ from those of a linked set, which is then as sparse
-            keys.append(mixed(salt))
-    return np.concatenate(keys)
+        full = np.flatnonzero(np.bincount(part, minlength=count))
+        out.append((mixed(sums[full] * _ODD[0] + mixed(full.astype(np.uint64) + mixed(np.array([band + 1])))), differ))
+    return out
 
 
 def _first_owner(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each value the smallest owner that has it."""
+    """For each value the smallest owner that has it; owners ascend."""
     _, first, back = np.unique(values, return_index=True, return_inverse=True)
-    return owner[first][back]  # owners ascend, so the first is the smallest
+    return owner[first][back]
+
+
+def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.ListArray:
+    """A list<long> column from values and the ascending rows that they belong to."""
+    ends = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
+
+
+def _ordered(batches, size: int = 4000):
+    """Small batches as (ascending ids, values in that order)."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, size):
+            ids, values = whole.slice(start, size).columns
+            ids = ids.to_numpy(zero_copy_only=False)
+            order = np.argsort(ids, kind="stable")
+            yield ids[order], [values[int(i)] for i in order]
 
 
 def _signatures(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """doc_id, n_shingles, ``twin`` (smallest id of the batch with the same set), ``keys`` and
-    ``near`` (documents of the batch that had one of its keys before). Within a batch
-    each key is kept once, so that no key has a row for each copy of a text."""
+    """doc_id, n_shingles, ``twin`` (smallest id of the batch with the same set), ``keys`` of the
+    parts in both bands, and for each band ``missing``: how many of the keys must occur in
+    other documents for a link to be possible, less those already met in the batch.
+
+    Within a batch each key is kept once, so no key has a row for each copy of a text. The
+    lowest bit of a key says that it was met again, the next one which band it is for."""
+    def run(batches):
+        for ids, texts in _ordered(batches):
+            sets = [shingle_set(t.as_py(), words) for t in texts]
+            rows, n = np.arange(len(ids)), np.array([len(s) for s in sets])
+            sums = np.array([[s.sum(), mixed(s ^ _ODD[1]).sum()] for s in sets], np.uint64)
+            twin = _first_owner(mixed(sums[:, 0] + n.astype(np.uint64)) + sums[:, 1], rows)
+            bands = [parts(s if t == i else s[:0], num, den) for i, (s, t) in enumerate(zip(sets, twin))]
+            size = np.array([[len(k) for k, _ in b] for b in bands])
+            flat = np.concatenate([k for b in bands for k, _ in b]) & ~np.uint64(3)
+            owner, second = np.repeat(rows, size.sum(axis=1)), np.repeat(np.tile([0, 1], len(ids)), size.ravel())
+            _, first, back, times = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+            mine = first[back] == np.arange(len(flat))
+            met = np.bincount(owner[~mine] * 2 + second[~mine], minlength=2 * len(ids)).reshape(-1, 2)
+            missing = size - np.array([[d for _, d in b] for b in bands]) - met
+            missing[size == 0] = NEVER
+            marked = flat | (second << 1).astype(np.uint64) | (times[back] > 1).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(n, pa.int64()), pa.array(ids[twin]),
+                 _lists(marked[mine].view(np.int64), owner[mine], len(ids)),
+                 *[pa.array(missing[:, k], pa.int64()) for k in (0, 1)]],
+                names=["doc_id", "n_shingles", "twin", "keys", "missing", "missing_below"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, twin long, keys array<long>, missing long, missing_below long")
+
+
+def _may_link(known: DataFrame) -> DataFrame:
+    """Ids of documents with enough parts that occur in other documents too."""
+    keys = known.select("doc_id", F.explode("keys").alias("key"))
+    met = keys.withColumn("times", F.expr("count(*) over (partition by key & -4)")).where("times > 1 or key & 1 = 1") \
+        .groupBy("doc_id").agg(F.count_if(F.expr("key & 2 = 0")).alias("met"), F.count_if(F.expr("key & 2 = 2")).alias("met_below"))
+    return known.where("twin = doc_id and n_shingles > 0").select("doc_id", "missing", "missing_below") \
+        .join(met, "doc_id", "left").where("coalesce(met, 0) >= missing or coalesce(met_below, 0) >= missing_below").select("doc_id")
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """doc_id, n_shingles and ``shingles`` (bytes) of the documents in ``ids``, and of a few others.
+
+    What goes to the executors is a table of SLOTS bits, whatever the number of ids."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    taken = np.zeros(SLOTS, bool)
+    taken[ids.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(taken))
+
+    def run(batches):
+        chosen = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(chosen[batch.column(0).to_numpy()]))
+            sets = [shingle_set(t.as_py(), words) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             names=["doc_id", "n_shingles", "shingles"])
+
+    return docs.select(slot.alias("slot"), "doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, shingles binary") \
+        .where("n_shingles > 0")
+
+
+def _candidates(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs (doc_id, other) that connect all documents with an equal part."""
     def run(batches):
-        for whole in batches:
-            for start in range(0, whole.num_rows, 4000):
-                ids, texts = whole.slice(start, 4000).columns
-                ids = ids.to_numpy(zero_copy_only=False)
-                order = np.argsort(ids, kind="stable")
-                sets = [shingle_set(texts[int(i)].as_py(), words) for i in order]
-                ids, n = ids[order], np.array([len(s) for s in sets])
-                sums = np.array([[s.sum(), mixed(s ^ _ODD[1]).sum()] for s in sets], np.uint64)
-                prints = mixed(sums[:, 0] + n.astype(np.uint64)) + sums[:, 1]
-                twin = _first_owner(prints, np.arange(len(n)))
-                alone = (twin == np.arange(len(n))) & (n > 0)
-                keys = [part_keys(s, num, den) if a else s[:0] for s, a in zip(sets, alone)]
-                owner, flat = np.repeat(np.arange(len(n)), [len(k) for k in keys]), np.concatenate(keys)
-                first = _first_owner(flat, owner)
-                mine = first == owner
-                near = np.unique(np.stack([owner[~mine], first[~mine]]), axis=1)
-
-                def lists(values, owners, kind):
-                    ends = np.searchsorted(owners, np.arange(len(n) + 1)).astype(np.int32)
-                    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
-
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(n, pa.int64()), pa.array(ids[twin]),
-                     lists(flat[mine].view(np.int64), owner[mine], pa.int64()), lists(ids[near[1]], near[0], pa.int64())],
-                    names=["doc_id", "n_shingles", "twin", "keys", "near"])
-
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, twin long, keys array<long>, near array<long>")
+        for ids, values in _ordered(batches):
+            rows, keys = np.arange(len(ids)), []
+            for value in values:
+                own = [np.zeros(0, np.uint64)]
+                for band, (some, differ) in enumerate(parts(np.frombuffer(value.as_py(), np.uint64), num, den)):
+                    # parts before the first equal one all differ, so it is among the first differ + 1
+                    own.append(some[:differ + 1])
+                    if 0 <= len(some) <= differ:  # all its parts may differ, and then the linked set has as few
+                        own.append(np.array([differ], np.uint64))
+                keys.append(np.concatenate(own))
+            owner, flat = np.repeat(rows, [len(k) for k in keys]), np.concatenate(keys)
+            first = _first_owner(flat, owner)
+            mine = first == owner
+            near = np.unique(np.stack([owner[~mine], first[~mine]]), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), _lists(flat[mine].view(np.int64), owner[mine], len(ids)), _lists(ids[near[1]], near[0], len(ids))],
+                names=["doc_id", "keys", "near"])
+
+    known = stage(sets.select("doc_id", "shingles").mapInArrow(run, "doc_id long, keys array<long>, near array<long>"), "parts")
+    keys = known.select(F.explode("keys").alias("key"), "doc_id")
+    return keys.select("doc_id", F.expr("min(doc_id) over (partition by key)").alias("other")).where("doc_id <> other") \
+        .union(known.select("doc_id", F.explode("near").alias("other"))).distinct()
 
 
 def linked_pairs(ids: list[int], sets: list[np.ndarray], num: int, den: int) -> list[tuple[int, int]]:
@@ -164,8 +236,8 @@ def _tiles(members: DataFrame, num: int, den: int) -> DataFrame:
         "family").select("doc_id", F.concat_ws("/", "family", "part").alias("tile"))
 
 
-def _compare_tiles(rows: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """Links (a, b) from rows (tile, doc_id, text)."""
+def _compare_tiles(rows: DataFrame, num: int, den: int) -> DataFrame:
+    """Links (a, b) from rows (tile, doc_id, shingles)."""
     def run(batches):
         def found(ids, sets):
             links = linked_pairs(ids, sets, num, den) if len(ids) > 1 else []
@@ -173,12 +245,13 @@ def _compare_tiles(rows: DataFrame, words: int, num: int, den: int) -> DataFrame
 
         tile, ids, sets = None, [], []
         for batch in batches:
-            for name, doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for name, doc, shingles in zip(*[c.to_pylist() for c in batch.columns]):
                 if name != tile:
-                    yield found(ids, sets)
+                    if len(ids) > 1:
+                        yield found(ids, sets)
                     tile, ids, sets = name, [], []
                 ids.append(doc)
-                sets.append(shingle_set(text.as_py(), words))
+                sets.append(np.frombuffer(shingles, np.uint64))
         yield found(ids, sets)
 
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
@@ -191,23 +264,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, num: int = 4, den: int = 5)
     without words link with nothing. Rows without an id link with nothing and have a null
     component; rows that share an id count as one document in links, each with its own size."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = stage(_signatures(texts.where("doc_id is not null"), words, num, den), "signatures")
-    keys = known.select(F.explode("keys").alias("key"), "doc_id")
-    least = F.expr("min(doc_id) over (partition by key)")
-    candidates = keys.select("doc_id", least.alias("other")).where("doc_id <> other") \
-        .union(known.select("doc_id", F.explode("near").alias("other"))).distinct()
-    families = components(candidates)
+    named = texts.where("doc_id is not null")
+    known = stage(_signatures(named, words, num, den), "signatures")
+    sets = stage(_sets_of(named, stage(_may_link(known), "linkable"), words), "sets")
+    families = components(_candidates(sets, num, den))
     families = families.union(families.select("b", "b").distinct()).toDF("doc_id", "family")
-    members = known.where("twin = doc_id").select("doc_id", "n_shingles").join(families, "doc_id")
-    tiles = stage(_tiles(members, num, den), "tiles")
-    links = _compare_tiles(texts.join(tiles, "doc_id").select("tile", "doc_id", "text"), words, num, den)
+    tiles = _tiles(sets.select("doc_id", "n_shingles").join(families, "doc_id"), num, den)
+    links = _compare_tiles(sets.join(tiles, "doc_id").select("tile", "doc_id", "shingles"), num, den)
     twins = known.where("twin <> doc_id and n_shingles > 0").select("doc_id", "twin")
     groups = components(links.union(twins)).toDF("doc_id", "group")
-    lone = texts.where("doc_id is null")
     out = known.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
-    return out.union(map_texts(lone, lambda t: [pa.array([len(shingle_set(x, words)) for x in t], pa.int64())],
-                               "n_shingles long").select("doc_id", "n_shingles", F.lit(None).cast("long")))
+    lone = map_texts(texts.where("doc_id is null"), lambda t: [pa.array([len(shingle_set(x, words)) for x in t], pa.int64())],
+                     "n_shingles long")
+    return out.union(lone.select("doc_id", "n_shingles", F.lit(None).cast("long")))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
