@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from tessera.functions.text import col_of, strict_int, strict_long
 
 CORRUPT = "_corrupt_record"
+STRICT = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+          "allowNonNumericNumbers": "false"}
 
 
 def with_corrupt_slot(schema: T.StructType) -> T.StructType:
@@ -24,9 +26,11 @@ def with_corrupt_slot(schema: T.StructType) -> T.StructType:
 def parse_object(c, schema: T.StructType) -> Column:
     """Parse a JSON object; the struct is null unless the payload is a whole JSON object."""
     c = col_of(c)
-    parsed = F.from_json(c, with_corrupt_slot(schema), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    ok = parsed.isNotNull() & parsed[CORRUPT].isNull() & F.ltrim(c).startswith("{")
-    return F.when(ok, parsed)
+    parsed = F.from_json(c, with_corrupt_slot(schema), STRICT)
+    # a field of another type than declared is null, but leaves the object valid
+    valid = parsed[CORRUPT].isNull() | F.from_json(c, with_corrupt_slot(T.StructType([])), STRICT)[CORRUPT].isNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.when(F.ltrim(c, F.lit(" \t\r\n")).startswith("{") & alone & valid, parsed)
 
 
 def json_int(c) -> Column:

@@ -43,8 +43,8 @@ def binary_areas(curve: DataFrame) -> DataFrame:
     """Areas under ROC (from (0, 0)) and PR (from (0, precision at the top threshold))."""
     prev_tp = F.col("tp") - F.col("pos")
     prev_fp = F.col("fp") - F.col("neg")
-    prev_recall = prev_tp / F.col("P")
-    prev_fpr = prev_fp / F.col("N")
+    prev_recall = F.try_divide(prev_tp, F.col("P"))
+    prev_fpr = F.try_divide(prev_fp, F.col("N"))
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(F.col("precision"))
     roc = (F.col("fpr") - prev_fpr) * (F.col("recall") + prev_recall) / 2
     pr = (F.col("recall") - prev_recall) * (F.col("precision") + prev_precision) / 2

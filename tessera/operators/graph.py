@@ -32,7 +32,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chec
     e = distinct_edges(edges)
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
-    links = links.repartition("src").persist()
+    links = links.checkpoint(eager=True)
     ranks = outdeg.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank"))
     for i in range(iterations):
         contribs = links.join(ranks, links["src"] == ranks["vertex"]).select(
@@ -44,7 +44,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, chec
     return ranks
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, fold_every: int = 8) -> DataFrame:
+def transitive_closure(edges: DataFrame, fold_every: int = 8) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round joins only the pairs found in the previous round
@@ -59,7 +59,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, fold_every: i
     parts = [e]
     delta = e
     nxt = e.select(F.col("src").alias("mid"), F.col("dst").alias("to"))
-    for _ in range(max_rounds):
+    while True:
         known = reduce(lambda a, b: a.unionByName(b), parts)
         found = delta.join(nxt, delta["dst"] == nxt["mid"]).select("src", F.col("to").alias("dst")).distinct()
         delta = found.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
@@ -68,7 +68,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000, fold_every: i
         parts.append(delta)
         if len(parts) > fold_every:
             parts = [reduce(lambda a, b: a.unionByName(b), parts).checkpoint(eager=True)]
-    raise RuntimeError(f"transitive closure did not converge in {max_rounds} rounds")
 
 
 def power_iteration_clusters(edges: DataFrame, k: int = 2, max_iter: int = 10,
@@ -84,7 +83,8 @@ def power_iteration_clusters(edges: DataFrame, k: int = 2, max_iter: int = 10,
     und = e.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w"))
     vertices = und.select(F.col("a").alias("vertex")).union(und.select(F.col("b").alias("vertex"))).distinct()
     ids = ordered_index(vertices, [F.col("vertex")], name="id")
-    ids = ids.persist()
+    work_dir(edges.sparkSession)
+    ids = ids.checkpoint(eager=True)
     idx = und.join(ids.select(F.col("vertex").alias("a"), F.col("id").alias("src")), "a").join(
         ids.select(F.col("vertex").alias("b"), F.col("id").alias("dst")), "b")
     pic = PowerIterationClustering(k=k, maxIter=max_iter, srcCol="src", dstCol="dst", weightCol="w")

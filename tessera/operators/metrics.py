@@ -81,9 +81,9 @@ def multilabel_metric_rows(predicted: DataFrame, truth: DataFrame, user: str = "
         F.avg(F.when((F.col("ni") == F.col("np")) & (F.col("ni") == F.col("nt")), 1.0).otherwise(0.0)).alias("subset_accuracy"),
         F.sum("ni").alias("sni"), F.sum("np").alias("snp"), F.sum("nt").alias("snt"),
     )
-    s = s.select("*", (F.col("sym") / (F.col("n") * n_labels)).alias("hamming_loss"),
-                 (F.col("sni") / F.col("snp")).alias("micro_precision"),
-                 (F.col("sni") / F.col("snt")).alias("micro_recall"))
+    s = s.select("*", F.try_divide(F.col("sym"), F.col("n") * n_labels).alias("hamming_loss"),
+                 F.try_divide(F.col("sni"), F.col("snp")).alias("micro_precision"),
+                 F.try_divide(F.col("sni"), F.col("snt")).alias("micro_recall"))
     s = s.withColumn("micro_f1", F.when(F.col("micro_precision") + F.col("micro_recall") > 0,
                                         2 * F.col("micro_precision") * F.col("micro_recall")
                                         / (F.col("micro_precision") + F.col("micro_recall"))).otherwise(0.0))

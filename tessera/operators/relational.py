@@ -221,15 +221,10 @@ def join_equi(left: DataFrame, right: DataFrame, on, how: str = "inner") -> Data
     return left.join(right, on, how)
 
 
-def join_lookup(events: DataFrame, table: DataFrame, on, how: str = "inner",
-                max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Enrich events (a batch or a stream) from a keyed table.
-
-    The table is broadcast only after its row count is checked against
-    ``max_broadcast_rows``; a larger table is joined by shuffling both sides.
-    """
-    small = table.count() <= max_broadcast_rows
-    return events.join(F.broadcast(table) if small else table, on, how)
+def join_lookup(events: DataFrame, table: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Enrich events (a batch or a stream) from a keyed table. Spark broadcasts the table if
+    its measured size allows."""
+    return events.join(table, on, how)
 
 
 def join_with_default(left: DataFrame, right: DataFrame, on, defaults: dict) -> DataFrame:

@@ -17,10 +17,11 @@ from tessera.functions.json import json_int, json_long, parse_object
 from tessera.functions.time import epoch_day_label, epoch_hour_start
 from tessera.session import run_dir
 from tessera.sources.tables import load
-from tessera.streaming.operators import ARRIVAL_LATENESS, batch_counts, batch_row_count, tumbling_first
+from tessera.streaming.operators import tumbling_first
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
+from tessera.streaming.windows import WindowCounts, start_window_counts
 
 CAPTURE_SCHEMA = T.StructType([
     T.StructField("cameraId", T.StringType()),
@@ -78,25 +79,12 @@ def face_records(messages: DataFrame) -> DataFrame:
     )
 
 
-SIGHTING_KEYS = ["batch_start", "vid", "camera_id", "day"]
-SIGHTINGS_SCHEMA = T.StructType([
-    T.StructField("batch_start", T.TimestampType()), T.StructField("vid", T.StringType()),
-    T.StructField("camera_id", T.StringType()), T.StructField("day", T.StringType()),
-    T.StructField("sightings", T.LongType()),
-])
-
-
 def start_face_sightings(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "100 seconds",
-                         watermark: str = ARRIVAL_LATENESS, trigger: str | None = None):
-    """Sightings per arrival batch, vid, camera and day; counts restart every batch.
-
-    Batches are windows of arrival time. The watermark bounds the state kept for open
-    batches; each micro-batch upserts the updated counts into a versioned table.
-    """
-    counts = batch_counts(sightings(stream), ["vid", "camera_id", "day"], batch, watermark=watermark, name="sightings")
-    table = VersionedTable(sink_path, SIGHTINGS_SCHEMA, SIGHTING_KEYS, compact_every=COMPACT_EVERY)
-    run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
-    return table
+                         trigger: str | None = None) -> WindowCounts:
+    """Sightings per arrival batch (a window of arrival time), vid, camera and day; counts restart
+    every batch."""
+    return start_window_counts(sightings(stream), ["vid", "camera_id", "day"], batch, sink_path, checkpoint, trigger,
+                               name="sightings")
 
 
 def face_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +92,7 @@ def face_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "face_sightings")
     table = start_face_sightings(topic_stream(spark, data_dir, "capture_msgs"),
                                  os.path.join(run, "sightings"), os.path.join(run, "progress"))
-    return table.latest(spark)
+    return table.counts(spark)
 
 
 TOTALS_SCHEMA = T.StructType([
@@ -186,17 +174,10 @@ def face_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.alerts(spark)
 
 
-BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
-                                   T.StructField("events", T.LongType())])
-
-
 def start_batch_message_counts(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "10 seconds",
-                               watermark: str = ARRIVAL_LATENESS, trigger: str | None = None) -> VersionedTable:
+                               trigger: str | None = None) -> WindowCounts:
     """Records per arrival batch, whatever their content."""
-    counts = batch_row_count(stream, batch, watermark=watermark)
-    table = VersionedTable(sink_path, BATCH_COUNT_SCHEMA, ["batch_start"], compact_every=COMPACT_EVERY)
-    run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
-    return table
+    return start_window_counts(stream, [], batch, sink_path, checkpoint, trigger, name="events")
 
 
 def batch_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +185,7 @@ def batch_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "batch_message_counts")
     table = start_batch_message_counts(topic_stream(spark, data_dir, "face_msgs"),
                                        os.path.join(run, "counts"), os.path.join(run, "progress"))
-    return table.latest(spark)
+    return table.counts(spark)
 
 
 TEEN_FACES_SQL_TEMPLATE = "SELECT msg_id, name, age FROM {view} WHERE age BETWEEN 13 AND 19"

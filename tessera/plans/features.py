@@ -21,7 +21,7 @@ from tessera.functions.time import utc_hour
 from tessera.functions.vectors import as_doubles, to_array, to_vector
 from tessera.plans.faces import face_records
 from tessera.plans.points import colour_indexer, distinct_passages, speed_points
-from tessera.session import run_dir
+from tessera.session import run_dir, work_dir
 from tessera.sources.tables import load
 
 # ---- passages -------------------------------------------------------------------
@@ -321,18 +321,29 @@ def word2vec(spark: SparkSession, data_dir: str, size: int = 3, min_count: int =
     return model.transform(docs).select("msg_id", to_array("vec").alias("vector"))
 
 
-def lda_report(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 10, vocab_size: int = 2000):
-    """Topics of the document table: returns (mixtures, topics, log_likelihood, log_perplexity)."""
+def lda_report(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 10, slots: int = 1 << 14):
+    """Topics of the document table: returns (mixtures, topics, log_likelihood, log_perplexity).
+
+    Every term counts: terms are hashed into ``slots`` term slots, and every round trains on
+    all documents. A slot is shown by its most frequent term."""
     docs = Tokenizer(inputCol="text", outputCol="tokens").transform(
         load(spark, data_dir, "documents", ["doc_id", "text"]).where(F.col("text").isNotNull()))
     docs = StopWordsRemover(inputCol="tokens", outputCol="words").transform(docs)
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2).fit(docs)
-    counts = cv.transform(docs).select("doc_id", "features").persist()
-    model = LDA(k=k, maxIter=max_iter, optimizer="online", seed=1).fit(counts)
-    vocab = cv.vocabulary
-    topics = model.describeTopics(10).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1)).alias("terms"),
-        "termWeights")
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
+    counts = hashed.transform(docs).select("doc_id", "features")
+    work_dir(spark)
+    counts = counts.checkpoint(eager=True)
+    model = LDA(k=k, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, seed=1).fit(counts)
+    top = model.describeTopics(10)
+    shown = {i for r in top.select("termIndices").collect() for i in r[0]}
+    slot = HashingTF(inputCol="words", outputCol="slot", numFeatures=slots)
+    terms = docs.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")) \
+        .select("n", "word", F.array("word").alias("words"))
+    terms = slot.transform(terms).select("n", "word", F.array_position(to_array("slot"), 1.0).alias("slot") - 1)
+    terms = terms.toDF("n", "word", "slot").where(F.col("slot").isin(*shown)).groupBy("slot").agg(
+        F.max_by("word", F.struct("n", "word")).alias("word"))
+    names = F.create_map(*[F.lit(x) for r in terms.collect() for x in (int(r["slot"]), r["word"])])
+    topics = top.select("topic", F.transform("termIndices", lambda i: names[i.cast("int")]).alias("terms"), "termWeights")
     mixtures = model.transform(counts).select("doc_id", to_array("topicDistribution").alias("topics"))
     return mixtures, topics, model.logLikelihood(counts), model.logPerplexity(counts)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import long_list
 from tessera.operators.relational import ordered_index
 from tessera.operators.sequences import mine_sequential_patterns
+from tessera.session import work_dir
 from tessera.sources.tables import load
 
 
@@ -55,7 +56,8 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.8) -> DataF
 def goods_association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02,
                             min_confidence: float = 0.8) -> DataFrame:
     """Rules 'basket holds X, so it holds y' with confidence at least 0.8."""
-    return association_rules(goods_frequent_itemsets(spark, data_dir, min_support), min_confidence)
+    work_dir(spark)
+    return association_rules(goods_frequent_itemsets(spark, data_dir, min_support).checkpoint(eager=True), min_confidence)
 
 
 def goods_sequences(user_trace: DataFrame) -> DataFrame:
@@ -87,25 +89,12 @@ def prefixspan_patterns(user_trace: DataFrame, min_support: float = 0.1, max_len
     return out.select(F.transform("sequence", lambda s: F.array_sort(s)).alias("pattern"), F.col("freq").cast("long"))
 
 
-# Largest sequence (in items) handed to PrefixSpan as one row; longer histories are
-# mined with joins so that no account is gathered into one task.
-MAX_SEQUENCE_ITEMS = 200_000
-
-
-def goods_sequential_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.1,
-                              max_length: int = 5, max_sequence_items: int = MAX_SEQUENCE_ITEMS) -> DataFrame:
+def goods_sequential_patterns(spark: SparkSession, data_dir: str, min_support: float = 0.1, max_length: int = 5) -> DataFrame:
     """Ordered patterns of goods sets found in at least 10% of accounts' histories.
 
-    The number of sequences counts every account, including those whose baskets are
-    all empty. One aggregate measures the longest account history: when it is within
-    ``max_sequence_items`` the sequences go to PrefixSpan as one row each; otherwise the
-    patterns are mined level by level with joins (``operators.sequences``). Both give
-    the same patterns.
-    """
+    The number of sequences counts every account, including those whose baskets are all
+    empty. Patterns are mined level by level with joins (``operators.sequences``), so no
+    account's history has to fit one row."""
     trace = load(spark, data_dir, "user_trace", ["id", "account_id", "goods_ids", "mtime"])
-    sizes = goods_baskets(trace).groupBy("account_id").agg(F.sum(F.size("items")).alias("n"))
-    longest = sizes.agg(F.max("n")).first()[0] or 0
-    if longest <= max_sequence_items:
-        return prefixspan_patterns(trace, min_support, max_length)
     n = trace.select(F.countDistinct("account_id")).first()[0]
     return mine_sequential_patterns(goods_elements(trace), n, min_support, max_length)

@@ -98,11 +98,16 @@ _FACTOR_CACHE: dict = {}
 
 
 def shared_factors(spark: SparkSession, data_dir: str) -> FittedFactors:
-    """The factors of all prepared ratings, fitted once per session and folder so that
-    every job of one run reports the same factors."""
-    key = (id(spark), data_dir)
+    """The factors of all prepared ratings, fitted once per application and state of the files,
+    so that every job of one run reports the same factors and new ratings are used."""
+    ratings = load(spark, data_dir, "ratings", RATING_COLS)
+    store = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = [store.Path(f) for f in sorted(ratings.inputFiles())]
+    states = [f.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(f) for f in files]
+    key = (spark.sparkContext.applicationId, *[(str(s.getPath()), s.getModificationTime(), s.getLen()) for s in states])
     if key not in _FACTOR_CACHE:
-        _FACTOR_CACHE[key] = fit_factors(prepare_ratings(load(spark, data_dir, "ratings", RATING_COLS)))
+        _FACTOR_CACHE.clear()
+        _FACTOR_CACHE[key] = fit_factors(prepare_ratings(ratings))
     return _FACTOR_CACHE[key]
 
 

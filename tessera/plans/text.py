@@ -18,10 +18,11 @@ from tessera.functions.text import is_ascii_digits, is_blank, java_split
 from tessera.operators.relational import count_by_key, ordered_index
 from tessera.session import run_dir
 from tessera.sources.tables import load
-from tessera.streaming.operators import ARRIVAL_LATENESS, batch_counts, batch_sql, sliding_counts
+from tessera.streaming.operators import batch_sql
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
+from tessera.streaming.windows import WindowCounts, sliding, start_window_counts
 
 
 def space_tokens(messages: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -49,13 +50,9 @@ WINDOW_COUNTS = T.StructType([T.StructField("batch_start", T.TimestampType()), T
 
 
 def start_batch_word_counts(stream: DataFrame, sink_path: str, checkpoint: str, batch: str = "2 seconds",
-                            watermark: str = ARRIVAL_LATENESS, trigger: str | None = None) -> VersionedTable:
+                            trigger: str | None = None) -> WindowCounts:
     """Word counts that restart every arrival batch (a tumbling window of arrival time)."""
-    words = space_tokens(stream, ("arrived_at",))
-    counts = batch_counts(words, ["word"], batch, watermark=watermark)
-    table = VersionedTable(sink_path, WINDOW_COUNTS, ["batch_start", "word"], compact_every=COMPACT_EVERY)
-    run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
-    return table
+    return start_window_counts(space_tokens(stream, ("arrived_at",)), ["word"], batch, sink_path, checkpoint, trigger)
 
 
 def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "batch_word_counts")
     table = start_batch_word_counts(topic_stream(spark, data_dir, "text_msgs"),
                                     os.path.join(run, "counts"), os.path.join(run, "progress"))
-    return table.latest(spark)
+    return table.counts(spark)
 
 
 BATCH_WORDS_SQL = "SELECT batch_start, word, count(*) AS total FROM {view} GROUP BY batch_start, word"
@@ -100,20 +97,11 @@ def batch_sql_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.combine(spark, [F.sum("total").alias("total")])
 
 
-SLIDING = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
-                        T.StructField("cnt", T.LongType())])
-
-
-def start_sliding_word_counts(stream: DataFrame, sink_path: str, checkpoint: str, size: str = "6 seconds",
-                              slide: str = "2 seconds", watermark: str = ARRIVAL_LATENESS,
-                              trigger: str | None = None) -> VersionedTable:
-    """Lower-cased word counts over sliding windows of arrival time; every token is in
-    ``size / slide`` windows. Run with ``trigger=slide`` to emit updates every slide."""
+def start_sliding_word_counts(stream: DataFrame, sink_path: str, checkpoint: str, slide: str = "2 seconds",
+                              trigger: str | None = None) -> WindowCounts:
+    """Lower-cased word counts per ``slide`` of arrival time, which readers add up to sliding windows."""
     words = space_tokens(stream, ("arrived_at",)).select("arrived_at", F.lower("word").alias("word"))
-    counts = sliding_counts(words, ["word"], size, slide, watermark=watermark)
-    table = VersionedTable(sink_path, SLIDING, ["window_start", "word"], compact_every=COMPACT_EVERY)
-    run_foreach_batch(counts, table.write, checkpoint, "update", trigger)
-    return table
+    return start_window_counts(words, ["word"], slide, sink_path, checkpoint, trigger, start="window_start")
 
 
 def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +109,7 @@ def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "sliding_word_counts")
     table = start_sliding_word_counts(topic_stream(spark, data_dir, "text_msgs"),
                                       os.path.join(run, "counts"), os.path.join(run, "progress"))
-    return table.latest(spark)
+    return sliding(table.counts(spark), "6 seconds", "2 seconds", "window_start")
 
 
 RUNNING_OUT = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -213,10 +201,9 @@ def start_stream_preview(stream: DataFrame, log_path: str, checkpoint: str, n: i
     log = VersionedTable(log_path, PREVIEW)
 
     def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        head = batch_df.limit(n)
+        log.write(batch_df.limit(n), batch_id)
         if show:
-            head.show(n, truncate=80)
-        log.write(head, batch_id)
+            log.history(batch_df.sparkSession, before=batch_id + 1, after=batch_id - 1).drop("batch_id").show(n, truncate=80)
 
     run_foreach_batch(stream.select("msg_id", "arrived_at", "payload"), write_batch, checkpoint, "append", trigger)
     return log
@@ -226,7 +213,7 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of each micro-batch of the text topic, with the batch id."""
     run = run_dir(spark, "stream_preview")
     log = start_stream_preview(topic_stream(spark, data_dir, "text_msgs"), os.path.join(run, "preview"),
-                               os.path.join(run, "progress"), show=False)
+                               os.path.join(run, "progress"))
     return log.history(spark)
 
 

@@ -28,11 +28,12 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session configured for these jobs: UTC, adaptive execution, no UI."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -42,7 +43,7 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -70,7 +71,4 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the working folder for one run of one job."""
     base = work_dir(spark)
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")

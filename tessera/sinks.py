@@ -7,13 +7,14 @@ exactly-once across failures and restarts.
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.streaming.runner import run_foreach_batch
-from tessera.streaming.sinks import VersionedTable
+from tessera.streaming.sinks import VersionedTable, path_exists
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -38,9 +39,18 @@ def write_text(df: DataFrame, path: str, line) -> None:
 def write_sequence_batches(batch: DataFrame, batch_id: int, prefix: str, suffix: str = "",
                            key: str = "key", value: str = "value") -> None:
     """Write one batch's (key, value) text pairs as a Hadoop SequenceFile folder named
-    ``prefix-<batch_id>suffix``; meant to be called from ``foreachBatch``."""
+    ``prefix-<batch_id>suffix``; meant to be called from ``foreachBatch``. The folder gets its
+    name only once it is complete, so a repeated batch finds it and is not stored twice."""
+    spark, target = batch.sparkSession, f"{prefix}-{batch_id}{suffix}"
+    if path_exists(spark, target):
+        return
+    attempt = f"{target}.{uuid.uuid4().hex[:12]}"
     pairs = batch.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsSequenceFile(f"{prefix}-{batch_id}{suffix}")
+    pairs.saveAsSequenceFile(attempt)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = new_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.rename(new_path(attempt), new_path(target)):
+        raise OSError(f"could not rename {attempt} to {target}")
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:

@@ -57,7 +57,7 @@ def scan_points(spark: SparkSession, path: str, layout: str = "label,features")
         label, xs = head[0].try_cast("double"), F.split(F.trim(F.get(head, 1)), " +")
     elif layout == "label features":
         parts = F.split(F.trim(line), " +")
-        label, xs = parts[0].try_cast("double"), F.slice(parts, 2, 1_000_000)
+        label, xs = parts[0].try_cast("double"), F.slice(parts, 2, F.size(parts))
     else:
         raise ValueError(f"unknown layout {layout!r}")
     parsed = spark.read.text(path).select(label.alias("label"), F.transform(xs, lambda s: s.try_cast("double")).alias("x"))

@@ -1,9 +1,4 @@
-"""Generic stream operators.
-
-"Batch" counts are defined on an explicit time column (arrival time for recorded
-topics), so results do not depend on how micro-batches happen to be cut: a batch is a
-tumbling window of that column aligned to the epoch.
-"""
+"""Operators on single micro-batches, and replay of staged tables."""
 
 from __future__ import annotations
 
@@ -11,31 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# How late (in arrival time) a record may reach a stream job before its batch window is
-# closed and its state dropped. Arrival times are broker timestamps, so lateness only
-# comes from partitions read behind others, for example while a backlog is replayed.
-ARRIVAL_LATENESS = "1 hour"
-
-
-def batch_counts(stream: DataFrame, keys: list, batch: str, ts: str = "arrived_at", watermark: str | None = ARRIVAL_LATENESS,
-                 start: str = "batch_start", name: str = "cnt") -> DataFrame:
-    """Rows per key within each batch (tumbling window of ``ts``); counts restart every batch."""
-    s = stream.withWatermark(ts, watermark) if watermark else stream
-    return s.groupBy(F.window(ts, batch).start.alias(start), *keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def batch_row_count(stream: DataFrame, batch: str, ts: str = "arrived_at", watermark: str | None = ARRIVAL_LATENESS,
-                    start: str = "batch_start", name: str = "events") -> DataFrame:
-    """Rows per batch, whatever their content."""
-    return batch_counts(stream, [], batch, ts, watermark, start, name)
-
-
-def sliding_counts(stream: DataFrame, keys: list, size: str, slide: str, ts: str = "arrived_at",
-                   watermark: str | None = ARRIVAL_LATENESS, start: str = "window_start", name: str = "cnt") -> DataFrame:
-    """Rows per key over sliding windows; each row is in ``size / slide`` windows."""
-    s = stream.withWatermark(ts, watermark) if watermark else stream
-    return s.groupBy(F.window(ts, size, slide).start.alias(start), *keys).agg(F.count(F.lit(1)).alias(name))
-
 
 def tumbling_first(batch: DataFrame, size: str, order: list[str], values: list[str], ts: str = "arrived_at",
                    start: str = "window_start", name: str = "first") -> DataFrame:

@@ -57,8 +57,9 @@ class VersionedTable:
             f"{self.path}/batch_id={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = df.sparkSession
-            state = self.combine(spark, self.merge, before=batch_id + 1) if self.merge is not None \
-                else self.latest(spark, before=batch_id + 1)
+            # built on an earlier snapshot, never on the one that a repeated batch replaces
+            state = self.combine(spark, self.merge, batch_id + 1, batch_id) if self.merge is not None \
+                else self.latest(spark, batch_id + 1, batch_id)
             state.write.mode("overwrite").parquet(f"{self.snapshot_path}/batch_id={batch_id}")
 
     def _full_schema(self) -> T.StructType:
@@ -77,30 +78,29 @@ class VersionedTable:
 
     def history(self, spark: SparkSession, before: int | None = None, after: int | None = None) -> DataFrame:
         """Rows of the batches with ``after < batch_id < before``, with their batch id."""
-        if not path_exists(spark, self.path):
+        ids = [b for b in (batch_ids(spark, self.path) if path_exists(spark, self.path) else [])
+               if (before is None or b < before) and (after is None or b > after)]
+        if not ids:
             return spark.createDataFrame([], self._full_schema())
-        df = spark.read.schema(self._full_schema()).parquet(self.path)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        if after is not None:
-            df = df.where(F.col("batch_id") > after)
-        return df
-
-    def _from_snapshot(self, spark: SparkSession, before: int | None) -> DataFrame:
-        snap_id, snap = self._snapshot(spark, before)
+        return spark.read.schema(self._full_schema()).option("basePath", self.path).parquet(
+            *[f"{self.path}/batch_id={b}" for b in sorted(ids)])
+
+    def _from_snapshot(self, spark: SparkSession, before: int | None, snapshot_before: int | None) -> DataFrame:
+        snap_id, snap = self._snapshot(spark, before if snapshot_before is None else snapshot_before)
         hist = self.history(spark, before, after=snap_id)
         return hist if snap is None else snap.unionByName(hist)
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def latest(self, spark: SparkSession, before: int | None = None, snapshot_before: int | None = None) -> DataFrame:
         """Per key, the row written by the highest batch."""
-        rows = self._from_snapshot(spark, before)
+        rows = self._from_snapshot(spark, before, snapshot_before)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         out = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return out.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
 
-    def combine(self, spark: SparkSession, aggs: list[Column], before: int | None = None) -> DataFrame:
+    def combine(self, spark: SparkSession, aggs: list[Column], before: int | None = None,
+                snapshot_before: int | None = None) -> DataFrame:
         """Merge per-batch partial rows per key with associative aggregates."""
-        return self._from_snapshot(spark, before).groupBy(*self.keys).agg(*aggs)
+        return self._from_snapshot(spark, before, snapshot_before).groupBy(*self.keys).agg(*aggs)
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:

@@ -23,20 +23,20 @@ def test_delimited_people_and_range(spark):
     path = os.path.join(_tmp(), "people.txt")
     # made-up people for the test
     with open(path, "w") as f:
-        f.write("Michael, 29\nAndy, 30\nJustin, 19\n")
+        f.write("Wei Ling, 41\nOskar, 17\nTomasin, 33\n")
     people = files.scan_delimited(spark, path, ",", "name string, age int")
-    assert [r["name"] for r in R.filter_range(people, "age", 13, 19).collect()] == ["Justin"]
-    assert sorted(r["name"] for r in R.filter_range(people, "age", 20, None, inclusive=False).collect()) == ["Andy", "Michael"]
+    assert [r["name"] for r in R.filter_range(people, "age", 13, 19).collect()] == ["Oskar"]
+    assert sorted(r["name"] for r in R.filter_range(people, "age", 20, None, inclusive=False).collect()) == ["Tomasin", "Wei Ling"]
 
 
 def test_json_nested_and_missing(spark):
     path = os.path.join(_tmp(), "people.json")
     # made-up people for the test
     with open(path, "w") as f:
-        f.write('{"name":"Yin","address":{"city":"Columbus","state":"Ohio"}}\n{"name":"Michael"}\n')
+        f.write('{"name":"Oskar","faceId":"f7","addr":{"city":"Suzhou","district":"Wujiang"}}\n{"name":"Wei Ling","faceId":"f9"}\n')
     df = files.scan_json(spark, path)
-    got = R.project(df, "name", "address.city").collect()
-    assert_same_rows(got, [("Yin", "Columbus"), ("Michael", None)])
+    got = R.project(df, "name", "addr.city").collect()
+    assert_same_rows(got, [("Oskar", "Suzhou"), ("Wei Ling", None)])
 
 
 def test_points_and_libsvm(spark):
@@ -154,7 +154,7 @@ def test_lines_stream_and_console_preview(spark):
 def test_lookup_without_broadcast_and_best_of_runs(spark, small_dir):
     left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     right = spark.createDataFrame([(1, 10.0)], "k int, w double")
-    assert_same_rows(R.join_lookup(left, right, "k", max_broadcast_rows=0).collect(), [(1, "a", 10.0)])
+    assert_same_rows(R.join_lookup(left, right, "k").collect(), [(1, "a", 10.0)])
     from tessera.plans import models
     _, one = models.kmeans_report(spark, small_dir, runs=1)
     _, best = models.kmeans_report(spark, small_dir, runs=3)

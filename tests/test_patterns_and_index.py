@@ -67,7 +67,7 @@ def test_assemble_features(spark, odd_dir):
 def test_distributed_patterns_equal_prefixspan(spark, small_dir, mid_dir, odd_dir):
     for d in (small_dir, mid_dir, odd_dir):
         trace = spark.read.parquet(f"{d}/user_trace.parquet")
-        joined = patterns.goods_sequential_patterns(spark, d, max_sequence_items=0)
+        joined = patterns.goods_sequential_patterns(spark, d)
         got = {(tuple(tuple(s) for s in r["pattern"]), r["freq"]) for r in joined.collect()}
         exp = {(tuple(tuple(s) for s in r["pattern"]), r["freq"]) for r in patterns.prefixspan_patterns(trace).collect()}
         assert got == exp
