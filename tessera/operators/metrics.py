@@ -91,3 +91,17 @@ def multilabel_metric_rows(predicted: DataFrame, truth: DataFrame, user: str = "
              "micro_precision", "micro_recall", "micro_f1"]
     entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names]
     return s.select(F.explode(F.array(*entries)).alias("m")).select("m.metric", "m.value")
+
+
+def label_metric_rows(predicted: DataFrame, truth: DataFrame, user: str = "user", item: str = "item") -> DataFrame:
+    """``item, precision, recall, f1`` of each item as a label, over the users with both sets
+    non-empty; a figure without a denominator is 0."""
+    sides = [df.select(F.col(user).alias("_u"), F.col(item).alias(item), F.lit(p).alias("p"), F.lit(1 - p).alias("t"))
+             for df, p in ((predicted, 1), (truth, 0))]
+    flags = sides[0].union(sides[1]).groupBy("_u", item).agg(F.max("p").alias("p"), F.max("t").alias("t"))
+    users = flags.groupBy("_u").agg(F.max("p").alias("p"), F.max("t").alias("t")).where("p = 1 and t = 1").select("_u")
+    n = flags.join(users, "_u", "left_semi").groupBy(item).agg(
+        F.sum("p").alias("p"), F.sum("t").alias("t"), F.sum(F.col("p") * F.col("t")).alias("b"))
+    share = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return n.select(item, share(F.col("b"), F.col("p")).alias("precision"), share(F.col("b"), F.col("t")).alias("recall"),
+                    share(2 * F.col("b"), F.col("p") + F.col("t")).alias("f1"))

@@ -314,6 +314,24 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_vectorize_report(spark, data_dir)[0]
 
 
+def count_known_terms(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``doc_id, term, count`` of the terms in ``vocabulary`` (one column, ``term``) in each text."""
+    tokens = Tokenizer(inputCol="text", outputCol="tokens").transform(docs.where(F.col("text").isNotNull()))
+    counts = tokens.select("doc_id", F.explode("tokens").alias("term")).groupBy("doc_id", "term").agg(
+        F.count(F.lit(1)).alias("count"))
+    return counts.join(vocabulary.select("term").distinct(), "term", "left_semi").select("doc_id", "term", "count")
+
+
+def known_term_counts(spark: SparkSession, data_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Counts per document of given terms, by default those of at least two text messages."""
+    if terms is None:
+        used = _tokens(spark, data_dir).select("msg_id", F.explode(F.array_distinct("tokens")).alias("term"))
+        vocabulary = used.groupBy("term").agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
+    else:
+        vocabulary = spark.createDataFrame([(t,) for t in terms], "term string")
+    return count_known_terms(load(spark, data_dir, "documents", ["doc_id", "text"]), vocabulary)
+
+
 def word2vec(spark: SparkSession, data_dir: str, size: int = 3, min_count: int = 0) -> DataFrame:
     """Per message, the average of learned 3-dimensional word vectors."""
     docs = _tokens(spark, data_dir)
@@ -438,3 +456,13 @@ SELECT vec_id, t.ea::INTEGER AS ea, t.eb::INTEGER AS eb, t.ec::INTEGER AS ec,
        pow(a, t.ea) * pow(b, t.eb) * pow(c, t.ec) AS value
 FROM e
 """
+
+# Java's split drops empty pieces at the end, but gives one for an empty text.
+KNOWN_TERM_COUNTS_SQL = r"""
+WITH texts AS (SELECT 0 AS kind, msg_id AS id, lower(payload) AS x FROM (SELECT DISTINCT ON (msg_id) * FROM text_msgs WHERE payload IS NOT NULL)
+               UNION ALL SELECT 1, doc_id, lower(text) FROM documents WHERE text IS NOT NULL),
+tokens AS (SELECT kind, id, unnest(CASE WHEN x = '' THEN [''] WHEN regexp_full_match(x, '[\t-\r ]+') THEN []
+             ELSE string_split_regex(regexp_replace(x, '[\t-\r ]+$', ''), '[\t-\r ]') END) AS term FROM texts)
+SELECT id AS doc_id, term, count(*) AS count FROM tokens WHERE kind = 1 AND term IN (
+  SELECT term FROM tokens WHERE kind = 0 GROUP BY term HAVING count(DISTINCT id) >= 2) GROUP BY ALL
+"""

@@ -11,12 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot
-from tessera.operators.metrics import multilabel_metric_rows, ranking_metric_rows
-from tessera.operators.recommend import latest_history
+from tessera.operators.matching import best_matches
+from tessera.operators.metrics import label_metric_rows, multilabel_metric_rows, ranking_metric_rows
+from tessera.operators.recommend import latest_history, neighbour_pairs, parse_clicks
 from tessera.operators.relational import holdout_first_per_key, kfold_column, ordered_index, random_split_column
 from tessera.session import run_dir
 from tessera.sources.tables import load
@@ -151,25 +152,15 @@ def als_predict_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_predict_mse_report(spark, data_dir)[0]
 
 
-def _top_k(fitted: FittedFactors, k: int, for_accounts: bool) -> DataFrame:
-    """Best ``k`` goods per account (or accounts per goods), rescored in double precision."""
-    model, idx = fitted.model, fitted.index
-    if for_accounts:
-        recs = model.recommendForAllUsers(k).select(F.col("u").alias("ix_a"), F.explode("recommendations").alias("r"))
-        pairs = recs.select("ix_a", F.col("r.i").alias("ix_b"))
-        a_map, b_map, a_col, b_col = idx.accounts, idx.goods, "account_id", "goods_id"
-        a_f, b_f = fitted.account_factors(), fitted.goods_factors()
-    else:
-        recs = model.recommendForAllItems(k).select(F.col("i").alias("ix_a"), F.explode("recommendations").alias("r"))
-        pairs = recs.select("ix_a", F.col("r.u").alias("ix_b"))
-        a_map, b_map, a_col, b_col = idx.goods, idx.accounts, "goods_id", "account_id"
-        a_f, b_f = fitted.goods_factors(), fitted.account_factors()
-    named = (pairs.join(a_map.select(F.col("ix").alias("ix_a"), F.col(a_col)), "ix_a")
-             .join(b_map.select(F.col("ix").alias("ix_b"), F.col(b_col)), "ix_b"))
-    scored = (named.join(a_f.withColumnRenamed("factors", "fa"), a_col).join(b_f.withColumnRenamed("factors", "fb"), b_col)
-              .select(a_col, b_col, dot("fa", "fb").alias("score")))
-    w = Window.partitionBy(a_col).orderBy(F.col("score").desc(), F.col(b_col).asc())
-    return scored.select(a_col, F.row_number().over(w).alias("rank"), b_col, "score")
+def _top_k(fitted: FittedFactors, k: int, for_accounts: bool, chosen: DataFrame | None = None) -> DataFrame:
+    """Best ``k`` goods per account (or accounts per goods); ``chosen`` holds the ids to do it
+    for, all by default."""
+    sides = [fitted.account_factors(), fitted.goods_factors()]
+    queries, items = sides if for_accounts else sides[::-1]
+    own, other = queries.columns[0], items.columns[0]
+    if chosen is not None:
+        queries = queries.join(chosen.toDF(own).distinct(), own, "left_semi")
+    return best_matches(queries, items, k).toDF(own, "rank", other, "score")
 
 
 def als_top_items(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -182,6 +173,25 @@ def als_top_users(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
     return _top_k(shared_factors(spark, data_dir), n, False)
 
 
+def fallback_lists(fitted: FittedFactors, accounts: DataFrame, goods: DataFrame, goods_each: int = 20,
+                   accounts_each: int = 12) -> DataFrame:
+    """``side, id, rank, other_id, score`` for any given accounts and goods (one id column each);
+    ids without factors are left out."""
+    names = ["id", "rank", "other_id", "score"]
+    best = _top_k(fitted, goods_each, True, accounts).toDF(*names).withColumn("side", F.lit("account")).union(
+        _top_k(fitted, accounts_each, False, goods).toDF(*names).withColumn("side", F.lit("goods")))
+    return best.select("side", *names)
+
+
+def als_fallback_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating-based lists for clicking accounts without history and clicked goods without
+    neighbours, which the click recommender cannot serve."""
+    clicks = parse_clicks(load(spark, data_dir, "click_msgs", ["msg_id", "payload"]))
+    accounts = clicks.select("account_id").join(load(spark, data_dir, "user_trace", ["account_id"]), "account_id", "left_anti")
+    goods = clicks.select("goods_id").join(neighbour_pairs(load(spark, data_dir, "item_neighbours")), "goods_id", "left_anti")
+    return fallback_lists(shared_factors(spark, data_dir), accounts, goods)
+
+
 def als_ranking_evaluation(spark: SparkSession, data_dir: str, center: float = 2.5, n: int = 10) -> DataFrame:
     """Fit on centred ratings, write each account's top-10 goods, and score the written
     lists against the goods the account liked (centred rating above 0)."""
@@ -218,6 +228,13 @@ def multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return multilabel_metric_rows(predicted, _liked(spark, data_dir))
 
 
+def goods_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each goods id as a label of the accounts in ``multilabel_metrics``."""
+    hist = latest_history(load(spark, data_dir, "user_trace"))
+    predicted = hist.select(F.col("account_id").alias("user"), F.explode("goods").alias("item"))
+    return label_metric_rows(predicted, _liked(spark, data_dir)).withColumnRenamed("item", "goods_id")
+
+
 # DuckDB statements of exact results, used to test the jobs above.
 RATINGS_KFOLD_SPLIT_SQL = """
 SELECT account_id, goods_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
