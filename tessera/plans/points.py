@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_hour
+from tessera.session import work_dir
 from tessera.sources.tables import load
 
 PASSAGE_COLS = ["clxxbh", "pass_time", "lane_no", "speed_kmh", "plate_color"]
@@ -27,17 +28,20 @@ def speed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records with lane, speed and colour, speed at most 200: ``x = (lane/6, speed/100,
     hour/24)`` as ``x`` (array), ``y`` = 1.0 for yellow plates, plus the raw columns.
+    The points are stored once, as training passes over them many times.
     """
+    work_dir(spark)
     p = distinct_passages(spark, data_dir)
     p = p.where(F.col("lane_no").isNotNull() & F.col("speed_kmh").isNotNull() & F.col("plate_color").isNotNull()
                 & (F.col("speed_kmh") <= 200))
     hour = utc_hour("pass_time")
-    return p.select(
+    points = p.select(
         "clxxbh", "lane_no", "speed_kmh", "plate_color", hour.alias("hour"),
         F.array(F.col("lane_no") / 6.0, F.col("speed_kmh") / 100.0, hour / 24.0).alias("x"),
         F.when(F.col("plate_color") == "yellow", 1.0).otherwise(0.0).alias("y"),
         (F.pmod(F.col("clxxbh"), F.lit(5)) == 0).alias("is_test"),
     )
+    return points.checkpoint(eager=True)
 
 
 def speed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
