@@ -1,29 +1,35 @@
 """Score text with a log-bilinear language model, next to a plain word-frequency baseline.
 
-The corpus is counted as Spark tables: how often each word occurs, and how often each
-frequent word follows each pair. The model gives every word class a vector; the two words
-before a position, each through its own matrix, predict the next one's vector. It is
-trained with noise-contrastive estimation on the counts of the whole corpus, and batched
-matrix products then give the normalised probability of every class after every pair.
-Words outside the frequent ones share a class and split its probability by their counts."""
+The model predicts a word in two steps, both from the words before it. First comes the word's
+class: frequent words have one each, all others share one with the words of like ending. Every
+class has a vector; the two classes before a position, each through its own matrix, predict the
+next one's. Then comes the word within its class: every word of the training texts has a vector
+of its own, matched with that of the class before it. So the vocabulary grows with the corpus.
+
+Both steps are trained on the counts of the whole corpus: the classes, of which there is a fixed
+number, by noise-contrastive estimation, and the words in Spark tasks, one for each shelf of a
+class. Shelves hold about equally many words, so that larger corpora have more, not larger, tasks."""
 
 from __future__ import annotations
 
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import load_documents, stage
 
-#: Word classes: the end of a text (0), all rarer words (1), and this many frequent words.
-FREQUENT = 98
-CLASSES = FREQUENT + 2
-#: Vector size; training steps, batch size, noise words for each real one, and step size.
-SIZE, STEPS, BATCH, NOISE, RATE = 24, 1500, 1024, 8, 0.15
-#: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 1_000_000
+#: Word classes: the end of a text (0), this many frequent words, and groups of rarer words by ending.
+FREQUENT, ENDINGS = 98, 60
+CLASSES = 1 + FREQUENT + ENDINGS
+#: Class vectors: size, passes over all counts, steps in a pass, noise words for each real one, and step size.
+SIZE, PASSES, BLOCKS, NOISE, RATE = 24, 40, 25, 8, 0.15
+#: Word vectors: size, training rounds, how strongly they are held at zero, and words on a shelf.
+WORD_SIZE, ROUNDS, HOLD, SHELF = 12, 10, 1.0, 10_000
+#: Distinct words, and tokens, that a task counts before it passes them on.
+COUNTED_WORDS, COUNTED_TOKENS = 1_000_000, 8_000_000
 
 END = b""
 
@@ -43,40 +49,30 @@ class LogBilinear:
         self.bias = np.zeros(CLASSES)
 
     def train(self, cells: np.ndarray, counts: np.ndarray) -> None:
-        """``cells`` number (before, last, next) classes; ``counts`` are their occurrences."""
-        before, last, following = cells // CLASSES ** 2, cells // CLASSES % CLASSES, cells % CLASSES
-        noise = np.bincount(following, counts, CLASSES) + 1.0
+        """``cells`` number (before, last, next) classes; ``counts`` are their occurrences. Every
+        pass takes in all of them, and the noise by its expected counts."""
+        seen = np.zeros(CLASSES ** 3)
+        seen[cells] = counts
+        seen = seen.reshape(-1, CLASSES)
+        pairs = np.flatnonzero(seen.any(axis=1))
+        noise = seen.sum(axis=0) + 1.0
         noise /= noise.sum()
-        self.bias = np.log(noise)
-        chance, log_noise = np.cumsum(counts) / counts.sum(), np.log(NOISE * noise)
-        noise_sum = np.cumsum(noise)
-        names = ("vectors", "bias")
-        seen = {n: np.full_like(getattr(self, n), 1e-6) for n in names}
-        seen_mix = [np.full((SIZE, SIZE), 1e-6) for _ in self.mix]
-        one_hot, rows = np.eye(CLASSES), np.arange(BATCH)[:, None] * CLASSES
-        for _ in range(STEPS):
-            pick = np.minimum(np.searchsorted(chance, self.random.random(BATCH)), len(cells) - 1)
-            a, b = before[pick], last[pick]
-            drawn = np.minimum(np.searchsorted(noise_sum, self.random.random((BATCH, NOISE))), CLASSES - 1)
-            words = np.hstack([following[pick][:, None], drawn])
-            query = self.vectors[a] @ self.mix[0] + self.vectors[b] @ self.mix[1]
-            targets = self.vectors[words]
-            score = np.einsum("bd,bkd->bk", query, targets) + self.bias[words] - log_noise[words]
-            error = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
-            error[:, 0] += 1
-            error /= BATCH
-            to_query = np.einsum("bk,bkd->bd", error, targets)
-            # errors summed by class, so that matrix products add up the steps of each class
-            errors = np.bincount((rows + words).ravel(), error.ravel(), BATCH * CLASSES).reshape(BATCH, CLASSES)
-            steps = {"vectors": errors.T @ query + one_hot[a].T @ (to_query @ self.mix[0].T)
-                     + one_hot[b].T @ (to_query @ self.mix[1].T), "bias": errors.sum(axis=0)}
-            for k, context in enumerate((a, b)):
-                step = self.vectors[context].T @ to_query
-                seen_mix[k] += step ** 2
-                self.mix[k] = self.mix[k] + RATE * step / np.sqrt(seen_mix[k])
-            for n in names:
-                seen[n] += steps[n] ** 2
-                setattr(self, n, getattr(self, n) + RATE * steps[n] / np.sqrt(seen[n]))
+        self.bias, log_noise = np.log(noise), np.log(NOISE * noise)
+        one_hot = np.eye(CLASSES)
+        squares = [np.full_like(x, 1e-6) for x in (self.vectors, self.bias, *self.mix)]
+        for _ in range(PASSES):
+            for block in np.array_split(self.random.permutation(pairs), min(BLOCKS, len(pairs))):
+                a, b, real = block // CLASSES, block % CLASSES, seen[block]
+                total = real.sum(axis=1, keepdims=True)
+                query = self.vectors[a] @ self.mix[0] + self.vectors[b] @ self.mix[1]
+                score = query @ self.vectors.T + self.bias - log_noise
+                error = (real - (real + NOISE * noise * total) / (1 + np.exp(-np.clip(score, -30, 30)))) / total.sum()
+                to_query = error @ self.vectors
+                steps = (error.T @ query + one_hot[a].T @ (to_query @ self.mix[0].T) + one_hot[b].T @ (to_query @ self.mix[1].T),
+                         error.sum(axis=0), self.vectors[a].T @ to_query, self.vectors[b].T @ to_query)
+                for x, step, square in zip((self.vectors, self.bias, *self.mix), steps, squares):
+                    square += step ** 2
+                    x += RATE * step / np.sqrt(square)
 
     def table(self) -> np.ndarray:
         """log10 probabilities, each row summing to one."""
@@ -85,42 +81,137 @@ class LogBilinear:
         score -= score.max(axis=1, keepdims=True)
         return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
 
+    def contexts(self) -> np.ndarray:
+        """What each class says, as the last one, of the next word: its main directions, at most 1 long."""
+        said = self.vectors @ self.mix[1]
+        left, length, _ = np.linalg.svd(said - said.mean(axis=0), full_matrices=False)
+        said = (left * np.sqrt(length))[:, :WORD_SIZE]
+        return (said / np.sqrt((said ** 2).sum(axis=1).max())).astype(np.float32)
+
+
+def train_words(seen: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the words of one shelf, from how often each (row) followed each class (column), and
+    for each class the logarithm by which the scores of all words are to be divided."""
+    n = seen.sum(axis=1, keepdims=True)
+    bias, total = np.log(n + 1), seen.sum(axis=0)
+    vectors = np.zeros((len(seen), contexts.shape[1]), np.float32)
+
+    def shares():
+        score = vectors @ contexts.T + bias
+        top = score.max(axis=0)
+        score = np.exp(score - top)
+        whole = score.sum(axis=0)
+        return score / whole, top + np.log(whole)
+
+    for _ in range(ROUNDS):
+        expected = shares()[0] * total
+        step = (seen - expected) @ contexts - HOLD * vectors
+        vectors += step / (HOLD + np.maximum(n, expected.sum(axis=1, keepdims=True)))
+    vectors = vectors.astype(np.float16).astype(np.float32)  # as they are stored
+    return vectors, shares()[1]
+
 
-def _word_counts(parts: DataFrame) -> DataFrame:
-    """(part, word, n): each word of a part, with its occurrences in training texts."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(word, c): each word of the texts with its occurrences."""
     def run(batches):
-        def counted(part, learned, others):
-            words = [*learned, *(others - learned.keys())]
-            n = [*learned.values(), *[0] * (len(words) - len(learned))]
-            return pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int32()), pa.array(words, pa.binary()),
-                                               pa.array(n, pa.int64())], names=["part", "word", "n"])
+        def counted():
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())],
+                                              names=["word", "c"])
 
-        part, learned, others = None, Counter(), set()
+        seen = Counter()
         for batch in batches:
-            for now, train, text in zip(*[c.to_pylist() for c in batch.columns]):
-                if now != part or len(learned) + len(others) > COUNTED_WORDS:
-                    if part is not None:
-                        yield counted(part, learned, others)
-                    part, learned, others = now, Counter(), set()
-                (learned if train else others).update(tokens(text))
-        if part is not None:
-            yield counted(part, learned, others)
+            for text in batch.column(0).to_pylist():
+                seen.update(tokens(text))
+                if len(seen) > COUNTED_WORDS:
+                    yield counted()
+                    seen = Counter()
+        yield counted()
+
+    return texts.select("text").mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
 
-    return parts.select("part", "train", "text").mapInArrow(run, "part int, word binary, n long")
+def _followers(parts: DataFrame, frequent: dict[bytes, int], shelves: np.ndarray) -> DataFrame:
+    """Two kinds of rows. (part, shelf, word, after): each rarer word of a part, with the class before
+    each of its occurrences in training texts, one byte each. (cell, n): how often a class
+    follows two others in training texts."""
+    first = np.cumsum(shelves) - shelves
+    names = ["part", "shelf", "word", "after", "cell", "n"]
+    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
 
+    def rows(length, **columns):
+        return pa.RecordBatch.from_arrays([columns.get(k, pa.nulls(length, t)) for k, t in zip(names, types)], names=names)
 
-def _class_counts(parts: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
-    """(cell, n) over the training texts: how often a class follows two others."""
     def run(batches):
         total = np.zeros(CLASSES ** 3, np.int64)
+
+        def told():
+            words = list(place)
+            group = np.array([word_class(w, frequent) for w in words])
+            at = np.array(line, np.int64)
+            real = np.ones(len(at), bool)
+            real[starts], real[np.array(starts, np.int64) + 1] = False, False
+            real, classes = np.flatnonzero(real), group[at]
+            np.add.at(total, (classes[real - 2] * CLASSES + classes[real - 1]) * CLASSES + classes[real], 1)
+            real = real[classes[real] > FREQUENT]
+            real = real[np.argsort(at[real], kind="stable")]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(at[real], minlength=len(words)))]).astype(np.int32)
+            after = pa.Array.from_buffers(pa.binary(), len(words), [
+                None, pa.py_buffer(ends), pa.py_buffer(classes[real - 1].astype(np.uint8).tobytes())])
+            rare = np.flatnonzero(group > FREQUENT)
+            shelf = [first[g] + crc32(words[i]) % shelves[g] for i, g in zip(rare, group[rare] - FREQUENT - 1)]
+            return rows(len(rare), part=pa.array([part] * len(rare), pa.int32()), shelf=pa.array(shelf, pa.int32()),
+                        word=pa.array([words[i] for i in rare], pa.binary()), after=after.take(pa.array(rare)))
+
+        part, place, line, starts = None, {END: 0}, [], []
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                c = np.array([0, 0, *[frequent.get(w, 1) for w in tokens(text)]])
-                np.add.at(total, (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], 1)
+            for now, train, text in zip(*[c.to_pylist() for c in batch.columns]):
+                if now != part or len(place) > COUNTED_WORDS or len(line) > COUNTED_TOKENS:
+                    if part is not None:
+                        yield told()
+                    part, place, line, starts = now, {END: 0}, [], []
+                own = [place.setdefault(w, len(place)) for w in tokens(text)]
+                if train:
+                    starts.append(len(line))
+                    line += [0, 0, *own]
+        if part is not None:
+            yield told()
         cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+        yield rows(len(cells), cell=pa.array(cells), n=pa.array(total[cells]))
+
+    return parts.select("part", "train", "text").mapInArrow(
+        run, "part int, shelf int, word binary, after binary, cell long, n long")
+
+
+def word_class(word: bytes, frequent: dict[bytes, int]) -> int:
+    return frequent.get(word) or (1 + FREQUENT + crc32(word[-2:]) % ENDINGS if word else 0)
+
+
+def _trained_words(followers: DataFrame, contexts: np.ndarray, mass: np.ndarray, shelves: np.ndarray) -> DataFrame:
+    """(part, shelf, word, c, vector) for the rarer words of each part, and for each shelf one row without
+    a part, whose vector has what to add to the scores of its words after each class."""
+    of_class = np.repeat(mass, shelves)
+
+    def run(table: pa.Table) -> pa.Table:
+        shelf = table.column("shelf")[0].as_py()
+        coded = table.column("word").combine_chunks().dictionary_encode()
+        at, after = coded.indices.to_numpy(), table.column("after").to_pylist()
+        cell = np.repeat(at.astype(np.int64), [len(x) for x in after]) * CLASSES + np.frombuffer(b"".join(after), np.uint8)
+        seen = np.bincount(cell, minlength=len(coded.dictionary) * CLASSES).reshape(-1, CLASSES).astype(np.float32)
+        c = seen.sum(axis=1).astype(np.int64)
+        known = np.flatnonzero(c)
+        vectors, add = np.zeros((len(c), WORD_SIZE), np.float16), np.zeros(CLASSES)
+        if len(known):
+            vectors[known], whole = train_words(seen[known], contexts)
+            add = np.log((c[known] + 1).sum() / of_class[shelf]) - whole
+        return pa.table({
+            "part": pa.concat_arrays([table.column("part").combine_chunks(), pa.nulls(1, pa.int32())]),
+            "shelf": pa.array([shelf] * (len(at) + 1), pa.int32()),
+            "word": pa.concat_arrays([table.column("word").combine_chunks(), pa.nulls(1, pa.binary())]),
+            "c": pa.array([*c[at], 0], pa.int64()),
+            "vector": pa.array([*[vectors[i].tobytes() for i in at], add.astype(np.float32).tobytes()], pa.binary())})
 
-    return parts.where("train").select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return followers.where("shelf is not null").select("part", "shelf", "word", "after").groupBy("shelf").applyInArrow(
+        run, "part int, shelf int, word binary, c long, vector binary")
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -131,46 +222,65 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     Without training texts nothing is known and the model rests on its start values."""
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # a part is what one task read; its texts meet the counts of its own words later
+    # a part is what one task read; its texts meet the vectors of its own words later
     parts = stage(docs.select("doc_id", F.col("text").cast("string").alias("text"), learn_from.alias("train"),
                               F.spark_partition_id().alias("part")), "texts")
-    by_word = Window.partitionBy("word")
-    counts = stage(_word_counts(parts).groupBy("part", "word").agg(F.sum("n").alias("n"))
-                   .withColumn("c", F.sum("n").over(by_word)).withColumn("first", F.col("part") == F.min("part").over(by_word))
-                   .drop("n"), "words")
-    known = counts.where("first and c > 0")
-    total, distinct = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = known.where(F.octet_length("word") > 0).sort(F.desc("c"), "word").limit(FREQUENT).select("word", "c").collect()
-    ends = known.where(F.octet_length("word") == 0).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    frequent = {bytes(r["word"]): i + 2 for i, r in enumerate(top)} | {END: 0}
-    # every rare word has its count and one more; one share is left for all unseen words
-    rare = total - ends - sum(r["c"] for r in top) + max(0, distinct - len(frequent)) + 1
-    cells = _class_counts(parts, frequent).toPandas()
+    known = stage(_word_counts(parts.where("train")), "words")
+    top = known.where(F.octet_length("word") > 0).sort(F.desc("c"), "word").limit(FREQUENT).collect()
+    frequent = {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
+    sums = known.groupBy(F.when(F.octet_length("word") > 0, F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending")) \
+        .agg(F.sum("c").alias("c"), F.count("*").alias("words")).collect()
+    total, distinct = sum(r["c"] for r in sums), sum(r["words"] for r in sums)
+    often = np.array([sum(r["c"] for r in sums if r["ending"] is None), *[r["c"] for r in top], *[0] * (FREQUENT - len(top))])
+    # in a class, every word has its count and one more; one share is left for all unseen words
+    mass, words = np.ones(ENDINGS), np.zeros(ENDINGS, np.int64)
+    for n, count, ending in [(r["c"], r["words"], r["ending"]) for r in sums if r["ending"] is not None] \
+            + [(-r["c"], -1, crc32(bytes(r["word"])[-2:]) % ENDINGS) for r in top]:
+        mass[ending] += n + count
+        words[ending] += count
+    shelves = words // SHELF + 1
+    followers = stage(_followers(parts, frequent, shelves), "followers")
+    cells = followers.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     model = LogBilinear()
     if len(cells):
         cells = cells.sort_values("cell")
         model.train(cells["cell"].to_numpy(), cells["n"].to_numpy(float))
-    shared = spark.sparkContext.broadcast(model.table().ravel())
+    contexts = model.contexts()
+    trained = stage(_trained_words(followers, contexts, mass, shelves), "vectors")
+    add = np.zeros((shelves.sum(), CLASSES), np.float32)
+    for r in trained.where("part is null").select("shelf", "vector").collect():
+        add[r["shelf"]] = np.frombuffer(r["vector"], np.float32)
+    shared = spark.sparkContext.broadcast((model.table().ravel().astype(np.float32), add))
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        names = words.column("word").to_pylist()
+        table, add = shared.value
+        names = [END, *frequent, *words.column("word").to_pylist()]
         place = dict(zip(names, range(len(names))))
-        c = words.column("c").to_numpy()
+        group = np.array([word_class(w, frequent) for w in names])
+        fixed = 1 + len(frequent)
+        c = np.concatenate([often[:fixed], words.column("c").to_numpy()])
         base = np.log10((c + 1) / (total + distinct + 1))
-        group = np.array([frequent.get(w, 1) for w in names], np.int64)
-        within = np.where(group == 1, np.log10((c + 1) / rare), 0.0)
+        shelf = words.column("shelf").to_numpy()
+        vectors = np.frombuffer(b"".join(words.column("vector").to_pylist()), np.float16).reshape(-1, WORD_SIZE)
         out = []
         for text in texts.column("text"):
             at = np.array([place[w] for w in tokens(text.as_py())])
             g = np.concatenate([[0, 0], group[at]])
-            follow = shared.value[(g[:-2] * CLASSES + g[1:-1]) * CLASSES + g[2:]]
-            out.append((len(at), np.count_nonzero(c[at]), total, base[at].sum(), (follow + within[at]).sum()))
+            score = table[(g[:-2] * CLASSES + g[1:-1]) * CLASSES + g[2:]].sum(dtype=float)
+            rare = np.flatnonzero(at >= fixed)
+            new = rare[c[at[rare]] == 0]
+            score -= np.log10(mass[group[at[new]] - FREQUENT - 1]).sum()
+            rare = rare[c[at[rare]] > 0]
+            word, last = at[rare] - fixed, g[rare + 1]
+            within = (vectors[word].astype(np.float32) * contexts[last]).sum(axis=1) + np.log(c[at[rare]] + 1) + add[shelf[word], last]
+            out.append((len(at), np.count_nonzero(c[at]), total, base[at].sum(), score + within.sum() / np.log(10)))
         columns = list(zip(*out)) or [[]] * 5
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.Table.from_arrays([texts.column("doc_id"), *map(pa.array, columns, kinds)],
                                     names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return parts.select("part", "doc_id", "text").groupBy("part").cogroup(counts.select("part", "word", "c").groupBy("part")) \
+    return parts.select("part", "doc_id", "text").groupBy("part") \
+        .cogroup(trained.where("part is not null").select("part", "shelf", "word", "c", "vector").groupBy("part")) \
         .applyInArrow(run, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

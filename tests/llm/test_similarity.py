@@ -94,6 +94,23 @@ def test_language_model_scores(spark):
     assert np.power(10, language_model.LogBilinear().table()).sum(axis=1) == pytest.approx(1)
 
 
+def test_rare_words_are_told_apart_by_context(spark):
+    # made-up words of equal count and ending: the even ones follow "left", the odd ones "right"
+    lines = [f"{('left', 'right')[i % 2]} w{i:03}ab" for i in range(200)] * 5
+    docs = documents(spark, [*lines, "left w198ab", "left w199ab", "right w198ab", "right w199ab"]).repartition(3)
+    rows = language_model.score_texts(docs, F.col("doc_id") < len(lines)).sort("doc_id").collect()[-4:]
+    assert rows[0].score > rows[1].score + 0.1 and rows[3].score > rows[2].score + 0.1
+
+
+def test_word_shares_sum_to_one():
+    draw = np.random.default_rng(2)
+    contexts = language_model.LogBilinear().contexts()
+    seen = draw.poisson(0.1, (300, len(contexts))).astype(np.float32)
+    vectors, whole = language_model.train_words(seen, contexts)
+    shares = np.exp(vectors @ contexts.T + np.log(seen.sum(axis=1, keepdims=True) + 1) - whole)
+    assert shares.sum(axis=0) == pytest.approx(1, abs=1e-4)
+
+
 TOOLS = {"find": {"type": "object", "required": ["q"], "additionalProperties": False,
                   "properties": {"q": {"type": "string"}, "n": {"type": "integer", "minimum": 1}}}}
 
