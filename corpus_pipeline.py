@@ -15,7 +15,7 @@ from tessera.llm.leaks import find_leaks
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.pieces import default_model, encode_pieces
 from tessera.llm.quality import THRESHOLD, learn_quality, text_scores
-from tessera.llm.secrets import mask_secrets
+from tessera.llm.secrets import learn_words, mask_secrets
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -44,7 +44,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask secrets in the texts, and count their characters anew."""
-    hidden = docs.withColumn("text", F.udf(mask_secrets, "string", useArrow=True)(F.col("text").cast("string")))
+    words = spark.sparkContext.broadcast(learn_words(docs))
+    mask = F.udf(lambda text: mask_secrets(text, words.value), "string", useArrow=True)
+    hidden = docs.withColumn("text", mask(F.col("text").cast("string")))
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return hidden

@@ -4,12 +4,15 @@ would take an attacker many guesses.
 Guess cost is the lowest total over all ways to cut a value into dictionary words, dates,
 repeats, keyboard walks and brute-force spans, as the logarithm (base 10) of the number of
 guesses. A cheap value ("password = the") is prose or a placeholder; an expensive one is
-likely a real secret."""
+likely a real secret. Dictionary words are those that many documents share, commonest first, and
+a short built-in list; letters that form none of them are priced one by one."""
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -33,16 +36,40 @@ COMMON_WORDS = ("password", "admin", "welcome", "letmein", "monkey", "dragon", "
                 "test", "user", "guest", "root", "pass", "change", "default", "example", "sample", "hello", "love",
                 "football", "baseball", "sunshine", "princess", "shadow", "super", "qwerty", "temp", "demo", "none",
                 "null", "true", "false", "your", "here", "key", "the", "value", "string")
-_RANK = {w: math.log10(i + 2) for i, w in enumerate(COMMON_WORDS)}
+#: The most frequent English words, for texts too few to learn from.
+ENGLISH_WORDS = """the and that have for not with you this but his from they say her she will one all would there their what
+    out about who get which when make can like time just him know take people into year your good some could them see other
+    than then now look only come its over think also back after use two how our work first well way even new want because
+    any these give day most thing find here many tell very still something nothing anything everything need feel seem ask
+    show try call hand part place case week company system program question number night point home water room area money
+    story fact month right study book word business issue side kind head house service friend father power hour game line
+    end member law car city community name president team minute idea body information parent face others level office door
+    health person art war history party result morning reason research girl guy moment air teacher force education required
+    optional enabled disabled missing invalid unknown undefined redacted hidden provided expired authentication""".split()
+
+
+def price_words(*lists: list[str] | tuple[str, ...]) -> dict[str, float]:
+    """The guesses (log10) for each word, by its best place in a list that starts with the commonest."""
+    cost = {}
+    for words in lists:
+        for i, w in enumerate(words):
+            cost[w] = min(cost.get(w, math.inf), math.log10(i + 2))
+    return cost
+
+
+BUILT_IN = price_words(COMMON_WORDS, ENGLISH_WORDS)
 _ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])} | {b + a for row in _ROWS for a, b in zip(row, row[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-_WORDLIKE = re.compile(r"[^\W\d_]{3,20}")
-_VOWEL = re.compile(r"[aeiouyà-öø-ü]")
-
-#: Guesses to find an ordinary word that is not a common password, and to try all dates.
-ANY_WORD, ANY_DATE = 5.0, 4.6
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+#: A dictionary word is in so many documents, and in this share of them, which bounds the dictionary.
+WORD_DOCUMENTS, WORD_SHARE = 5, 1 / 2000
+#: Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 1_000_000
+#: Guesses to try all dates.
+ANY_DATE = 4.6
 #: Costs from here on count as a secret: ten thousand million guesses.
 COSTLY = 10.0
 
@@ -52,8 +79,30 @@ def _brute_force(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
+def learn_words(docs: DataFrame) -> dict[str, float]:
+    """Prices of the built-in words and of those that enough of the documents contain."""
+    def run(batches):
+        def counted():
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
+                                              names=["word", "n"])
+
+        seen = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                seen.update({w for w in _LETTERS.findall(text.lower()) if 3 <= len(w) <= 20})
+                if len(seen) > COUNTED_WORDS:
+                    yield counted()
+                    seen = Counter()
+        yield counted()
+
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
+    least = max(WORD_DOCUMENTS, texts.count() * WORD_SHARE)
+    words = texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return price_words(COMMON_WORDS, ENGLISH_WORDS, [r["word"] for r in words.sort(F.desc("n"), "word").collect()])
+
+
+def guess_cost(value: str, words: Mapping[str, float] = BUILT_IN) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes, given the prices of words."""
     lower, n = value.lower(), len(value)
     if len(lower) != n:
         lower = value
@@ -63,12 +112,8 @@ def guess_cost(value: str) -> float:
         here = best[i]
         best[i + 1] = min(best[i + 1], here + _brute_force(lower[i]))
         for j in range(i + 3, min(n, i + 20) + 1):
-            if (rank := _RANK.get(lower[i:j])) is not None:
+            if (rank := words.get(lower[i:j])) is not None:
                 best[j] = min(best[j], here + rank + 0.3 * (lower[i:j] != value[i:j]))
-        if m := _WORDLIKE.match(lower, i):
-            word = m[0]
-            if len(_VOWEL.findall(word)) * 5 >= len(word):
-                best[m.end()] = min(best[m.end()], here + ANY_WORD)
         if m := _DATE.match(lower, i):
             best[m.end()] = min(best[m.end()], here + ANY_DATE)
         if i >= repeat:
@@ -86,7 +131,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, words: Mapping[str, float] = BUILT_IN) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding, by start, in code points with the end exclusive.
     A null text has none. Findings of the known patterns always stay; a costly value is
     added only where none of them covers it."""
@@ -103,16 +148,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if assigned:
         known = list(found)
         found += [("costly", m.start(1), m.end(1)) for m in _CONTEXT.finditer(text)
-                  if not any(s < m.end(1) and m.start(1) < e for _, s, e in known) and guess_cost(m[1]) >= COSTLY]
+                  if not any(s < m.end(1) and m.start(1) < e for _, s, e in known) and guess_cost(m[1], words) >= COSTLY]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def mask_secrets(text: str | None) -> str | None:
+def mask_secrets(text: str | None, words: Mapping[str, float] = BUILT_IN) -> str | None:
     """The text with every finding replaced by ``[secret]``; overlapping ones by one mark."""
     if not text:
         return text
     out, at = [], 0
-    for _, start, end in find_secrets(text):
+    for _, start, end in find_secrets(text, words):
         if start >= at:
             out += [text[at:start], "[secret]"]
         at = max(at, end)
@@ -124,9 +169,11 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and ``found``: an array of (kind, start, end) for every document, empty where
-    the text is null, empty or clean. Repeated rows stay repeated."""
+    the text is null, empty or clean. Repeated rows stay repeated. Words are learned from ``docs``."""
+    words = docs.sparkSession.sparkContext.broadcast(learn_words(docs))
+
     def run(texts):
-        return [pa.array([[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t)] for t in texts], _SPANS)]
+        return [pa.array([[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t, words.value)] for t in texts], _SPANS)]
 
     return map_texts(docs, run, "found array<struct<kind:string,start:int,end:int>>")
 
