@@ -72,6 +72,8 @@ COUNTED_WORDS = 1_000_000
 ANY_DATE = 4.6
 #: Costs from here on count as a secret: ten thousand million guesses.
 COSTLY = 10.0
+#: What a known pattern assigns is prose below this: about the price of one dictionary word, or less.
+PROSE = 6.0
 
 
 def _brute_force(c: str) -> float:
@@ -134,7 +136,7 @@ def guess_cost(value: str, words: Mapping[str, float] = BUILT_IN) -> float:
 def find_secrets(text: str | None, words: Mapping[str, float] = BUILT_IN) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every finding, by start, in code points with the end exclusive.
     A null text has none. Findings of the known patterns always stay; a costly value is
-    added only where none of them covers it."""
+    added unless one of them covers all of it."""
     found = []
     if not text:
         return found
@@ -148,16 +150,22 @@ def find_secrets(text: str | None, words: Mapping[str, float] = BUILT_IN) -> lis
     if assigned:
         known = list(found)
         found += [("costly", m.start(1), m.end(1)) for m in _CONTEXT.finditer(text)
-                  if not any(s < m.end(1) and m.start(1) < e for _, s, e in known) and guess_cost(m[1], words) >= COSTLY]
+                  if not any(s <= m.start(1) and m.end(1) <= e for _, s, e in known) and guess_cost(m[1], words) >= COSTLY]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def mask_secrets(text: str | None, words: Mapping[str, float] = BUILT_IN) -> str | None:
-    """The text with every finding replaced by ``[secret]``; overlapping ones by one mark."""
+    """The text with its secrets replaced by ``[secret]``; overlapping ones by one mark. An assigned
+    value that is cheap to guess, and no part of a costly one, is prose and stays."""
     if not text:
         return text
+    found = find_secrets(text, words)
+    others = [(s, e) for kind, s, e in found if kind != "assign"]
     out, at = [], 0
-    for _, start, end in find_secrets(text, words):
+    for kind, start, end in found:
+        if kind == "assign" and guess_cost(_ASSIGN.match(text, start)[2], words) < PROSE \
+                and not any(s < end and start < e for s, e in others):
+            continue
         if start >= at:
             out += [text[at:start], "[secret]"]
         at = max(at, end)
