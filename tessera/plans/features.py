@@ -332,10 +332,17 @@ def known_term_counts(spark: SparkSession, data_dir: str, terms: list[str] | Non
     return count_known_terms(load(spark, data_dir, "documents", ["doc_id", "text"]), vocabulary)
 
 
-def word2vec(spark: SparkSession, data_dir: str, size: int = 3, min_count: int = 0) -> DataFrame:
-    """Per message, the average of learned 3-dimensional word vectors."""
-    docs = _tokens(spark, data_dir)
-    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="vec", seed=42).fit(docs)
+def word2vec(spark: SparkSession, data_dir: str, size: int = 3, min_count: int = 0, slots: int = 1 << 18,
+             part_tokens: int = 1_000_000) -> DataFrame:
+    """Per message, the average of learned 3-dimensional word vectors.
+
+    Words are hashed into ``slots`` term slots, which bounds the vocabulary that Spark gathers, and
+    trained in one partition for every ``part_tokens`` tokens."""
+    slot = F.transform("tokens", lambda w: F.pmod(F.xxhash64(w), F.lit(slots)).cast("string"))
+    docs = _tokens(spark, data_dir).select("msg_id", slot.alias("slots"))
+    tokens = docs.agg(F.sum(F.size("slots"))).first()[0] or 0
+    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="slots", outputCol="vec", seed=42,
+                     numPartitions=tokens // part_tokens + 1).fit(docs)
     return model.transform(docs).select("msg_id", to_array("vec").alias("vector"))
 
 

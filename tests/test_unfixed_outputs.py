@@ -22,6 +22,20 @@ def test_word2vec_vectors_are_finite_averages(spark, small_dir):
     assert all(len(r["vector"]) == 3 and all(math.isfinite(v) for v in r["vector"]) for r in rows)
 
 
+def test_word2vec_bounds_its_vocabulary_and_trains_in_parts(spark, small_dir, monkeypatch):
+    made = []
+
+    class Seen(features.Word2Vec):
+        def fit(self, docs):
+            made.append((self.getNumPartitions(), super().fit(docs)))
+            return made[-1][1]
+
+    monkeypatch.setattr(features, "Word2Vec", Seen)
+    rows = features.word2vec(spark, small_dir, slots=16, part_tokens=1000).collect()
+    assert rows and all(math.isfinite(v) for r in rows for v in r["vector"])
+    assert made[0][0] > 1 and made[0][1].getVectors().count() <= 16
+
+
 def test_lda_mixtures_are_distributions(spark, small_dir):
     mixtures, topics, loglik, perplexity = features.lda_report(spark, small_dir)
     rows = mixtures.collect()
