@@ -9,6 +9,7 @@ per second appended to a recoverable log.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,52 +113,65 @@ def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding(table.counts(spark), "6 seconds", "2 seconds", "window_start")
 
 
-RUNNING_OUT = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-                            T.StructField("word", T.StringType()), T.StructField("running_count", T.LongType())])
-RUNNING_STATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("total", T.LongType())])
+TOKENS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
+                       T.StructField("pos", T.IntegerType()), T.StructField("word", T.StringType())])
+HOURLY_WORDS = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("word", T.StringType()),
+                             T.StructField("n", T.LongType())])
+
+
+class RunningCounts:
+    """Running count per word, worked out when read, so that tokens may be stored in any order."""
+
+    def __init__(self, base: str, seeds: dict[str, int]):
+        self.seeds = seeds
+        self.tokens = VersionedTable(os.path.join(base, "tokens"), TOKENS)
+        self.hours = VersionedTable(os.path.join(base, "hours"), HOURLY_WORDS, ["hour", "word"],
+                                    compact_every=COMPACT_EVERY, merge=[F.sum("n").alias("n")])
+
+    def write(self, tokens: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's tokens, and how many of each word arrived in each hour."""
+        self.tokens.write(tokens, batch_id)
+        stored = self.tokens.history(tokens.sparkSession, before=batch_id + 1, after=batch_id - 1)
+        self.hours.write(stored.groupBy(F.date_trunc("hour", "arrived_at").alias("hour"), "word")
+                         .agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    def history(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """msg_id, pos, word, running_count and batch_id of every token, or of those that arrived from
+        the full hour ``since`` on. Earlier ones are then counted by their hours and not read."""
+        tokens = self.tokens.history(spark)
+        base = spark.createDataFrame(list(self.seeds.items()), "word string, base bigint")
+        if since is not None:
+            start = F.date_trunc("hour", F.lit(since))
+            tokens = tokens.where(F.col("arrived_at") >= start)
+            earlier = self.hours.combine(spark, self.hours.merge).where(F.col("hour").isNull() | (F.col("hour") < start))
+            base = base.unionByName(earlier.select("word", F.col("n").alias("base"))).groupBy("word").agg(
+                F.sum("base").alias("base"))
+        numbered = ordered_index(tokens, [F.col("arrived_at"), F.col("msg_id"), F.col("pos")], by=["word"], name="_k")
+        return numbered.join(base, "word", "left").select(
+            "msg_id", "pos", "word", (F.coalesce("base", F.lit(0)) + F.col("_k") + 1).alias("running_count"), "batch_id")
 
 
 class RunningCountTables:
-    def __init__(self, base: str):
-        self.output = VersionedTable(os.path.join(base, "output"), RUNNING_OUT)
-        self.state = VersionedTable(os.path.join(base, "state"), RUNNING_STATE, ["word"], compact_every=COMPACT_EVERY)
+    def __init__(self, base: str, seeds: dict[str, int]):
+        self.output = RunningCounts(base, seeds)
 
 
 def start_running_word_counts(stream: DataFrame, base: str, checkpoint: str, seeds: dict[str, int] | None = None,
                               trigger: str | None = None) -> RunningCountTables:
     """Running count per word, one output row per token, seeded with initial counts.
 
-    Per-word totals are keyed state kept in a versioned table: micro-batch N reads the
-    totals of batches before N, numbers its tokens per word in (arrival, msg_id, pos)
-    order with the distributed ordered index (a hot word is spread over several
-    tasks), and writes its output rows and new totals under batch N. A replayed batch
-    rewrites the same rows, so state stays exact across restarts.
+    Tokens count in (arrived_at, msg_id, pos) order, whichever micro-batch brings them: each
+    stores its tokens and their counts per hour, and readers number them with the
+    distributed ordered index (a hot word is spread over several tasks). A replayed batch
+    rewrites the same rows, so counts stay exact across restarts.
     """
-    tables = RunningCountTables(base)
-    seeds = seeds if seeds is not None else {"hello": 1, "world": 1}
-    tokens = space_tokens(stream, ("msg_id", "arrived_at"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seed_df = spark.createDataFrame(list(seeds.items()), "word string, seed bigint")
-        prior = tables.state.latest(spark, before=batch_id).select("word", F.col("total").alias("prior"))
-        base_counts = (prior.join(seed_df, "word", "full")
-                       .select("word", F.coalesce("prior", "seed", F.lit(0)).alias("base")))
-        numbered = ordered_index(batch, [F.col("arrived_at"), F.col("msg_id"), F.col("pos")], by=["word"], name="_k")
-        out = numbered.join(base_counts, "word", "left").select(
-            "msg_id", "pos", "word", (F.coalesce("base", F.lit(0)) + F.col("_k") + 1).alias("running_count"))
-        tables.output.write(out, batch_id)
-        totals = (batch.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-                  .join(base_counts, "word", "left")
-                  .select("word", (F.coalesce("base", F.lit(0)) + F.col("n")).alias("total")))
-        tables.state.write(totals, batch_id)
-
-    run_foreach_batch(tokens, write_batch, checkpoint, "append", trigger)
+    tables = RunningCountTables(base, seeds if seeds is not None else {"hello": 1, "world": 1})
+    run_foreach_batch(space_tokens(stream, ("msg_id", "arrived_at")), tables.output.write, checkpoint, "append", trigger)
     return tables
 
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded running count per word, emitted for every incoming token."""
+    """Seeded running count per word, for every incoming token."""
     run = run_dir(spark, "running_word_counts")
     tables = start_running_word_counts(topic_stream(spark, data_dir, "text_msgs"), run,
                                        os.path.join(run, "progress"))

@@ -62,6 +62,21 @@ def test_running_counts_resume(spark, small_dir):
     assert_same_rows(got, duckdb_rows(small_dir, text.RUNNING_WORD_COUNTS_SQL, ["text_msgs"]))
 
 
+def test_running_counts_follow_arrival_when_later_files_hold_earlier_tokens(spark, small_dir):
+    from tests.compare import duckdb_rows
+    folder, early, late = _two_part_topic(small_dir, "text_msgs")
+    work = tempfile.mkdtemp(prefix="job-")
+    for i, part in enumerate((late, early)):
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+        tables = text.start_running_word_counts(file_stream(spark, folder, TOPIC_SCHEMA), os.path.join(work, "out"),
+                                                os.path.join(work, "ckpt"))
+    expected = duckdb_rows(small_dir, text.RUNNING_WORD_COUNTS_SQL, ["text_msgs"])
+    assert_same_rows(tables.output.history(spark).drop("batch_id").collect(), expected)
+    since = late.column("arrived_at")[0].as_py().replace(minute=0, second=0, microsecond=0)
+    recent = {r["msg_id"] for r in pq.read_table(f"{small_dir}/text_msgs.parquet").to_pylist() if r["arrived_at"] >= since}
+    assert_same_rows(tables.output.history(spark, since).drop("batch_id").collect(), [r for r in expected if r[0] in recent])
+
+
 def test_recoverable_log_resume(spark, small_dir):
     log = _resume(spark, text.start_recoverable_word_counts, small_dir, "text_msgs")
     got = log.combine(spark, [F.sum("cnt").alias("cnt")]).collect()
