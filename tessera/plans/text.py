@@ -20,6 +20,7 @@ from tessera.operators.relational import count_by_key, ordered_index
 from tessera.session import run_dir
 from tessera.sources.tables import load
 from tessera.streaming.operators import batch_sql
+from tessera.streaming.running import count_as_they_arrive
 from tessera.streaming.runner import run_foreach_batch
 from tessera.streaming.sinks import COMPACT_EVERY, VersionedTable
 from tessera.streaming.sources import topic_stream
@@ -114,13 +115,15 @@ def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKENS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
-                       T.StructField("pos", T.IntegerType()), T.StructField("word", T.StringType())])
+                       T.StructField("pos", T.IntegerType()), T.StructField("word", T.StringType()),
+                       T.StructField("total", T.LongType())])
 HOURLY_WORDS = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("word", T.StringType()),
                              T.StructField("n", T.LongType())])
 
 
 class RunningCounts:
-    """Running count per word, worked out when read, so that tokens may be stored in any order."""
+    """Tokens with the total of their word. ``totals`` has them as they were emitted, ``history`` as they
+    are in order of arrival time, whichever micro-batch brought them."""
 
     def __init__(self, base: str, seeds: dict[str, int]):
         self.seeds = seeds
@@ -135,6 +138,11 @@ class RunningCounts:
         self.hours.write(stored.groupBy(F.date_trunc("hour", "arrived_at").alias("hour"), "word")
                          .agg(F.count(F.lit(1)).alias("n")), batch_id)
 
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """msg_id, pos, word, total and batch_id of every token, as its micro-batch emitted them. A token
+        that came late has the total of that moment, and changes none of those before it."""
+        return self.tokens.history(spark).drop("arrived_at")
+
     def history(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """msg_id, pos, word, running_count and batch_id of every token, or of those that arrived from
         the full hour ``since`` on. Earlier ones are then counted by their hours and not read."""
@@ -160,13 +168,15 @@ def start_running_word_counts(stream: DataFrame, base: str, checkpoint: str, see
                               trigger: str | None = None) -> RunningCountTables:
     """Running count per word, one output row per token, seeded with initial counts.
 
-    Tokens count in (arrived_at, msg_id, pos) order, whichever micro-batch brings them: each
-    stores its tokens and their counts per hour, and readers number them with the
-    distributed ordered index (a hot word is spread over several tasks). A replayed batch
-    rewrites the same rows, so counts stay exact across restarts.
+    The stream keeps the total of every word as state, so each micro-batch emits the new total of
+    each of its tokens. It also stores the tokens and their counts per hour, from which readers
+    get the counts in (arrived_at, msg_id, pos) order even if a token came late. A replayed
+    batch starts from the same state and rewrites the same rows, so counts stay exact across
+    restarts.
     """
     tables = RunningCountTables(base, seeds if seeds is not None else {"hello": 1, "world": 1})
-    run_foreach_batch(space_tokens(stream, ("msg_id", "arrived_at")), tables.output.write, checkpoint, "append", trigger)
+    tokens = count_as_they_arrive(space_tokens(stream, ("msg_id", "arrived_at")), tables.output.seeds)
+    run_foreach_batch(tokens, tables.output.write, checkpoint, "append", trigger)
     return tables
 
 

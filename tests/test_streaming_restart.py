@@ -62,6 +62,23 @@ def test_running_counts_resume(spark, small_dir):
     assert_same_rows(got, duckdb_rows(small_dir, text.RUNNING_WORD_COUNTS_SQL, ["text_msgs"]))
 
 
+def test_running_totals_are_emitted_as_tokens_arrive(spark):
+    """Each micro-batch emits its tokens' new totals; state outlives a stop; a late token counts last
+    when emitted, and in its place when read."""
+    at = "2026-03-02 20:00:{:02}"
+    parts = [[(1, 0, at.format(5), "hello a a"), (2, 0, at.format(6), "a")], [(3, 0, at.format(7), "a hello"), (4, 0, at.format(1), "a  b")]]
+    folder, work = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="job-")
+    for part in parts:
+        rows = spark.createDataFrame(part, "msg_id long, kafka_partition int, t string, payload string")
+        rows.withColumn("arrived_at", F.to_timestamp("t")).drop("t").coalesce(1).write.mode("append").parquet(folder)
+        tables = text.start_running_word_counts(file_stream(spark, folder, TOPIC_SCHEMA), os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    assert_same_rows(tables.output.totals(spark).select("batch_id", "msg_id", "pos", "word", "total").collect(), [
+        (0, 1, 0, "hello", 2), (0, 1, 1, "a", 1), (0, 1, 2, "a", 2), (0, 2, 0, "a", 3),
+        (1, 4, 0, "a", 4), (1, 3, 0, "a", 5), (1, 3, 1, "hello", 3), (1, 4, 1, "", 1), (1, 4, 2, "b", 1)])
+    assert_same_rows(tables.output.history(spark).where("word = 'a'").select("msg_id", "pos", "running_count").collect(), [
+        (4, 0, 1), (1, 1, 2), (1, 2, 3), (2, 0, 4), (3, 0, 5)])
+
+
 def test_running_counts_follow_arrival_when_later_files_hold_earlier_tokens(spark, small_dir):
     from tests.compare import duckdb_rows
     folder, early, late = _two_part_topic(small_dir, "text_msgs")
