@@ -1,10 +1,9 @@
-"""Operators on single micro-batches, and replay of staged tables."""
+"""Operators on single micro-batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def tumbling_first(batch: DataFrame, size: str, order: list[str], values: list[str], ts: str = "arrived_at",
@@ -15,15 +14,8 @@ def tumbling_first(batch: DataFrame, size: str, order: list[str], values: list[s
     return batch.groupBy(F.window(ts, size).start.alias(start)).agg(F.min(packed).alias(name))
 
 
-def replay_stream(spark: SparkSession, staged: str, schema: T.StructType) -> DataFrame:
-    """Feed staged batch files (see ``plans.logs.stage_replay``) one file per trigger."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(staged)
-
-
 def batch_sql(batch: DataFrame, batch_id: int, view: str, sql: str) -> DataFrame:
     """Run a SQL statement (with ``{view}`` in it) over one micro-batch registered as a view."""
     name = f"{view}_{batch_id}"
     batch.createOrReplaceTempView(name)
     return batch.sparkSession.sql(sql.format(view=name))
-
-
