@@ -1,4 +1,4 @@
-"""Relational operators: counting, top-k, ordering, indexing, sampling and splitting.
+"""Relational operators: counting, top-k, ordering, indexing and splitting by position.
 
 The ordered index is the one piece with real logic. It numbers rows in a total order
 without a single-partition window: rows are range-partitioned and sorted, the sorted
@@ -107,25 +107,6 @@ def ordered_index(df: DataFrame, order: list, by: list[str] | tuple = (), name:
     return out.drop("_pid", "_mid", "_m0", "_start", *[f"_k_{c}" for c in by])
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.6, seed: int = 11) -> DataFrame:
-    """Bernoulli sample without replacement; the same input, fraction and seed give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
-def random_split_column(df: DataFrame, weights: list[float], seed: int, name: str = "split") -> DataFrame:
-    """Label each row with the index of the side it falls in, drawn independently per row."""
-    total = float(sum(weights))
-    bounds, acc = [], 0.0
-    for w in weights[:-1]:
-        acc += w / total
-        bounds.append(acc)
-    r = F.rand(seed)
-    expr = F.lit(len(weights) - 1)
-    for i in reversed(range(len(bounds))):
-        expr = F.when(r < bounds[i], F.lit(i)).otherwise(expr)
-    return df.withColumn(name, expr.cast("int"))
-
-
 def kfold_column(df: DataFrame, order: list, k: int = 5, name: str = "fold") -> DataFrame:
     """Contiguous folds over a total order: ``fold = floor(idx * k / n)``."""
     indexed = ordered_index(df, order, name="_idx")
@@ -134,10 +115,17 @@ def kfold_column(df: DataFrame, order: list, k: int = 5, name: str = "fold") ->
 
 
 def holdout_first_per_key(df: DataFrame, key: str, order: list, start: int = 1, stop: int = 10,
-                          name: str = "is_test") -> DataFrame:
-    """Mark each key's ``start``-th to ``stop``-th rows (1-based, inclusive) in ``order``."""
+                          name: str = "is_test", max_test: int = 0) -> DataFrame:
+    """Mark each key's ``start``-th to ``stop``-th rows (1-based, inclusive) in ``order``.
+
+    With ``max_test``, marking ends after that many rows of the whole table, taken in ``order`` and
+    then by key, so at most so many rows are marked, and the same ones each time."""
     indexed = ordered_index(df, order, by=[key], name="_pos")
-    return indexed.withColumn(name, (F.col("_pos") + 1).between(start, stop)).drop("_pos")
+    marked = indexed.withColumn(name, (F.col("_pos") + 1).between(start, stop)).drop("_pos")
+    if max_test <= 0:
+        return marked
+    counted = ordered_cumsum(marked.withColumn("_n", F.col(name).cast("long")), [*order, F.col(key)], ["_n"])
+    return counted.withColumn(name, F.col(name) & (F.col("_n_cum") <= max_test)).drop("_n", "_n_cum")
 
 
 def ordered_cumsum(df: DataFrame, order: list, sums: list[str], suffix: str = "_cum",

@@ -18,7 +18,8 @@ from tessera.functions.vectors import dot
 from tessera.operators.matching import best_matches
 from tessera.operators.metrics import label_metric_rows, multilabel_metric_rows, ranking_metric_rows
 from tessera.operators.recommend import latest_history, neighbour_pairs, parse_clicks
-from tessera.operators.relational import holdout_first_per_key, kfold_column, ordered_index, random_split_column
+from tessera.operators.relational import holdout_first_per_key, kfold_column, ordered_index
+from tessera.operators.sampling import random_split_column
 from tessera.session import run_dir
 from tessera.sources.tables import load
 
@@ -47,6 +48,35 @@ def ratings_holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1,
     return holdout_first_per_key(r, "account_id", order, start, stop).select(*RATING_COLS, "is_test")
 
 
+def ratings_holdout_capped(spark: SparkSession, data_dir: str, max_test: int = 1000) -> DataFrame:
+    """As ``ratings_holdout_per_user``, but with at most 1,000 test rows in all, the earliest ones: a
+    test set of fixed size, however many accounts there are."""
+    r = load(spark, data_dir, "ratings", RATING_COLS)
+    order = [F.col("rated_at"), F.col("goods_id"), F.col("rating").asc_nulls_first()]
+    return holdout_first_per_key(r, "account_id", order, max_test=max_test).select(*RATING_COLS, "is_test")
+
+
+def write_account_split(ratings: DataFrame, traces: DataFrame, path: str, weights: tuple[float, ...] = (0.8, 0.2),
+                        seed: int = 42) -> DataFrame:
+    """Divide whole accounts at random, and write the rows of each side to ``path/ratings/split=N`` and
+    ``path/traces/split=N``. Returns account_id, split, and the account's rows in both tables.
+
+    An account's side depends on its id and the seed only, so later rows join it there."""
+    counts = []
+    for name, rows in (("ratings", ratings), ("traces", traces)):
+        sided = random_split_column(rows, list(weights), seed, key="account_id")
+        sided.write.partitionBy("split").parquet(f"{path}/{name}")
+        counts.append(sided.groupBy("account_id", "split").agg(F.count(F.lit(1)).alias(name)))
+    return counts[0].join(counts[1], ["account_id", "split"], "full").select(
+        "account_id", "split", F.coalesce("ratings", F.lit(0)).alias("ratings"), F.coalesce("traces", F.lit(0)).alias("traces"))
+
+
+def recommender_account_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test accounts for judging a recommender on people it has not seen."""
+    return write_account_split(load(spark, data_dir, "ratings"), load(spark, data_dir, "user_trace"),
+                               run_dir(spark, "account_split"))
+
+
 def ratings_random_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Independent 80/20 assignment of every rating row to training (0) or test (1)."""
     r = load(spark, data_dir, "ratings", RATING_COLS)
@@ -243,6 +273,15 @@ SELECT account_id, goods_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
 FROM ratings
 """
 
+RATINGS_HOLDOUT_CAPPED_SQL = """
+WITH own AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY rated_at, goods_id, rating NULLS FIRST) <= 10 AS early
+             FROM ratings)
+SELECT account_id, goods_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
+  early AND sum(early::INT) OVER (ORDER BY rated_at, goods_id, rating NULLS FIRST, account_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) <= 1000 AS is_test
+FROM own
+"""
+
 RATINGS_HOLDOUT_PER_USER_SQL = """
 SELECT account_id, goods_id, rating, rated_at AT TIME ZONE 'UTC' AS rated_at,
   row_number() OVER (PARTITION BY account_id ORDER BY rated_at, goods_id, rating NULLS FIRST) <= 10 AS is_test
