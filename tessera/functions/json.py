@@ -1,8 +1,7 @@
 """JSON payload parsing against declared schemas.
 
-Message payloads may be null, empty, truncated or not JSON objects. ``parse_object``
-parses with a declared schema plus a corrupt-record slot, so a bad payload is told
-apart from an object whose fields are all missing, and callers skip it instead of
+Message payloads may be null, empty, truncated or not JSON objects. ``parse_object`` tells a bad
+payload apart from an object whose fields are all missing, so callers skip it instead of
 applying defaults to it.
 """
 
@@ -14,23 +13,21 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import col_of, strict_int, strict_long
 
-CORRUPT = "_corrupt_record"
-STRICT = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false",
-          "allowNonNumericNumbers": "false"}
-
-
-def with_corrupt_slot(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(c, schema: T.StructType) -> Column:
-    """Parse a JSON object; the struct is null unless the payload is a whole JSON object."""
+    """Parse a JSON object; the struct is null unless the payload is a whole JSON object, with
+    nothing but white space around it. A field of another type than declared is null.
+
+    The payload is read once, as the only item of a list with a hash of the payload behind it. Text
+    after the object breaks the list, or leaves the hash out of place.
+    """
     c = col_of(c)
-    parsed = F.from_json(c, with_corrupt_slot(schema), STRICT)
-    # a field of another type than declared is null, but leaves the object valid
-    valid = parsed[CORRUPT].isNull() | F.from_json(c, with_corrupt_slot(T.StructType([])), STRICT)[CORRUPT].isNull()
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.when(F.ltrim(c, F.lit(" \t\r\n")).startswith("{") & alone & valid, parsed)
+    mark = F.xxhash64(c)
+    around = T.StructType([T.StructField("_items", T.ArrayType(schema)), T.StructField("_end", T.LongType())])
+    parsed = F.from_json(F.concat(F.lit('{"_items":['), c, F.lit('],"_end":'), mark.cast("string"), F.lit("}")), around, STRICT)
+    return F.transform(F.array(parsed), lambda p: F.when((p["_end"] == mark) & (F.size(p["_items"]) == 1), p["_items"][0]))[0]
 
 
 def json_int(c) -> Column:

@@ -134,9 +134,16 @@ SQL_TRANSFORM_SQL = ("SELECT clxxbh, lane_no, speed_kmh, (lane_no + speed_kmh)::
 EMBEDDING_WIDTH = 64
 
 
+def usable_embeddings(rows: DataFrame) -> DataFrame:
+    whole = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return rows.where((F.size("embedding") == EMBEDDING_WIDTH) & whole)
+
+
 def embedding_vectors(spark: SparkSession, data_dir: str, names: bool = False) -> DataFrame:
-    """``vec_id, v`` with each embedding as a 64-slot vector; slots named ``f1..f64`` if asked."""
-    e = load(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    """``vec_id, v`` with each embedding as a 64-slot vector; slots named ``f1..f64`` if asked.
+
+    Embeddings that are null, of another length, or hold a null or infinite entry or NaN are left out."""
+    e = usable_embeddings(load(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
     v = to_vector(F.col("embedding"))
     if names:
         meta = {"ml_attr": {"attrs": {"numeric": [{"idx": i, "name": f"f{i + 1}"} for i in range(EMBEDDING_WIDTH)]},
@@ -221,7 +228,7 @@ def chi_square_report(spark: SparkSession, data_dir: str, slots: int = 8):
     statistic (largest statistic, ties to the lower slot), and each row's value of
     the selected feature.
     """
-    e = load(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    e = usable_embeddings(load(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])).where("label is not null")
     flags = F.array(*[F.when(F.col("embedding")[j] > 0, 1.0).otherwise(0.0) for j in range(slots)])
     rows = e.select("vec_id", F.col("label").cast("double").alias("label"), to_vector(flags).alias("features"))
     test = ChiSquareTest.test(rows, "features", "label", flatten=True)

@@ -349,21 +349,25 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_regression_report(spark: SparkSession, data_dir: str):
-    """Weibull AFT model of shipping delay; returns (rows, coefficients, intercept, scale)."""
+    """Weibull AFT model of shipping delay; returns (rows, coefficients, intercept, scale).
+
+    Line items without an order or a date have no label. They are not learned from, but
+    predicted like all others; only those without a quantity or discount get no prediction."""
     li = load(spark, data_dir, "lineitem", ["l_orderkey", "l_linenumber", "l_quantity", "l_discount",
                                             "l_linestatus", "l_shipdate"])
     orders = load(spark, data_dir, "orders", ["o_orderkey", "o_orderdate"])
-    rows = li.join(orders, li["l_orderkey"] == orders["o_orderkey"]).select(
-        "l_orderkey", "l_linenumber",
+    rows = li.join(orders, li["l_orderkey"] == orders["o_orderkey"], "left").select(
+        "l_orderkey", "l_linenumber", "l_quantity", "l_discount",
         (F.abs(F.datediff(F.to_date("l_shipdate"), F.to_date("o_orderdate"))) + 1).cast("double").alias("label"),
-        F.when(F.col("l_linestatus") == "F", 1.0).otherwise(0.0).alias("censor"),
-        to_vector(F.array(F.col("l_quantity") / 50.0, F.col("l_discount") * 10.0)).alias("features"))
+        F.when(F.col("l_linestatus") == "F", 1.0).otherwise(0.0).alias("censor"))
+    complete = F.col("l_quantity").isNotNull() & F.col("l_discount").isNotNull()
+    known = rows.where(complete).withColumn("features", to_vector(F.array(F.col("l_quantity") / 50.0, F.col("l_discount") * 10.0)))
     aft = AFTSurvivalRegression(quantileProbabilities=[0.3, 0.6], quantilesCol="q")
-    model = aft.fit(rows)
-    q = vector_to_array("q")
-    out = model.transform(rows).select("l_orderkey", "l_linenumber", "label", "prediction",
-                                       q[0].alias("q30"), q[1].alias("q60"))
-    return out, list(model.coefficients), model.intercept, model.scale
+    model = aft.fit(known.where("label is not null").select("label", "censor", "features"))
+    q, keys = vector_to_array("q"), ["l_orderkey", "l_linenumber", "label"]
+    out = model.transform(known).select(*keys, "prediction", q[0].alias("q30"), q[1].alias("q60"))
+    rest = rows.where(~complete).select(*keys, *[F.lit(None).cast("double").alias(c) for c in ("prediction", "q30", "q60")])
+    return out.unionByName(rest), list(model.coefficients), model.intercept, model.scale
 
 
 def survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,9 +380,9 @@ def isotonic_regression_report(spark: SparkSession, data_dir: str):
 
     Rows are first reduced to one weighted point per distinct quantity (mean price,
     row count as weight), which leaves the weighted least-squares fit unchanged and
-    makes the fit independent of the table's size.
+    makes the fit independent of the table's size. Rows without a quantity or price are left out.
     """
-    li = load(spark, data_dir, "lineitem", ["l_quantity", "l_extendedprice"])
+    li = load(spark, data_dir, "lineitem", ["l_quantity", "l_extendedprice"]).dropna()
     pts = li.groupBy(F.col("l_quantity").alias("quantity")).agg(
         F.avg("l_extendedprice").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"),
         F.sum(F.col("l_extendedprice") ** 2).alias("sq")).persist()
@@ -444,8 +448,9 @@ def bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with a quality label; a null text counts as empty, a null label as none."""
     docs = load(spark, data_dir, "documents", ["doc_id", "text"])
-    labels = load(spark, data_dir, "labels", ["doc_id", "quality"])
+    labels = load(spark, data_dir, "labels", ["doc_id", "quality"]).dropna()
     joined = docs.join(labels, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                                                 F.col("quality").cast("double").alias("label"))
     return joined.withColumn("is_test", F.pmod("doc_id", F.lit(5)) == 0)

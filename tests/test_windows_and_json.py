@@ -47,7 +47,8 @@ def test_the_stream_of_window_counts_keeps_no_state(spark, tmp_path):
 @pytest.mark.parametrize("payload,valid", [
     ('{"a":"1"}', True), ('\t{"a":"1"}\n', True), ('{"a":"1","addr":"text"}', True), ("{}", True),
     ("{'a':'1'}", False), ('{"a":NaN}', False), ('{"a":"1"} x', False), ('{"a":"1"}{"a":"2"}', False),
-    ('{"a":"1"},{"a":"2"}', False), ('{"a":"1"', False), ("[1]", False), ("", False), (None, False)])
+    ('{"a":"1"}]', False), ('{"a":"1"}] junk', False), ('{"a":"1"}}', False), ('{"a":"1"},"_end":1', False),
+    ('{"a":"1","addr":"text"}', True), ('{"a":"1"},{"a":"2"}', False), ('{"a":"1"', False), ("[1]", False), ("", False), (None, False)])
 def test_only_whole_json_objects_parse(spark, payload, valid):
     schema = T.StructType().add("a", "string").add("addr", T.StructType().add("city", "string"))
     row = spark.createDataFrame([(payload,)], "payload string").select(parse_object("payload", schema).alias("j")).first()
