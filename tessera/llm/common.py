@@ -27,6 +27,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_HELD: dict[str, object] = {}
+
+
+def held(key: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept in this worker process for later tasks with the same ``key``. Only one
+    such thing is kept, whichever operator asks, so a worker never holds those of earlier steps."""
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def map_texts(docs: DataFrame, function: Callable[[list[str]], list[pa.Array]], schema: str,
               text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document: the ``keep`` columns, then the columns that ``function``

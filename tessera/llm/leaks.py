@@ -8,43 +8,37 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from bisect import bisect_left
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.common import load_documents, map_texts
+from tessera.llm.common import held, load_documents, stage
 
 WINDOW = 10
-#: Bytes of item text in one automaton; a larger benchmark is searched in several passes.
-BLOCK_BYTES = 16_000_000
+#: Bytes of item text in one automaton, which takes up to about a hundred times as many. A larger
+#: benchmark is searched in several passes. No block has more words than there are letters.
+BLOCK_BYTES = 2_000_000
 
 #: ASCII letters are lower-cased; ASCII bytes other than letters and digits separate words.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
               for c in range(256))
 
 
-def item_windows(text: str | None, window: int = WINDOW) -> set[bytes]:
-    """Every run of ``window`` consecutive words; all words of a shorter text as one run."""
-    words = (text or "").encode().translate(_FOLD).split()
-    if not words:
-        return set()
-    return {b" ".join(words[i:i + window]) for i in range(max(1, len(words) - window + 1))}
-
-
 class WindowSearch:
-    """The automaton over the windows of (item id, text) pairs."""
+    """The automaton over the windows of (item id, text) pairs. Every word of the items is one letter
+    to it, so it needs at most as many nodes as the windows have words."""
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
-        owners: dict[bytes, set[str]] = {}
+        owners: dict[str, set[str]] = {}
+        self.letters: dict[bytes, str] = {}
         for item, text in items:
-            for run in item_windows(text, window):
-                owners.setdefault(run, set()).add(item)
+            line = "".join([self.letters.setdefault(w, chr(0x10000 + len(self.letters))) for w in text.encode().translate(_FOLD).split()])
+            for i in range(max(1, len(line) - window + 1)) if line else ():
+                owners.setdefault(line[i:i + window], set()).add(item)
         self.automaton = ahocorasick.Automaton()
         for run, ids in owners.items():
-            # latin-1 keeps one character per byte, so positions are byte positions
-            self.automaton.add_word(f" {run.decode('latin-1')} ", (run.count(b" ") + 1, len(run) + 2, ids))
+            self.automaton.add_word(run, (len(run), ids))
         if owners:
             self.automaton.make_automaton()
         self.empty = not owners
@@ -54,15 +48,9 @@ class WindowSearch:
         words = (text or "").encode().translate(_FOLD).split()
         if self.empty or not words:
             return len(words), [], set()
-        hits = list(self.automaton.iter(f" {b' '.join(words).decode('latin-1')} "))
-        if not hits:
-            return len(words), [], set()
-        starts, at = [], 0
-        for word in words:
-            starts.append(at)
-            at += len(word) + 1
-        found = sorted((first := bisect_left(starts, end - size + 1), first + n) for end, (n, size, _) in hits)
-        return len(words), merged(found), set().union(*(ids for _, (_, _, ids) in hits))
+        letters = self.letters
+        hits = list(self.automaton.iter("".join([letters.get(w, " ") for w in words])))
+        return len(words), merged([(end - size + 1, end + 1) for end, (size, _) in hits]), set().union(*(ids for _, (_, ids) in hits))
 
 
 def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -93,7 +81,6 @@ def original_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, in
 
 _PAIRS = "array<struct<start:int,end:int>>"
 _PAIR_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_SEARCHES: dict[str, WindowSearch] = {}
 
 
 def _pairs(rows: list[list[tuple[int, int]]]) -> pa.Array:
@@ -117,6 +104,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()
         found = _search_block(found, spark.sparkContext.broadcast([tuple(r) for r in block]), window, k == blocks - 1)
+        if k < blocks - 1:  # one pass after another, or all automata would be in memory at once
+            found = stage(found, "leaks")
     return found
 
 
@@ -124,10 +113,7 @@ def _search_block(docs: DataFrame, items, window: int, last: bool) -> DataFrame:
     key = uuid.uuid4().hex
 
     def run(batches):
-        if key not in _SEARCHES:
-            _SEARCHES.clear()
-            _SEARCHES[key] = WindowSearch(items.value, window)
-        search = _SEARCHES[key]
+        search = held(key, lambda: WindowSearch(items.value, window))
         for batch in batches:
             ids, texts, runs, names = batch.columns
             texts_, out = texts.to_pylist(), []

@@ -16,7 +16,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm.common import id_lists, load_documents, map_texts, mixed
+from tessera.llm.common import held, id_lists, load_documents, map_texts, mixed
 
 SPACE = "▁"
 #: Distinct words whose ids a task remembers.
@@ -153,9 +153,6 @@ class PieceCodec:
         return b"".join([raw[i] for i in np.frombuffer(ids, np.int32).tolist()])[1:].decode("utf-8", "replace")
 
 
-_CODECS: dict[int, PieceCodec] = {}
-
-
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """For every document: ``ids``, ``n_ids`` and ``restored``, whether decoding the ids gives the
     text back. A null text counts as empty and has no ids. A text that itself holds the
@@ -163,11 +160,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
 
     def run(texts):
-        key = zlib.crc32(repr(model.value[1][::97]).encode())
-        if key not in _CODECS:
-            _CODECS.clear()
-            _CODECS[key] = PieceCodec(*model.value)
-        codec, texts, ids = _CODECS[key], [t or "" for t in texts], []
+        codec = held(f"pieces {zlib.crc32(repr(model.value[1][::97]).encode())}", lambda: PieceCodec(*model.value))
+        texts, ids = [t or "" for t in texts], []
         for i in range(0, len(texts), 1000):
             ids += codec.encode(texts[i:i + 1000])
         return [id_lists(ids), pa.array([len(x) // 4 for x in ids], pa.int64()),

@@ -67,7 +67,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 #: A dictionary word is in so many documents, and in this share of them, which bounds the dictionary.
 WORD_DOCUMENTS, WORD_SHARE = 5, 1 / 2000
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 100_000
 #: Guesses to try all dates.
 ANY_DATE = 4.6
 #: Costs from here on count as a secret: ten thousand million guesses.

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.common import id_lists, load_documents
+from tessera.llm.common import held, id_lists, load_documents
 from tessera.session import run_dir
 
 #: Parquet settings: version 2 pages encode integers as deltas; ids keep a dictionary.
@@ -120,9 +120,6 @@ class WordEncoder:
         return out
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """doc_id, part, offset, n_tokens and tokens, in ascending doc_id order.
 
@@ -135,15 +132,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> D
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        key = zlib.crc32(model.value.encode())
-        if key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[key] = WordEncoder(model.value)
+        encoder = held(f"encoder {zlib.crc32(model.value.encode())}", lambda: WordEncoder(model.value))
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
                 rows = batch.slice(i, 1000)
-                ids = [x + end for x in _ENCODERS[key].encode([t or "" for t in rows.column(1).to_pylist()])]
+                ids = [x + end for x in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
                 n = np.array([len(x) // 4 for x in ids], np.int64)
                 after = before + np.cumsum(n)
                 yield pa.RecordBatch.from_arrays(
