@@ -17,7 +17,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tessera.llm.common import load_documents, stage
 
@@ -29,7 +31,9 @@ SIZE, PASSES, BLOCKS, NOISE, RATE = 24, 40, 25, 8, 0.15
 #: Word vectors: size, training rounds, how strongly they are held at zero, and words on a shelf.
 WORD_SIZE, ROUNDS, HOLD, SHELF = 12, 10, 1.0, 10_000
 #: Distinct words, and tokens, that a task counts before it passes them on.
-COUNTED_WORDS, COUNTED_TOKENS = 1_000_000, 8_000_000
+COUNTED_WORDS, COUNTED_TOKENS = 200_000, 2_000_000
+#: Bytes of text in a part: its texts, words and word vectors meet in one task.
+PART_BYTES = 32_000_000
 
 END = b""
 
@@ -51,11 +55,11 @@ class LogBilinear:
     def train(self, cells: np.ndarray, counts: np.ndarray) -> None:
         """``cells`` number (before, last, next) classes; ``counts`` are their occurrences. Every
         pass takes in all of them, and the noise by its expected counts."""
-        seen = np.zeros(CLASSES ** 3)
+        seen = np.zeros(CLASSES ** 3, np.float32)
         seen[cells] = counts
         seen = seen.reshape(-1, CLASSES)
         pairs = np.flatnonzero(seen.any(axis=1))
-        noise = seen.sum(axis=0) + 1.0
+        noise = seen.sum(axis=0, dtype=float) + 1.0
         noise /= noise.sum()
         self.bias, log_noise = np.log(noise), np.log(NOISE * noise)
         one_hot = np.eye(CLASSES)
@@ -76,10 +80,12 @@ class LogBilinear:
 
     def table(self) -> np.ndarray:
         """log10 probabilities, each row summing to one."""
-        query = ((self.vectors @ self.mix[0])[:, None] + (self.vectors @ self.mix[1])[None]).reshape(-1, SIZE)
-        score = query @ self.vectors.T + self.bias
-        score -= score.max(axis=1, keepdims=True)
-        return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
+        last, out = self.vectors @ self.mix[1], np.empty((CLASSES, CLASSES, CLASSES), np.float32)
+        for rows, before in zip(out, self.vectors @ self.mix[0]):
+            score = (before + last) @ self.vectors.T + self.bias
+            score -= score.max(axis=1, keepdims=True)
+            rows[:] = (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
+        return out.reshape(-1, CLASSES)
 
     def contexts(self) -> np.ndarray:
         """What each class says, as the last one, of the next word: its main directions, at most 1 long."""
@@ -111,6 +117,19 @@ def train_words(seen: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.
     return vectors, shares()[1]
 
 
+def _parts(texts: DataFrame) -> DataFrame:
+    """Number the texts by part: what one task reads, cut after PART_BYTES."""
+    def run(batches):
+        first = TaskContext.get().partitionId() << 32
+        before = 0
+        for batch in batches:
+            after = before + np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + after // PART_BYTES)], names=[*batch.schema.names, "part"])
+            before = int(after[-1]) if len(after) else before
+
+    return texts.mapInArrow(run, T.StructType([*texts.schema.fields, T.StructField("part", T.LongType())]))
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """(word, c): each word of the texts with its occurrences."""
     def run(batches):
@@ -136,7 +155,7 @@ def _followers(parts: DataFrame, frequent: dict[bytes, int], shelves: np.ndarray
     follows two others in training texts."""
     first = np.cumsum(shelves) - shelves
     names = ["part", "shelf", "word", "after", "cell", "n"]
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
 
     def rows(length, **columns):
         return pa.RecordBatch.from_arrays([columns.get(k, pa.nulls(length, t)) for k, t in zip(names, types)], names=names)
@@ -159,7 +178,7 @@ def _followers(parts: DataFrame, frequent: dict[bytes, int], shelves: np.ndarray
                 None, pa.py_buffer(ends), pa.py_buffer(classes[real - 1].astype(np.uint8).tobytes())])
             rare = np.flatnonzero(group > FREQUENT)
             shelf = [first[g] + crc32(words[i]) % shelves[g] for i, g in zip(rare, group[rare] - FREQUENT - 1)]
-            return rows(len(rare), part=pa.array([part] * len(rare), pa.int32()), shelf=pa.array(shelf, pa.int32()),
+            return rows(len(rare), part=pa.array([part] * len(rare), pa.int64()), shelf=pa.array(shelf, pa.int32()),
                         word=pa.array([words[i] for i in rare], pa.binary()), after=after.take(pa.array(rare)))
 
         part, place, line, starts = None, {END: 0}, [], []
@@ -179,7 +198,7 @@ def _followers(parts: DataFrame, frequent: dict[bytes, int], shelves: np.ndarray
         yield rows(len(cells), cell=pa.array(cells), n=pa.array(total[cells]))
 
     return parts.select("part", "train", "text").mapInArrow(
-        run, "part int, shelf int, word binary, after binary, cell long, n long")
+        run, "part long, shelf int, word binary, after binary, cell long, n long")
 
 
 def word_class(word: bytes, frequent: dict[bytes, int]) -> int:
@@ -204,14 +223,14 @@ def _trained_words(followers: DataFrame, contexts: np.ndarray, mass: np.ndarray,
             vectors[known], whole = train_words(seen[known], contexts)
             add = np.log((c[known] + 1).sum() / of_class[shelf]) - whole
         return pa.table({
-            "part": pa.concat_arrays([table.column("part").combine_chunks(), pa.nulls(1, pa.int32())]),
+            "part": pa.concat_arrays([table.column("part").combine_chunks(), pa.nulls(1, pa.int64())]),
             "shelf": pa.array([shelf] * (len(at) + 1), pa.int32()),
             "word": pa.concat_arrays([table.column("word").combine_chunks(), pa.nulls(1, pa.binary())]),
             "c": pa.array([*c[at], 0], pa.int64()),
             "vector": pa.array([*[vectors[i].tobytes() for i in at], add.astype(np.float32).tobytes()], pa.binary())})
 
     return followers.where("shelf is not null").select("part", "shelf", "word", "after").groupBy("shelf").applyInArrow(
-        run, "part int, shelf int, word binary, c long, vector binary")
+        run, "part long, shelf int, word binary, c long, vector binary")
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -222,9 +241,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     Without training texts nothing is known and the model rests on its start values."""
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # a part is what one task read; its texts meet the vectors of its own words later
-    parts = stage(docs.select("doc_id", F.col("text").cast("string").alias("text"), learn_from.alias("train"),
-                              F.spark_partition_id().alias("part")), "texts")
+    parts = stage(_parts(docs.select("doc_id", F.col("text").cast("string").alias("text"), learn_from.alias("train"))), "texts")
     known = stage(_word_counts(parts.where("train")), "words")
     top = known.where(F.octet_length("word") > 0).sort(F.desc("c"), "word").limit(FREQUENT).collect()
     frequent = {bytes(r["word"]): i + 1 for i, r in enumerate(top)}
@@ -240,17 +257,18 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         words[ending] += count
     shelves = words // SHELF + 1
     followers = stage(_followers(parts, frequent, shelves), "followers")
-    cells = followers.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = followers.where("cell is not null").groupBy("cell") \
+        .agg(F.sum("n").cast("float").alias("n")).select(F.col("cell").cast("int").alias("cell"), "n").toArrow()
     model = LogBilinear()
     if len(cells):
-        cells = cells.sort_values("cell")
-        model.train(cells["cell"].to_numpy(), cells["n"].to_numpy(float))
+        model.train(cells["cell"].to_numpy(), cells["n"].to_numpy())
+    del cells
     contexts = model.contexts()
     trained = stage(_trained_words(followers, contexts, mass, shelves), "vectors")
     add = np.zeros((shelves.sum(), CLASSES), np.float32)
     for r in trained.where("part is null").select("shelf", "vector").collect():
         add[r["shelf"]] = np.frombuffer(r["vector"], np.float32)
-    shared = spark.sparkContext.broadcast((model.table().ravel().astype(np.float32), add))
+    shared = spark.sparkContext.broadcast((model.table().ravel(), add))
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         table, add = shared.value
