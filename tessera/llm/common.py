@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 
@@ -39,15 +40,31 @@ def held(key: str, make: Callable[[], object]) -> object:
     return _HELD[key]
 
 
+def release() -> None:
+    """Give back what ``held`` keeps in this worker, before a step that does not use it."""
+    if _HELD:
+        _HELD.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of staged steps, which it does once its next garbage
+    collection finds that nothing refers to them."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def map_texts(docs: DataFrame, function: Callable[[list[str]], list[pa.Array]], schema: str,
-              text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+              text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), holds: bool = False) -> DataFrame:
     """One row per document: the ``keep`` columns, then the columns that ``function``
     makes from the texts of a batch. A null text is passed on as None; other columns of
-    ``docs`` are ignored, so their names cannot clash."""
+    ``docs`` are ignored, so their names cannot clash. ``holds`` says that ``function`` uses ``held``."""
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("_text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not holds:
+            release()
         for batch in batches:
             if batch.num_rows:
                 made = function(batch.column(len(keep)).to_pylist())
@@ -62,6 +79,7 @@ def keep_texts(docs: DataFrame, chosen: Callable[[list[str | None]], np.ndarray]
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             if batch.num_rows:
                 yield batch.filter(pa.array(chosen(batch.column(place).to_pylist())))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tessera.llm.common import load_documents, stage
+from tessera.llm.common import drop_finished_shuffles, load_documents, stage
 
 #: Word classes: the end of a text (0), this many frequent words, and groups of rarer words by ending.
 FREQUENT, ENDINGS = 98, 60
@@ -31,7 +31,7 @@ SIZE, PASSES, BLOCKS, NOISE, RATE = 24, 40, 25, 8, 0.15
 #: Word vectors: size, training rounds, how strongly they are held at zero, and words on a shelf.
 WORD_SIZE, ROUNDS, HOLD, SHELF = 12, 10, 1.0, 10_000
 #: Distinct words, and tokens, that a task counts before it passes them on.
-COUNTED_WORDS, COUNTED_TOKENS = 200_000, 2_000_000
+COUNTED_WORDS, COUNTED_TOKENS = 600_000, 5_000_000
 #: Bytes of text in a part: its texts, words and word vectors meet in one task.
 PART_BYTES = 32_000_000
 
@@ -257,6 +257,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         words[ending] += count
     shelves = words // SHELF + 1
     followers = stage(_followers(parts, frequent, shelves), "followers")
+    drop_finished_shuffles(spark)
     cells = followers.where("cell is not null").groupBy("cell") \
         .agg(F.sum("n").cast("float").alias("n")).select(F.col("cell").cast("int").alias("cell"), "n").toArrow()
     model = LogBilinear()
@@ -265,6 +266,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     del cells
     contexts = model.contexts()
     trained = stage(_trained_words(followers, contexts, mass, shelves), "vectors")
+    drop_finished_shuffles(spark)
     add = np.zeros((shelves.sum(), CLASSES), np.float32)
     for r in trained.where("part is null").select("shelf", "vector").collect():
         add[r["shelf"]] = np.frombuffer(r["vector"], np.float32)

@@ -167,7 +167,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         return [id_lists(ids), pa.array([len(x) // 4 for x in ids], pa.int64()),
                 pa.array([codec.decode(x) == t for x, t in zip(ids, texts)])]
 
-    return map_texts(docs, run, "ids array<int>, n_ids long, restored boolean")
+    return map_texts(docs, run, "ids array<int>, n_ids long, restored boolean", holds=True)
 
 
 def default_model() -> str:
