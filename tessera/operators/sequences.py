@@ -41,8 +41,9 @@ def mine_sequential_patterns(elements: DataFrame, n_sequences: int, min_support:
     singles = (e.select("seq", "item").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
                .where(F.col("freq") >= min_count))
     found = [singles.select(F.array(F.array("item")).alias("pattern"), "freq")]
-    states = e.join(singles.select("item"), "item").select(F.array(F.array("item")).alias("pattern"), "seq", "pos")
-    states = states.checkpoint(eager=True)
+    # an item of any frequent pattern is frequent itself; all others are left out of every join
+    e = e.join(singles.select("item"), "item").select("seq", "pos", "item").checkpoint(eager=True)
+    states = e.select(F.array(F.array("item")).alias("pattern"), "seq", "pos")
 
     for _ in range(2, max_length + 1):
         if states.isEmpty():
