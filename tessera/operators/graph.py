@@ -70,6 +70,29 @@ def transitive_closure(edges: DataFrame, fold_every: int = 8) -> DataFrame:
             parts = [reduce(lambda a, b: a.unionByName(b), parts).checkpoint(eager=True)]
 
 
+def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``vertex, distance, previous`` of every vertex that edges lead to from those of ``start``.
+
+    ``edges``: ``src, dst, length``, lengths not negative. Each round follows only the edges
+    of vertices whose distance has just become smaller, until none has. Of equal distances
+    the one found first stays, so ``previous`` always leads back to a start, even where
+    lengths are zero."""
+    work_dir(edges.sparkSession)
+    links = edges.groupBy("src", "dst").agg(F.min("length").alias("length")).checkpoint(eager=True)
+    found = start.select("vertex", F.struct(
+        F.lit(0.0).alias("distance"), F.lit(0).alias("round"), F.lit(None).cast(edges.schema["src"].dataType).alias("previous"))
+        .alias("best")).distinct().checkpoint(eager=True)
+    reached = 0
+    while not found.where(F.col("best.round") == reached).isEmpty():
+        nearer = found.where(F.col("best.round") == reached).join(links, F.col("vertex") == F.col("src"))
+        reached += 1
+        steps = nearer.select(F.col("dst").alias("vertex"), F.struct(
+            (F.col("best.distance") + F.col("length")).alias("distance"), F.lit(reached).alias("round"),
+            F.col("src").alias("previous")).alias("best"))
+        found = found.union(steps).groupBy("vertex").agg(F.min("best").alias("best")).checkpoint(eager=True)
+    return found.select("vertex", "best.distance", "best.previous")
+
+
 def power_iteration_clusters(edges: DataFrame, k: int = 2, max_iter: int = 10,
                              src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
     """Cluster the vertices of a weighted similarity graph: ``vertex, cluster``.

@@ -8,7 +8,7 @@ passages is then spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import is_unread_plate
@@ -17,15 +17,19 @@ from tessera.sources.tables import load
 HOUR, MINUTE = 3_600_000_000, 60_000_000  # microseconds
 
 
+def clean_plate(text) -> Column:
+    """A plate without padding and in upper case (letters A to Z)."""
+    return F.translate(F.regexp_replace(text, "\\A[\\x00-\\x20\\u3000]+|[\\x00-\\x20\\u3000]+\\z", ""),
+                       "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
 def plate_passages(passages: DataFrame) -> DataFrame:
     """``plate, puid, at, id`` of each passage with a checkpoint and a readable plate; ``at``
     is in microseconds. Rows equal in ``clxxbh`` are one passage."""
     text = F.col("hphm").cast("string")
-    plate = F.translate(F.regexp_replace(text, "\\A[\\x00-\\x20\\u3000]+|[\\x00-\\x20\\u3000]+\\z", ""),
-                        "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     once = passages.select("clxxbh", "hphm", "puid", "pass_time").dropDuplicates(["clxxbh"])
     known = once.where(F.col("puid").isNotNull() & F.is_valid_utf8(text)).select(
-        plate.alias("plate"), "puid", F.unix_micros("pass_time").alias("at"), F.col("clxxbh").alias("id"))
+        clean_plate(text).alias("plate"), "puid", F.unix_micros("pass_time").alias("at"), F.col("clxxbh").alias("id"))
     return known.where(~is_unread_plate("plate"))
 
 

@@ -46,7 +46,9 @@ def write_sequence_batches(batch: DataFrame, batch_id: int, prefix: str, suffix:
         return
     attempt = f"{target}.{uuid.uuid4().hex[:12]}"
     pairs = batch.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsSequenceFile(attempt)
+    # with the classes named, a batch without rows can be written too
+    pairs.saveAsHadoopFile(attempt, "org.apache.hadoop.mapred.SequenceFileOutputFormat",
+                           keyClass="org.apache.hadoop.io.Text", valueClass="org.apache.hadoop.io.Text")
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     store = new_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not store.rename(new_path(attempt), new_path(target)):

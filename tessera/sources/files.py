@@ -67,6 +67,14 @@ def scan_points(spark: SparkSession, path: str, layout: str = "label,features")
     return parsed.where(ok).select("label", array_to_vector("x").alias("features"))
 
 
+def scan_sequence_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``key, value`` text pairs of all SequenceFile folders whose paths match ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    pairs = spark.sparkContext.sequenceFile(pattern) if found else spark.sparkContext.emptyRDD()
+    return spark.createDataFrame(pairs, "key string, value string")
+
+
 def scan_table(spark: SparkSession, name: str, limit: int | None = 10) -> DataFrame:
     """A catalog table, optionally only its first ``limit`` rows (a preview)."""
     df = spark.table(name)
