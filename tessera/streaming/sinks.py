@@ -103,14 +103,9 @@ class VersionedTable:
         return self._from_snapshot(spark, before, snapshot_before).groupBy(*self.keys).agg(*aggs)
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """The batch ids of the ``batch_id=N`` folders under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def batch_ids(spark: SparkSession, path: str, name: str = "batch_id") -> list[int]:
+    """The numbers N of the ``name=N`` folders under ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return out
+    folders = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [int(f.split("=", 1)[1]) for f in folders if f.startswith(f"{name}=")]

@@ -5,13 +5,14 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F, types as T
 
 from tessera import sinks
 from tessera.functions.json import parse_object
 from tessera.operators.curves import binary_areas, binary_curve
 from tessera.operators.graph import pagerank
-from tessera.streaming.windows import sliding, start_window_counts
+from tessera.streaming.daily import DailyTable
+from tessera.streaming.windows import WindowCounts, sliding, start_window_counts
 
 START = dt.datetime(2026, 3, 2, 20)
 
@@ -44,6 +45,45 @@ def test_the_stream_of_window_counts_keeps_no_state(spark, tmp_path):
     assert not os.path.exists(tmp_path / "progress" / "state")
 
 
+def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
+    table, day = WindowCounts(str(tmp_path / "out"), ["word"]), 86400
+    schema = "batch_start timestamp, word string"
+
+    def write(number, *rows):
+        table.write(spark.createDataFrame([(at(s), w) for s, w in rows], schema), number)
+
+    write(0, (0, "a"), (2, "a"))
+    write(1, (day, "a"))
+    folders = sorted((tmp_path / "out" / "parts").glob("epoch_day=*"))
+    assert len(folders) == 2
+    files = {f: f.read_bytes() for f in folders[0].rglob("*") if f.is_file()}
+    for f in files:
+        f.write_bytes(b"made unreadable by the test")
+    write(2, (day, "a"), (2 * day, "b"))
+    with pytest.raises(Exception):
+        table.counts(spark).collect()
+    for f, data in files.items():
+        f.write_bytes(data)
+    write(3, (2, "c"))
+    assert {(r.batch_start, r.word, r.cnt) for r in table.closed(spark).collect()} == {
+        (at(0), "a", 1), (at(2), "a", 1), (at(2), "c", 1), (at(day), "a", 2)}
+
+
+def test_days_are_compacted_and_batches_may_repeat(spark, tmp_path):
+    schema = T.StructType().add("start", "timestamp").add("n", "long")
+    sums = DailyTable(str(tmp_path / "sums"), schema, ["start"], "start", [F.sum("n").alias("n")], compact_every=2)
+    newest = DailyTable(str(tmp_path / "newest"), schema, ["start"], "start", compact_every=2)
+    day = int((at(0) - dt.datetime(1970, 1, 1)).total_seconds()) // 86400
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        rows = spark.createDataFrame([(at(0), 10 ** number), (at(86400), 1)], schema)
+        for table in (sums, newest):
+            table.write(rows, number, {day, day + 1})
+    assert {(r.start, r.n) for r in sums.read(spark).collect()} == {(at(0), 11111), (at(86400), 5)}
+    assert {(r.start, r.n) for r in sums.read(spark, [day], before=3).collect()} == {(at(0), 111)}
+    assert {(r.start, r.n) for r in newest.read(spark).collect()} == {(at(0), 10000), (at(86400), 1)}
+    assert len(list((tmp_path / "sums").glob("epoch_day=*/whole=true/batch_id=*"))) == 4
+
+
 @pytest.mark.parametrize("payload,valid", [
     ('{"a":"1"}', True), ('\t{"a":"1"}\n', True), ('{"a":"1","addr":"text"}', True), ("{}", True),
     ("{'a':'1'}", False), ('{"a":NaN}', False), ('{"a":"1"} x', False), ('{"a":"1"}{"a":"2"}', False),
