@@ -1,5 +1,6 @@
 """Near-duplicate components, fingerprints, language-model scores and chats."""
 
+import base64
 import hashlib
 import json
 import math
@@ -63,6 +64,9 @@ def test_fingerprints(spark):
         half, after = len(text) // 2, plain[(i + 1) % len(plain)]
         assert row.edited_sha256 == hashlib.sha256((text[:len(text) - half] + after[:half]).encode()).hexdigest()
         assert row.n_chars == len(text) and 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
+    stored = [r.fingerprint for r in rows]
+    assert [r.near_edited for r in rows] == list(fingerprints.likeness(stored, [r.edited_fingerprint for r in rows]))
+    assert [r.near_next for r in rows] == list(fingerprints.likeness(stored, stored[1:] + stored[:1]))
     assert rows[9].fingerprint == rows[10].fingerprint and rows[9].near_next == 1
     assert rows[14].near_edited > 0.3 > rows[14].near_next
     assert fingerprints.fingerprint_edits(documents(spark, [])).count() == 0
@@ -76,7 +80,11 @@ def test_likeness_is_exact():
         a, b = x[:common + own], np.concatenate([x[:common], x[common + own:]])
         left.append(a), right.append(b)
         want.append(2 * common / (len(a) + len(b)) if len(x) else 1)
-    assert fingerprints.likeness(left, right) == pytest.approx(want)
+    a, b = fingerprints.fingerprints(left), fingerprints.fingerprints(right)
+    assert fingerprints.likeness(a, b) == pytest.approx(want)
+    tables = [np.frombuffer(base64.b64decode(x), fingerprints._CELL) for x in a]
+    assert [sorted(x) for x in fingerprints.recovered(tables)] == [sorted(x) for x in left]
+    assert fingerprints.fingerprints([]) == [] and len(fingerprints.likeness([], [])) == 0
 
 
 def test_language_model_scores(spark):
