@@ -11,16 +11,26 @@ import json
 
 from pyspark.sql import DataFrame, functions as F
 
+from tessera.llm.common import stage
+
 _TYPES = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "object": dict, "array": list,
           "null": type(None)}
 
 
-def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
+def _is_a(value, kind: str) -> bool:
+    return isinstance(value, _TYPES.get(kind, object)) and not (isinstance(value, bool) and kind in ("number", "integer"))
+
+
+def schema_errors(value, schema: dict | bool, path: str = "$") -> list[str]:
     """What in ``value`` breaks a JSON schema (type, required, properties, additionalProperties,
-    items, enum, minimum, maximum), each as 'path: reason'."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return [f"{path}: not of type {kind}"]
+    items, enum, minimum, maximum), each as 'path: reason'. A type may be a list of types, and
+    a schema may be true (anything) or false (nothing)."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{path}: not an allowed value")
@@ -41,19 +51,31 @@ def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
     return errors
 
 
-def check_arguments(name: str | None, arguments: str | None, tools: dict[str, dict]) -> str:
-    """Errors of a call's arguments, joined by '; '; empty if they are valid."""
-    if name not in tools:
-        return "unknown tool"
+def canonical(value) -> str:
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def parsed_arguments(text: str | None) -> tuple[object, str]:
+    """The value of a JSON text and an empty string, or the text itself and what is wrong with it.
+
+    Numbers too large for a double, NaN, and halves of surrogate pairs are no JSON that others
+    can read. Values nested too deeply for a chat in one piece are left as text, too."""
     try:
-        value = json.loads(arguments or "")
+        value = json.loads(text or "")
+        canonical([[[[[[value]]]]]]).encode()  # as deep as it stands in a chat
     except ValueError:
-        return "$: not JSON"
-    return "; ".join(schema_errors(value, tools[name]))
+        return text, "$: not JSON"
+    except RecursionError:
+        return text, "$: nested too deeply"
+    return value, ""
 
 
-def canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+def check_arguments(name: str | None, arguments: str | None, tools: dict[str, dict]) -> str:
+    """Errors of a call's arguments, joined by '; '; empty if they are valid."""
+    if name not in tools:
+        return "unknown tool"
+    value, error = parsed_arguments(arguments)
+    return error or "; ".join(schema_errors(value, tools[name]))
 
 
 def call_order(calls: list[tuple[str, int, set[str]]]) -> dict[str, int]:
@@ -81,13 +103,6 @@ def call_order(calls: list[tuple[str, int, set[str]]]) -> dict[str, int]:
     return order
 
 
-def _arguments(text: str | None):
-    try:
-        return json.loads(text or "")
-    except ValueError:
-        return text
-
-
 def _render(messages: list, calls: list) -> str:
     """One conversation as canonical JSON. Calls stand at the first turn that asks for one of
     them or later ones need, in their order; each is followed by its result."""
@@ -98,7 +113,7 @@ def _render(messages: list, calls: list) -> str:
              for i, m in enumerate(sorted(messages, key=lambda m: (m["turn"], m["role"] or "", m["text"] or "")))]
     for call_id, place in order.items():
         c = by_id[call_id]
-        call = {"role": "assistant", "tool_call": {"id": call_id, "name": c["name"], "arguments": _arguments(c["arguments"])}}
+        call = {"role": "assistant", "tool_call": {"id": call_id, "name": c["name"], "arguments": parsed_arguments(c["arguments"])[0]}}
         if c["errors"]:
             call["errors"] = c["errors"].split("; ")
         lines.append((turns[place], 1, 2 * place, call))
@@ -107,6 +122,25 @@ def _render(messages: list, calls: list) -> str:
     return canonical({"messages": [x[3] for x in sorted(lines, key=lambda x: x[:3])]})
 
 
+def after_needed_parts(calls: DataFrame) -> DataFrame:
+    """``conv_id, call_id, later``: the turn to which calls must move that need a result from a
+    later part of their conversation. Each round moves the calls that wait for one known to
+    stand later, so there are as many rounds as such calls wait for each other in a row."""
+    needs = stage(calls.select("conv_id", "call_id", F.explode("call.uses").alias("needed")).distinct(), "needed_calls")
+    places = stage(calls.select("conv_id", "call_id", F.col("call.turn").alias("turn")), "call_turns")
+    moved = places.select("conv_id", "call_id", F.col("turn").alias("later")).limit(0)
+    while True:
+        now = places.join(moved, ["conv_id", "call_id"], "left").select(
+            "conv_id", "call_id", F.coalesce("later", "turn").alias("turn"))
+        needed = now.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("later"))
+        waiting = needs.join(now, ["conv_id", "call_id"]).join(needed, ["conv_id", "needed"]).where(
+            F.floor(F.col("later") / PART_TURNS) > F.floor(F.col("turn") / PART_TURNS))
+        found = stage(waiting.groupBy("conv_id", "call_id").agg(F.max("later").alias("later")), "moved_calls")
+        if found.isEmpty():
+            return moved
+        moved = stage(moved.union(found).groupBy("conv_id", "call_id").agg(F.max("later").alias("later")), "moved_calls")
+
+
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """One row for each part of a conversation: conv_id, part, n_messages, n_calls, n_linked, n_invalid, chat.
 
@@ -115,13 +149,17 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tool
     A repeated message, call id or result id within a conversation counts once (the smallest
     row); results without a call and rows without conv_id are left out. Calls without a
     result stay, unanswered. A null turn counts as 0. Conversations longer than PART_TURNS
-    turns continue in further parts, so that no conversation has to fit one task."""
+    turns continue in further parts, so that no conversation has to fit one task. A call that
+    needs a result from a later part moves there. Arguments that are no JSON stay as text."""
     check = F.udf(lambda name, arguments: check_arguments(name, arguments, tools), "string")
     turn = F.coalesce("turn", F.lit(0)).cast("long")
     part = F.floor(turn / PART_TURNS)
     said = messages.where("conv_id is not null").select("conv_id", part.alias("part"), turn.alias("turn"), "role", "text").distinct()
     asked = calls.where("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min(F.struct(turn.alias("turn"), "name", "arguments", F.array_sort("uses").alias("uses"))).alias("call"))
+    asked = stage(asked, "calls")
+    asked = asked.join(after_needed_parts(asked), ["conv_id", "call_id"], "left").withColumn(
+        "call", F.col("call").withField("turn", F.coalesce("later", "call.turn"))).drop("later")
     given = results.where("call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min("result").alias("result"), F.lit(True).alias("answered"))
     linked = asked.join(given.hint("shuffle_hash"), ["conv_id", "call_id"], "left").select(

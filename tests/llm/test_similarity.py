@@ -143,3 +143,38 @@ def test_chats(spark):
 def test_call_order_ends_with_circles():
     order = chats.call_order([("a", 0, {"b"}), ("b", 1, {"a"}), ("c", 2, set()), ("d", 3, {"c", "unknown"})])
     assert sorted(order, key=order.get) == ["c", "d", "a", "b"]
+
+
+def test_calls_follow_results_from_much_later_turns(spark):
+    # made-up calls: a needs b, b needs c, which is two parts later; d and e wait for each other
+    calls = spark.createDataFrame([
+        (1, 5, "a", "find", '{"q": "x"}', ["b"]), (1, 7, "b", "find", '{"q": "x"}', ["c", "gone"]), (1, 2100, "c", "find", '{"q": "x"}', []),
+        (2, 1, "d", "find", '{"q": "x"}', ["e"]), (2, 1500, "e", "find", '{"q": "x"}', ["d"]), (3, 1, "c", "find", '{"q": "x"}', ["b"])],
+        "conv_id long, turn long, call_id string, name string, arguments string, uses array<string>")
+    said = spark.createDataFrame([(1, 6, "user", "hi")], "conv_id long, turn long, role string, text string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, result string")
+    rows = chats.format_chats(said, calls, results, TOOLS).sort("conv_id", "part").collect()
+    got = [(r.conv_id, r.part, [m["tool_call"]["id"] for m in json.loads(r.chat)["messages"] if "tool_call" in m]) for r in rows]
+    assert got == [(1, 0, []), (1, 2, ["c", "b", "a"]), (2, 1, ["d", "e"]), (3, 0, ["c"])]
+
+
+@pytest.mark.parametrize("text,error", [
+    ("[" * 100_000 + "]" * 100_000, "$: nested too deeply"), ('{"q": NaN}', "$: not JSON"), ('{"n": 1e999}', "$: not JSON"),
+    ('{"q": "\\ud800"}', "$: not JSON"), ("", "$: not JSON"), (None, "$: not JSON"), ("[1]", "$: not of type object"), ('{"q": "x"}', "")])
+def test_odd_arguments(text, error):
+    # arguments made up to be hard to read
+    assert chats.check_arguments("find", text, TOOLS) == error
+    chats.canonical({"messages": [{"tool_call": {"arguments": chats.parsed_arguments(text)[0]}}]}).encode()
+
+
+def test_schema_with_several_types():
+    schema = {"type": ["string", "null"]}
+    assert chats.schema_errors(None, schema) == chats.schema_errors("x", schema) == []
+    assert chats.schema_errors(1, schema) == ["$: not of type string or null"]
+    assert chats.schema_errors({"a": 1, "b": 2}, {"properties": {"a": True, "b": False}}) == ["$.b: not allowed"]
+
+
+def test_chats_of_empty_tables(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string, call_id string, name string, "
+                                     "arguments string, uses array<string>, result string, part string, later string")
+    assert chats.format_chats(none, none, none, TOOLS).count() == 0
