@@ -21,11 +21,29 @@ from tessera.operators.recommend import latest_history, neighbour_pairs, parse_c
 from tessera.operators.relational import holdout_first_per_key, kfold_column, ordered_index
 from tessera.operators.sampling import random_split_column
 from tessera.session import run_dir
+from tessera.sources.files import scan_delimited
 from tessera.sources.tables import load
 
 RATING_COLS = ["account_id", "goods_id", "rating", "rated_at"]
 
 
+def load_rating_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``account_id, goods_id, rating, rated_at, rejected`` from text files of
+    ``account::goods::rating::seconds`` lines.
+
+    A line with other fields is kept whole in ``rejected``, and one without an account or goods
+    id as its fields were read; their other columns are null. A missing rating is allowed.
+    Empty lines are passed over."""
+    rows = scan_delimited(spark, path, "::", "account_id long, goods_id long, rating double, seconds long", "rejected")
+    lacking = F.col("rejected").isNull() & (F.col("account_id").isNull() | F.col("goods_id").isNull())
+    line = F.when(lacking, F.concat_ws("::", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                               for c in ("account_id", "goods_id", "rating", "seconds")]))
+    rows = rows.withColumn("rejected", F.coalesce("rejected", line))
+    fits = F.col("rejected").isNull()
+    return rows.select(*[F.when(fits, F.col(c)).alias(c) for c in ("account_id", "goods_id", "rating")],
+                       F.when(fits, F.timestamp_seconds("seconds")).alias("rated_at"), "rejected")
+
+
 def prepare_ratings(ratings: DataFrame) -> DataFrame:
     """One rating per (account, goods): the latest non-null one, ties to the higher value."""
     rated = ratings.where(F.col("rating").isNotNull())

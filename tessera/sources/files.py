@@ -14,10 +14,19 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructType | str) -> DataFrame:
+def scan_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructType | str,
+                   rejected: str | None = None) -> DataFrame:
     """Typed rows from comma-, tab- or ``::``-separated text; values are trimmed
-    before casting, so ``"Justin, 19"`` reads as an int 19."""
-    return spark.read.csv(path, sep=sep, schema=schema, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    before casting, so a speed written as ``" 54.5 "`` reads as a double.
+
+    With ``rejected``, a column of that name holds each line that does not fit the schema
+    (too few or too many fields, or a value of another type), and null for the others."""
+    options = {}
+    if rejected:
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = T.StructType([*schema.fields, T.StructField(rejected, T.StringType())])
+        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": rejected}
+    return spark.read.csv(path, sep=sep, schema=schema, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True, **options)
 
 
 def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
