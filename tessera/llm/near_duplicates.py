@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import load_documents, map_texts, mixed, stage, word_hashes
@@ -20,8 +21,10 @@ from tessera.llm.components import components
 
 #: Ratio of successive size bands for candidates, and n-grams on one side of a tile.
 BAND, TILE_SHINGLES = 1.6, 2_000_000
-#: Bits of the table that tells which documents may have links.
-SLOTS = 1 << 20
+#: Slots, for each document that may have links, of the table of bits that tells them from others, and the most in all.
+SLOTS_EACH, MOST_SLOTS = 16, 1 << 27
+#: Groups that keys of parts are dealt into, to be compared within each.
+GROUPS = 1 << 11
 #: More parts than any document has.
 NEVER = 1 << 60
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -82,71 +85,105 @@ def _ordered(batches, size: int = 4000):
             yield ids[order], [values[int(i)] for i in order]
 
 
+def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column: row i holds the values from ``ends[i]`` up to ``ends[i + 1]``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+_SIGNATURES = pa.schema([*[(name, pa.int64()) for name in ("place", "doc_id", "n_shingles", "twin", "missing", "missing_below")],
+                         ("key_group", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())])
+
+
 def _signatures(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """doc_id, n_shingles, ``twin`` (smallest id of the batch with the same set), ``keys`` of the
-    parts in both bands, and for each band ``missing``: how many of the keys must occur in
-    other documents for a link to be possible, less those already met in the batch.
+    """Two kinds of rows. One for each document: its ``place``, doc_id, n_shingles, ``twin`` (smallest id of
+    the batch with the same set), and for each band ``missing``: how many keys of its parts must occur
+    in other documents for a link to be possible, less those already met in the batch.
 
-    Within a batch each key is kept once, so no key has a row for each copy of a text. The
-    lowest bit of a key says that it was met again, the next one which band it is for."""
+    And for each batch one row for each ``key_group``, with the keys of all parts that fall into it: 32
+    bits of each in ``keys``, and in ``owners`` its row of the batch, its band and whether it was met
+    again in the batch. Within a batch each key is kept once, so none is there for each copy of a text."""
     def run(batches):
-        for ids, texts in _ordered(batches):
+        part = TaskContext.get().partitionId()
+        for number, (ids, texts) in enumerate(_ordered(batches, 2000)):
+            place = (part << 36) + (number << 12)
             sets = [shingle_set(t.as_py(), words) for t in texts]
             rows, n = np.arange(len(ids)), np.array([len(s) for s in sets])
             sums = np.array([[s.sum(), mixed(s ^ _ODD[1]).sum()] for s in sets], np.uint64)
             twin = _first_owner(mixed(sums[:, 0] + n.astype(np.uint64)) + sums[:, 1], rows)
             bands = [parts(s if t == i else s[:0], num, den) for i, (s, t) in enumerate(zip(sets, twin))]
             size = np.array([[len(k) for k, _ in b] for b in bands])
-            flat = np.concatenate([k for b in bands for k, _ in b]) & ~np.uint64(3)
+            flat = np.concatenate([k for b in bands for k, _ in b])
             owner, second = np.repeat(rows, size.sum(axis=1)), np.repeat(np.tile([0, 1], len(ids)), size.ravel())
-            _, first, back, times = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
+            some, first, back, times = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
             mine = first[back] == np.arange(len(flat))
             met = np.bincount(owner[~mine] * 2 + second[~mine], minlength=2 * len(ids)).reshape(-1, 2)
             missing = size - np.array([[d for _, d in b] for b in bands]) - met
             missing[size == 0] = NEVER
-            marked = flat | (second << 1).astype(np.uint64) | (times[back] > 1).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(n, pa.int64()), pa.array(ids[twin]),
-                 _lists(marked[mine].view(np.int64), owner[mine], len(ids)),
-                 *[pa.array(missing[:, k], pa.int64()) for k in (0, 1)]],
-                names=["doc_id", "n_shingles", "twin", "keys", "missing", "missing_below"])
-
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, twin long, keys array<long>, missing long, missing_below long")
-
-
-def _may_link(known: DataFrame) -> DataFrame:
-    """Ids of documents with enough parts that occur in other documents too."""
-    keys = known.select("doc_id", F.explode("keys").alias("key"))
-    met = keys.withColumn("times", F.expr("count(*) over (partition by key & -4)")).where("times > 1 or key & 1 = 1") \
-        .groupBy("doc_id").agg(F.count_if(F.expr("key & 2 = 0")).alias("met"), F.count_if(F.expr("key & 2 = 2")).alias("met_below"))
-    return known.where("twin = doc_id and n_shingles > 0").select("doc_id", "missing", "missing_below") \
-        .join(met, "doc_id", "left").where("coalesce(met, 0) >= missing or coalesce(met_below, 0) >= missing_below").select("doc_id")
-
-
-def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and ``shingles`` (bytes) of the documents in ``ids``, and of a few others.
-
-    What goes to the executors is a table of SLOTS bits, whatever the number of ids."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
-    taken = np.zeros(SLOTS, bool)
-    taken[ids.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(int)] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(taken))
+            yield _rows(place=place + rows, doc_id=ids, n_shingles=n, twin=ids[twin], missing=missing[:, 0], missing_below=missing[:, 1])
+            group = (some >> np.uint64(53)).astype(np.int32)  # ascends, as the keys do
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            ends = np.append(starts, len(some))
+            yield _rows(place=np.full(len(starts), place), key_group=group[starts],
+                        keys=_binaries((some >> np.uint64(21)).astype(np.uint32), ends),
+                        owners=_binaries((owner[first] * 4 + second[first] * 2 + (times > 1)).astype(np.uint16), ends))
+
+    def _rows(**columns):
+        size = len(columns["place"])
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+                                           for f in _SIGNATURES], schema=_SIGNATURES)
+
+    return docs.mapInArrow(run, "place long, doc_id long, n_shingles long, twin long, missing long, missing_below long, "
+                                "key_group int, keys binary, owners binary")
+
+
+def _met_elsewhere(rows: pa.Table) -> pa.Table:
+    """For the keys of one group: how many of each place occur in another document too, by band."""
+    keys, owners = [np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("owners", np.uint16))]
+    place = np.repeat(rows.column("place").to_numpy(), [len(x) // 4 for x in rows.column("keys").to_pylist()]) + (owners >> 2)
+    _, back, times = np.unique(keys, return_inverse=True, return_counts=True)
+    met = (times[back] > 1) | (owners & 1 == 1)
+    place, at = np.unique(place[met], return_inverse=True)
+    below = np.bincount(at, owners[met] >> 1 & 1, len(place)).astype(np.int64)
+    return pa.table({"place": place, "met": np.bincount(at, minlength=len(place)) - below, "met_below": below})
+
+
+def _may_link(signatures: DataFrame) -> DataFrame:
+    """Ids of documents with enough parts that occur in other documents too. Different keys can be taken
+    for equal, which only adds documents."""
+    met = signatures.where("key_group is not null").select("place", "key_group", "keys", "owners").groupBy("key_group") \
+        .applyInArrow(_met_elsewhere, "place long, met long, met_below long") \
+        .groupBy("place").agg(F.sum("met").alias("met"), F.sum("met_below").alias("met_below"))
+    return signatures.where("key_group is null and twin = doc_id and n_shingles > 0").select("place", "doc_id", "missing", "missing_below") \
+        .join(met, "place", "left").where("coalesce(met, 0) >= missing or coalesce(met_below, 0) >= missing_below").select("doc_id")
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int, function=lambda sets: sets,
+             schema: str = "doc_id long, shingles binary") -> DataFrame:
+    """What ``function`` makes of batches of doc_id and ``shingles`` (bytes, not empty) of the documents in
+    ``ids``, and of a few others. The sets are made anew each time, as they take more room than the texts.
+
+    What goes to the executors is a table of bits, a few for each id."""
+    slots = min(MOST_SLOTS, 1 << (SLOTS_EACH * ids.count() + 64).bit_length())
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")
+    used = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, slot % 32))").alias("bits")).toPandas()
+    table = np.zeros(slots // 32, np.uint32)
+    table[used["word"].to_numpy(int)] = used["bits"].to_numpy(np.int64).astype(np.uint32)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches):
-        chosen = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(chosen[batch.column(0).to_numpy()]))
-            sets = [shingle_set(t.as_py(), words) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             names=["doc_id", "n_shingles", "shingles"])
+            at = batch.column(0).to_numpy()
+            batch = batch.filter(pa.array(shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1))
+            sets = pa.array([shingle_set(t.as_py(), words).tobytes() or None for t in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(1), sets], names=["doc_id", "shingles"]).filter(sets.is_valid())
 
-    return docs.select(slot.alias("slot"), "doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, shingles binary") \
-        .where("n_shingles > 0")
+    return docs.select(slot.alias("slot"), "doc_id", "text").mapInArrow(lambda batches: function(run(batches)), schema)
 
 
-def _candidates(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Pairs (doc_id, other) that connect all documents with an equal part."""
+def _candidates(docs: DataFrame, ids: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """Pairs (doc_id, other) that connect all documents in ``ids`` with an equal part."""
     def run(batches):
         for ids, values in _ordered(batches):
             rows, keys = np.arange(len(ids)), []
@@ -166,7 +203,7 @@ def _candidates(sets: DataFrame, num: int, den: int) -> DataFrame:
                 [pa.array(ids), _lists(flat[mine].view(np.int64), owner[mine], len(ids)), _lists(ids[near[1]], near[0], len(ids))],
                 names=["doc_id", "keys", "near"])
 
-    known = stage(sets.select("doc_id", "shingles").mapInArrow(run, "doc_id long, keys array<long>, near array<long>"), "parts")
+    known = stage(_sets_of(docs, ids, words, run, "doc_id long, keys array<long>, near array<long>"), "parts")
     keys = known.select(F.explode("keys").alias("key"), "doc_id")
     return keys.select("doc_id", F.expr("min(doc_id) over (partition by key)").alias("other")).where("doc_id <> other") \
         .union(known.select("doc_id", F.explode("near").alias("other"))).distinct()
@@ -265,11 +302,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, num: int = 4, den: int = 5)
     component; rows that share an id count as one document in links, each with its own size."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = texts.where("doc_id is not null")
-    known = stage(_signatures(named, words, num, den), "signatures")
-    sets = stage(_sets_of(named, stage(_may_link(known), "linkable"), words), "sets")
-    families = components(_candidates(sets, num, den))
+    signatures = stage(_signatures(named, words, num, den), "signatures")
+    known = signatures.where("key_group is null").select("doc_id", "n_shingles", "twin")
+    families = components(_candidates(named, stage(_may_link(signatures), "linkable"), words, num, den))
     families = families.union(families.select("b", "b").distinct()).toDF("doc_id", "family")
-    tiles = _tiles(sets.select("doc_id", "n_shingles").join(families, "doc_id"), num, den)
+    tiles = _tiles(known.where("n_shingles > 0").select("doc_id", "n_shingles").join(families, "doc_id"), num, den)
+    sets = _sets_of(named, families.select("doc_id"), words)
     links = _compare_tiles(sets.join(tiles, "doc_id").select("tile", "doc_id", "shingles"), num, den)
     twins = known.where("twin <> doc_id and n_shingles > 0").select("doc_id", "twin")
     groups = components(links.union(twins)).toDF("doc_id", "group")

@@ -178,3 +178,25 @@ def test_chats_of_empty_tables(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string, call_id string, name string, "
                                      "arguments string, uses array<string>, result string, part string, later string")
     assert chats.format_chats(none, none, none, TOOLS).count() == 0
+
+
+def test_keys_of_parts_travel_in_groups(spark):
+    """No row is made for a part, and parts that occur in another document are found by batch and place."""
+    texts = [" ".join(f"w{n * 7 % 90 + 90 * (i % 30)}" for n in range(80)) for i in range(60)]  # made up: each text comes twice
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = near_duplicates._signatures(docs, 4, 85, 100).localCheckpoint()
+    keys = sum(len(near_duplicates.parts(near_duplicates.shingle_set(t, 4), 85, 100)[0][0]) for t in texts)
+    groups = rows.where("key_group is not null")
+    assert rows.where("key_group is null").count() == 60
+    assert groups.selectExpr("sum(length(keys)) / 4 as n").first()[0] * 6 == groups.selectExpr(
+        "sum(length(keys)) + sum(length(owners)) as n").first()[0] <= 6 * 2 * keys
+    firsts = rows.where("doc_id = twin").select("doc_id")
+    assert {r[0] for r in near_duplicates._may_link(rows).collect()} <= {r[0] for r in firsts.collect()}
+
+
+def test_few_other_documents_pass_however_many_are_chosen(spark):
+    docs = spark.range(400_000).selectExpr("id as doc_id", "'one two' as text")
+    chosen = spark.range(0, 400_000, 2).toDF("doc_id")
+    found = near_duplicates._sets_of(docs, chosen, 2).selectExpr("count(*) as n", "count_if(doc_id % 2 = 0) as mine").first()
+    assert found["mine"] == 200_000
+    assert found["n"] < 200_000 * 1.1
