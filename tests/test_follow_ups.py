@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.operators import matching
-from tessera.operators.recommend import latest_history, neighbour_pairs, similarity_texts
+from tessera.operators.recommend import item_similarity, latest_history, neighbour_pairs, similarity_texts
 from tessera.plans import ratings, recommend, traffic
 from tessera.sources.tables import load
 from tessera.streaming.sources import TOPIC_SCHEMA, file_stream
@@ -136,3 +136,26 @@ def test_plate_messages_are_loaded_or_set_aside(spark, request, folder):
                                  float(speed) if type(speed) in (int, float) else None)
     assert_same_rows(tables.passages.latest(spark).collect(), accepted.values())
     assert sorted(r["msg_id"] for r in tables.quarantine.latest(spark).collect()) == sorted(rejected)
+
+
+def test_short_items_are_not_scored(monkeypatch):
+    """Items too short to be among the best are left out, the result stays exact."""
+    rng = np.random.default_rng(3)
+    q, x = rng.normal(size=(50, 4)), rng.normal(size=(6_000, 4)) * rng.pareto(1.5, (6_000, 1))
+    scored = []
+    monkeypatch.setattr(matching, "scores_of", lambda a, b, real=matching.scores_of: scored.append(len(a)) or real(a, b))
+    rows, items, scores = matching._search(q, np.arange(6_000), x, np.full((50, 5), -np.inf))
+    assert sum(scored) < 50 * 600
+    assert [items[rows == r].tolist() for r in range(50)] == np.argsort(-(q @ x.T), axis=1)[:, :5].tolist()
+
+
+def test_goods_of_a_busy_account(spark):
+    """2,000 goods of one account make two million pairs, but only its list travels."""
+    browsed = spark.range(2_000).selectExpr("1L as account_id", "id as goods_id").union(spark.createDataFrame([(2, 0), (2, 7)]))
+    found = item_similarity(browsed, 3)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # with the numbers of accounts, not of pairs
+    rows = {(r[0], r[1]): (r[2], r[3]) for r in found.collect()}
+    assert len(rows) == 6_000
+    assert rows[0, 1] == (7, 1.0)
+    assert rows[5, 1] == (1, 1.0)
+    assert rows[7, 2] == (1, 1 / 2 ** 0.5)
