@@ -236,3 +236,13 @@ def test_r_formula(spark, odd_dir):
     exp = [(m, [1.0 if g == x else 0.0 for x in gl] + [1.0 if c == x else 0.0 for x in cl], float(a))
            for m, (g, c, a) in kept.items()]
     assert_same_rows(features.r_formula(spark, odd_dir).collect(), exp)
+
+
+def test_term_counts_of_repeated_documents(spark):
+    docs = spark.createDataFrame([(1, "b A b  a"), (1, "a c"), (2, None), (3, "")], "doc_id long, text string")
+    terms = spark.createDataFrame([("a",), ("b",), ("",)], "term string")
+    counts = features.count_known_terms(docs, terms)
+    assert sorted(map(tuple, counts.collect())) == [(1, "", 1), (1, "a", 3), (1, "b", 2), (3, "", 1)]
+    # texts are counted one by one; no task keeps a table of the terms of all its documents before rows move
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Generate")
