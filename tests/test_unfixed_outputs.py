@@ -2,6 +2,10 @@
 
 import math
 
+import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
+
 from tessera.plans import features, graph, text
 from tests import plain_python as ref
 
@@ -52,3 +56,27 @@ def test_stream_preview_keeps_at_most_ten_rows_per_batch(spark, small_dir):
     for r in rows:
         per_batch[r["batch_id"]] = per_batch.get(r["batch_id"], 0) + 1
     assert rows and all(n <= 10 for n in per_batch.values())
+
+
+def test_term_slots_need_no_vector_of_all_slots(spark):
+    slots, words = 1 << 30, ["road", "lane", "plate", ""]
+    found = features.term_slots(spark.createDataFrame([(w,) for w in words], "word string"), slots).collect()
+    hashed = HashingTF(numFeatures=slots)
+    assert {r["word"]: r["slot"] for r in found} == {w: hashed.indexOf(w) for w in words}
+
+
+def test_topics_of_one_file_are_learned_in_many_tasks(spark, tmp_path, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    class Seen(features.LDA):
+        def fit(self, docs):
+            raise Stopped(docs.select(F.spark_partition_id()).distinct().count())  # tasks with rows
+
+    monkeypatch.setattr(features, "LDA", Seen)
+    # numbers made up for the test stand for words
+    text = "concat_ws(' ', transform(sequence(1, 300), i -> cast(hash(id, i) as string))) as text"
+    spark.range(4000).coalesce(1).selectExpr("id as doc_id", text).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Stopped) as tasks:
+        features.lda_report(spark, str(tmp_path))
+    assert tasks.value.args[0] > 1
