@@ -48,12 +48,6 @@ def release() -> None:
         pa.default_memory_pool().release_unused()
 
 
-def drop_finished_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of staged steps, which it does once its next garbage
-    collection finds that nothing refers to them."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def map_texts(docs: DataFrame, function: Callable[[list[str]], list[pa.Array]], schema: str,
               text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), holds: bool = False) -> DataFrame:
     """One row per document: the ``keep`` columns, then the columns that ``function``

@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tessera.llm.common import drop_finished_shuffles, load_documents, stage
+from tessera.llm.common import load_documents, stage
+from tessera.session import drop_finished_shuffles
 
 #: Word classes: the end of a text (0), this many frequent words, and groups of rarer words by ending.
 FREQUENT, ENDINGS = 98, 60
