@@ -22,9 +22,9 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the cluster's shared folder and read it back: later steps then
-    neither repeat the work nor depend on the executors that did it."""
+    neither repeat the work nor depend on the executors that did it. Zstandard keeps it small."""
     path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

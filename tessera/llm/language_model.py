@@ -207,8 +207,8 @@ def word_class(word: bytes, frequent: dict[bytes, int]) -> int:
 
 
 def _trained_words(followers: DataFrame, contexts: np.ndarray, mass: np.ndarray, shelves: np.ndarray) -> DataFrame:
-    """(part, shelf, word, c, vector) for the rarer words of each part, and for each shelf one row without
-    a part, whose vector has what to add to the scores of its words after each class."""
+    """(part, shelf, words, c, vectors): one row for the rarer words that a part has on a shelf, as lists. And for
+    each shelf one row without a part, whose vector has what to add to the scores of its words after each class."""
     of_class = np.repeat(mass, shelves)
 
     def run(table: pa.Table) -> pa.Table:
@@ -223,15 +223,20 @@ def _trained_words(followers: DataFrame, contexts: np.ndarray, mass: np.ndarray,
         if len(known):
             vectors[known], whole = train_words(seen[known], contexts)
             add = np.log((c[known] + 1).sum() / of_class[shelf]) - whole
+        part = table.column("part").to_numpy()
+        order = np.argsort(part, kind="stable")
+        part, at = part[order], at[order]
+        ends = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(ends), x) for x in (coded.dictionary.take(pa.array(at)), pa.array(c[at]))]
+        packed = [vectors[at[i:j]].tobytes() for i, j in zip(ends, ends[1:])]
         return pa.table({
-            "part": pa.concat_arrays([table.column("part").combine_chunks(), pa.nulls(1, pa.int64())]),
-            "shelf": pa.array([shelf] * (len(at) + 1), pa.int32()),
-            "word": pa.concat_arrays([table.column("word").combine_chunks(), pa.nulls(1, pa.binary())]),
-            "c": pa.array([*c[at], 0], pa.int64()),
-            "vector": pa.array([*[vectors[i].tobytes() for i in at], add.astype(np.float32).tobytes()], pa.binary())})
+            "part": pa.array([*part[ends[:-1]].tolist(), None], pa.int64()),
+            "shelf": pa.array([shelf] * len(ends), pa.int32()),
+            **{name: pa.concat_arrays([x, pa.nulls(1, x.type)]) for name, x in zip(("words", "c"), lists)},
+            "vectors": pa.array([*packed, add.astype(np.float32).tobytes()], pa.binary())})
 
     return followers.where("shelf is not null").select("part", "shelf", "word", "after").groupBy("shelf").applyInArrow(
-        run, "part long, shelf int, word binary, c long, vector binary")
+        run, "part long, shelf int, words array<binary>, c array<long>, vectors binary")
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -269,20 +274,20 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     trained = stage(_trained_words(followers, contexts, mass, shelves), "vectors")
     drop_finished_shuffles(spark)
     add = np.zeros((shelves.sum(), CLASSES), np.float32)
-    for r in trained.where("part is null").select("shelf", "vector").collect():
-        add[r["shelf"]] = np.frombuffer(r["vector"], np.float32)
+    for r in trained.where("part is null").select("shelf", "vectors").collect():
+        add[r["shelf"]] = np.frombuffer(r["vectors"], np.float32)
     shared = spark.sparkContext.broadcast((model.table().ravel(), add))
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         table, add = shared.value
-        names = [END, *frequent, *words.column("word").to_pylist()]
+        names = [END, *frequent, *pc.list_flatten(words.column("words")).to_pylist()]
         place = dict(zip(names, range(len(names))))
         group = np.array([word_class(w, frequent) for w in names])
         fixed = 1 + len(frequent)
-        c = np.concatenate([often[:fixed], words.column("c").to_numpy()])
+        c = np.concatenate([often[:fixed], pc.list_flatten(words.column("c")).to_numpy()])
         base = np.log10((c + 1) / (total + distinct + 1))
-        shelf = words.column("shelf").to_numpy()
-        vectors = np.frombuffer(b"".join(words.column("vector").to_pylist()), np.float16).reshape(-1, WORD_SIZE)
+        shelf = np.repeat(words.column("shelf").to_numpy(), pc.list_value_length(words.column("c")).to_numpy())
+        vectors = np.frombuffer(b"".join(words.column("vectors").to_pylist()), np.float16).reshape(-1, WORD_SIZE)
         out = []
         for text in texts.column("text"):
             at = np.array([place[w] for w in tokens(text.as_py())])
@@ -301,7 +306,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                                     names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return parts.select("part", "doc_id", "text").groupBy("part") \
-        .cogroup(trained.where("part is not null").select("part", "shelf", "word", "c", "vector").groupBy("part")) \
+        .cogroup(trained.where("part is not null").select("part", "shelf", "words", "c", "vectors").groupBy("part")) \
         .applyInArrow(run, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

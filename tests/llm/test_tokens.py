@@ -2,10 +2,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import pieces, token_files
+from tessera.llm.common import stage
 from tests.llm.rows import documents, odd_texts, sentence
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -75,3 +77,8 @@ def test_pieces_give_the_text_back(spark, codec):
     rows = pieces.encode_pieces(documents(spark, odd_texts()), pieces.default_model()).collect()
     assert len(rows) == len(odd_texts()) and all(r.restored and r.n_ids == len(r.ids) for r in rows)
     assert rows[0].n_ids == 0
+
+
+def test_stored_steps_are_compressed_well(spark):
+    file = stage(spark.range(10), "small").inputFiles()[0]
+    assert pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
