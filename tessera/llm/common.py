@@ -14,6 +14,8 @@ from tessera.session import run_dir
 
 #: Bytes that separate words: space and the ASCII controls from tab to carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+#: Texts that a task works on at once.
+TEXTS = 1000
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def release() -> None:
 def map_texts(docs: DataFrame, function: Callable[[list[str]], list[pa.Array]], schema: str,
               text_col: str = "text", keep: tuple[str, ...] = ("doc_id",), holds: bool = False) -> DataFrame:
     """One row per document: the ``keep`` columns, then the columns that ``function``
-    makes from the texts of a batch. A null text is passed on as None; other columns of
+    makes from some of the texts, TEXTS at most. A null text is passed on as None; other columns of
     ``docs`` are ignored, so their names cannot clash. ``holds`` says that ``function`` uses ``held``."""
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("_text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
@@ -59,8 +61,9 @@ def map_texts(docs: DataFrame, function: Callable[[list[str]], list[pa.Array]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not holds:
             release()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(start, TEXTS)
                 made = function(batch.column(len(keep)).to_pylist())
                 names = [*keep, *[f"made{i}" for i in range(len(made))]]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], names=names)

@@ -161,9 +161,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(texts):
         codec = held(f"pieces {zlib.crc32(repr(model.value[1][::97]).encode())}", lambda: PieceCodec(*model.value))
-        texts, ids = [t or "" for t in texts], []
-        for i in range(0, len(texts), 1000):
-            ids += codec.encode(texts[i:i + 1000])
+        texts = [t or "" for t in texts]
+        ids = codec.encode(texts)
         return [id_lists(ids), pa.array([len(x) // 4 for x in ids], pa.int64()),
                 pa.array([codec.decode(x) == t for x, t in zip(ids, texts)])]
 

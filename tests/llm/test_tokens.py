@@ -2,12 +2,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import pieces, token_files
-from tessera.llm.common import stage
+from tessera.llm.common import map_texts, stage
 from tests.llm.rows import documents, odd_texts, sentence
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -79,6 +80,12 @@ def test_pieces_give_the_text_back(spark, codec):
     assert rows[0].n_ids == 0
 
 
+def test_texts_are_worked_on_some_at_a_time(spark):
+    docs = spark.range(2500).selectExpr("id as doc_id", "'road' as text").coalesce(1)
+    found = map_texts(docs, lambda texts: [pa.array([len(texts)] * len(texts))], "together long").collect()
+    assert sorted(r.doc_id for r in found) == list(range(2500)) and {r.together for r in found} == {1000, 500}
+
+
 def test_stored_steps_are_compressed_well(spark):
     file = stage(spark.range(10), "small").inputFiles()[0]
     assert pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
