@@ -5,7 +5,10 @@ sets can differ in, so some parts are equal in both. First, documents too few of
 occur anywhere else are settled: they have no link. That leaves out those that merely share
 a passage with others. Equal parts then connect the remaining documents to families, which
 are compared in tiles of bounded size, banded by set size: hashed bitmaps bound each overlap
-from above, and only pairs that may pass are intersected exactly. Links give components."""
+from above, and only pairs that may pass are intersected exactly. Links give components.
+
+Of documents with the same set only the first is compared. What moves between tasks is small: keys
+once, and texts instead of their sets, which take more room."""
 
 from __future__ import annotations
 
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import load_documents, map_texts, mixed, stage, word_hashes
 from tessera.llm.components import components
+from tessera.session import drop_finished_shuffles
 
 #: Ratio of successive size bands for candidates, and n-grams on one side of a tile.
 BAND, TILE_SHINGLES = 1.6, 2_000_000
@@ -91,13 +95,16 @@ def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-_SIGNATURES = pa.schema([*[(name, pa.int64()) for name in ("place", "doc_id", "n_shingles", "twin", "missing", "missing_below")],
+_SIGNATURES = pa.schema([*[(name, pa.int64()) for name in ("place", "doc_id", "n_shingles", "mark", "twin", "missing", "missing_below")],
                          ("key_group", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())])
 
 
+_DOCUMENT = "place long, doc_id long, n_shingles long, mark long, twin long, missing long, missing_below long"
+
+
 def _signatures(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """Two kinds of rows. One for each document: its ``place``, doc_id, n_shingles, ``twin`` (smallest id of
-    the batch with the same set), and for each band ``missing``: how many keys of its parts must occur
+    """Two kinds of rows. One for each document: its ``place``, doc_id, n_shingles, ``mark`` (a hash of its
+    set), ``twin`` (smallest id of the batch with the same set), and for each band ``missing``: how many keys of its parts must occur
     in other documents for a link to be possible, less those already met in the batch.
 
     And for each batch one row for each ``key_group``, with the keys of all parts that fall into it: 32
@@ -110,7 +117,8 @@ def _signatures(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
             sets = [shingle_set(t.as_py(), words) for t in texts]
             rows, n = np.arange(len(ids)), np.array([len(s) for s in sets])
             sums = np.array([[s.sum(), mixed(s ^ _ODD[1]).sum()] for s in sets], np.uint64)
-            twin = _first_owner(mixed(sums[:, 0] + n.astype(np.uint64)) + sums[:, 1], rows)
+            mark = mixed(sums[:, 0] + n.astype(np.uint64)) + sums[:, 1]
+            twin = _first_owner(mark, rows)
             bands = [parts(s if t == i else s[:0], num, den) for i, (s, t) in enumerate(zip(sets, twin))]
             size = np.array([[len(k) for k, _ in b] for b in bands])
             flat = np.concatenate([k for b in bands for k, _ in b])
@@ -120,7 +128,8 @@ def _signatures(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
             met = np.bincount(owner[~mine] * 2 + second[~mine], minlength=2 * len(ids)).reshape(-1, 2)
             missing = size - np.array([[d for _, d in b] for b in bands]) - met
             missing[size == 0] = NEVER
-            yield _rows(place=place + rows, doc_id=ids, n_shingles=n, twin=ids[twin], missing=missing[:, 0], missing_below=missing[:, 1])
+            yield _rows(place=place + rows, doc_id=ids, n_shingles=n, mark=mark.view(np.int64), twin=ids[twin],
+                        missing=missing[:, 0], missing_below=missing[:, 1])
             group = (some >> np.uint64(53)).astype(np.int32)  # ascends, as the keys do
             starts = np.flatnonzero(np.diff(group, prepend=-1))
             ends = np.append(starts, len(some))
@@ -133,35 +142,44 @@ def _signatures(docs: DataFrame, words: int, num: int, den: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
                                            for f in _SIGNATURES], schema=_SIGNATURES)
 
-    return docs.mapInArrow(run, "place long, doc_id long, n_shingles long, twin long, missing long, missing_below long, "
-                                "key_group int, keys binary, owners binary")
+    return docs.mapInArrow(run, _DOCUMENT + ", key_group int, keys binary, owners binary")
 
 
 def _met_elsewhere(rows: pa.Table) -> pa.Table:
-    """For the keys of one group: how many of each place occur in another document too, by band."""
+    """For the keys of one group: how many of each place occur in another document too, by band. Rows of
+    documents are passed on as they are."""
+    names = [f.split()[0] for f in _DOCUMENT.split(", ")]
+    if rows.column("key_group")[0].as_py() is None:
+        none = pa.nulls(len(rows), pa.int64())
+        return rows.select(names).append_column("met", none).append_column("met_below", none)
     keys, owners = [np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("owners", np.uint16))]
     place = np.repeat(rows.column("place").to_numpy(), [len(x) // 4 for x in rows.column("keys").to_pylist()]) + (owners >> 2)
     _, back, times = np.unique(keys, return_inverse=True, return_counts=True)
     met = (times[back] > 1) | (owners & 1 == 1)
     place, at = np.unique(place[met], return_inverse=True)
     below = np.bincount(at, owners[met] >> 1 & 1, len(place)).astype(np.int64)
-    return pa.table({"place": place, "met": np.bincount(at, minlength=len(place)) - below, "met_below": below})
+    return pa.table({"place": place, **{name: pa.nulls(len(place), pa.int64()) for name in names[1:]},
+                     "met": np.bincount(at, minlength=len(place)) - below, "met_below": below})
+
+
+def _count_met(signatures: DataFrame) -> DataFrame:
+    """The rows of documents, and others with how many keys of a ``place`` occur in another document
+    too, by band. Both kinds come from one shuffle, so keys are never stored beside it."""
+    group = F.coalesce("key_group", F.expr(f"cast(-1 - shiftright(place, 12) % {GROUPS} as int)"))
+    return signatures.groupBy(group.alias("group")).applyInArrow(_met_elsewhere, _DOCUMENT + ", met long, met_below long")
 
 
 def _may_link(signatures: DataFrame) -> DataFrame:
-    """Ids of documents with enough parts that occur in other documents too. Different keys can be taken
-    for equal, which only adds documents."""
-    met = signatures.where("key_group is not null").select("place", "key_group", "keys", "owners").groupBy("key_group") \
-        .applyInArrow(_met_elsewhere, "place long, met long, met_below long") \
-        .groupBy("place").agg(F.sum("met").alias("met"), F.sum("met_below").alias("met_below"))
-    return signatures.where("key_group is null and twin = doc_id and n_shingles > 0").select("place", "doc_id", "missing", "missing_below") \
-        .join(met, "place", "left").where("coalesce(met, 0) >= missing or coalesce(met_below, 0) >= missing_below").select("doc_id")
+    """doc_id, n_shingles and mark of documents with enough parts that occur in other documents too. Different
+    keys can be taken for equal, which only adds documents. Keys that are not counted yet are counted first."""
+    rows = signatures if "met" in signatures.columns else _count_met(signatures)
+    met = rows.where("doc_id is null").groupBy("place").agg(F.sum("met").alias("met"), F.sum("met_below").alias("met_below"))
+    return rows.where("twin = doc_id and n_shingles > 0").drop("met", "met_below").join(met, "place", "left") \
+        .where("coalesce(met, 0) >= missing or coalesce(met_below, 0) >= missing_below").select("doc_id", "n_shingles", "mark")
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, words: int, function=lambda sets: sets,
-             schema: str = "doc_id long, shingles binary") -> DataFrame:
-    """What ``function`` makes of batches of doc_id and ``shingles`` (bytes, not empty) of the documents in
-    ``ids``, and of a few others. The sets are made anew each time, as they take more room than the texts.
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``ids``, and of a few others.
 
     What goes to the executors is a table of bits, a few for each id."""
     slots = min(MOST_SLOTS, 1 << (SLOTS_EACH * ids.count() + 64).bit_length())
@@ -175,11 +193,22 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int, function=lambda sets:
     def run(batches):
         for batch in batches:
             at = batch.column(0).to_numpy()
-            batch = batch.filter(pa.array(shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1))
-            sets = pa.array([shingle_set(t.as_py(), words).tobytes() or None for t in batch.column(2)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(1), sets], names=["doc_id", "shingles"]).filter(sets.is_valid())
+            chosen = shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(chosen))
+
+    return docs.select(slot.alias("slot"), "doc_id", "text").mapInArrow(run, "doc_id long, text string")
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int, function=lambda sets: sets,
+             schema: str = "doc_id long, shingles binary") -> DataFrame:
+    """What ``function`` makes of batches of doc_id and ``shingles`` (bytes, not empty) of the documents in
+    ``ids``, and of a few others. The sets are made anew each time, as they take more room than the texts."""
+    def run(batches):
+        for batch in batches:
+            sets = pa.array([shingle_set(t.as_py(), words).tobytes() or None for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["doc_id", "shingles"]).filter(sets.is_valid())
 
-    return docs.select(slot.alias("slot"), "doc_id", "text").mapInArrow(lambda batches: function(run(batches)), schema)
+    return _texts_of(docs, ids).mapInArrow(lambda batches: function(run(batches)), schema)
 
 
 def _candidates(docs: DataFrame, ids: DataFrame, words: int, num: int, den: int) -> DataFrame:
@@ -273,8 +302,8 @@ def _tiles(members: DataFrame, num: int, den: int) -> DataFrame:
         "family").select("doc_id", F.concat_ws("/", "family", "part").alias("tile"))
 
 
-def _compare_tiles(rows: DataFrame, num: int, den: int) -> DataFrame:
-    """Links (a, b) from rows (tile, doc_id, shingles)."""
+def _compare_tiles(rows: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """Links (a, b) from rows (tile, doc_id, text)."""
     def run(batches):
         def found(ids, sets):
             links = linked_pairs(ids, sets, num, den) if len(ids) > 1 else []
@@ -282,13 +311,15 @@ def _compare_tiles(rows: DataFrame, num: int, den: int) -> DataFrame:
 
         tile, ids, sets = None, [], []
         for batch in batches:
-            for name, doc, shingles in zip(*[c.to_pylist() for c in batch.columns]):
+            for name, doc, text in zip(*[c.to_pylist() for c in batch.columns]):
                 if name != tile:
                     if len(ids) > 1:
                         yield found(ids, sets)
                     tile, ids, sets = name, [], []
-                ids.append(doc)
-                sets.append(np.frombuffer(shingles, np.uint64))
+                shingles = shingle_set(text, words)
+                if len(shingles):
+                    ids.append(doc)
+                    sets.append(shingles)
         yield found(ids, sets)
 
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
@@ -302,15 +333,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, num: int = 4, den: int = 5)
     component; rows that share an id count as one document in links, each with its own size."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = texts.where("doc_id is not null")
-    signatures = stage(_signatures(named, words, num, den), "signatures")
-    known = signatures.where("key_group is null").select("doc_id", "n_shingles", "twin")
-    families = components(_candidates(named, stage(_may_link(signatures), "linkable"), words, num, den))
+    signatures = stage(_count_met(_signatures(named, words, num, den)), "signatures")
+    drop_finished_shuffles(docs.sparkSession)
+    known = signatures.where("doc_id is not null")
+    linkable = stage(_may_link(signatures), "linkable")
+    same = ["mark", "n_shingles"]
+    firsts = stage(linkable.groupBy(same).agg(F.min("doc_id").alias("first")), "firsts")
+    twins = known.where("twin <> doc_id and n_shingles > 0").select("doc_id", "twin") \
+        .union(linkable.join(firsts, same).where("doc_id <> first").select("doc_id", "first"))
+    families = components(_candidates(named, firsts.select(F.col("first").alias("doc_id")), words, num, den))
+    drop_finished_shuffles(docs.sparkSession)
     families = families.union(families.select("b", "b").distinct()).toDF("doc_id", "family")
     tiles = _tiles(known.where("n_shingles > 0").select("doc_id", "n_shingles").join(families, "doc_id"), num, den)
-    sets = _sets_of(named, families.select("doc_id"), words)
-    links = _compare_tiles(sets.join(tiles, "doc_id").select("tile", "doc_id", "shingles"), num, den)
-    twins = known.where("twin <> doc_id and n_shingles > 0").select("doc_id", "twin")
+    texts_of = _texts_of(named, families.select("doc_id"))
+    links = _compare_tiles(texts_of.join(tiles, "doc_id").select("tile", "doc_id", "text"), words, num, den)
     groups = components(links.union(twins)).toDF("doc_id", "group")
+    drop_finished_shuffles(docs.sparkSession)
     out = known.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
     lone = map_texts(texts.where("doc_id is null"), lambda t: [pa.array([len(shingle_set(x, words)) for x in t], pa.int64())],

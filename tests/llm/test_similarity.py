@@ -194,6 +194,20 @@ def test_keys_of_parts_travel_in_groups(spark):
     assert {r[0] for r in near_duplicates._may_link(rows).collect()} <= {r[0] for r in firsts.collect()}
 
 
+def test_only_the_first_of_equal_texts_is_compared(spark, monkeypatch):
+    """Copies in other partitions are linked without being compared, and texts travel instead of their sets."""
+    compared, compare = [], near_duplicates._compare_tiles
+    monkeypatch.setattr(near_duplicates, "_compare_tiles", lambda rows, *rest: compared.append(rows) or compare(rows, *rest))
+    texts = [sentence(60, i % 4) if i % 4 else edited(sentence(60, 1), 1, 5) for i in range(40)]
+    docs = documents(spark, texts).repartition(8, "doc_id")
+    found = near_duplicates.near_duplicates(docs, 4, 85, 100).sort("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in found] == brute_force_components(texts, 4, 85, 100)
+    assert compared[0].columns == ["tile", "doc_id", "text"]
+    pair = {texts[0], texts[1]}  # the others have copies only
+    assert {r.text for r in compared[0].collect()} == pair
+    assert compared[0].select("doc_id").distinct().count() == len(pair)
+
+
 def test_few_other_documents_pass_however_many_are_chosen(spark):
     docs = spark.range(400_000).selectExpr("id as doc_id", "'one two' as text")
     chosen = spark.range(0, 400_000, 2).toDF("doc_id")
