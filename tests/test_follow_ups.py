@@ -75,6 +75,23 @@ def test_best_matches_over_blocks_with_ties(spark, monkeypatch):
     assert matching.best_matches(tables[0].limit(0), tables[1], 5).count() == 0
 
 
+@pytest.mark.parametrize("longest", [4, 12])
+def test_only_unsettled_queries_meet_all_items(spark, monkeypatch, longest):
+    for name, value in {"QUERIES": 3, "ITEMS": 4, "STEP": 3, "PAIRS": 5, "LONGEST": longest}.items():
+        monkeypatch.setattr(matching, name, value)
+    compared, compare = [], matching._compare_all
+    monkeypatch.setattr(matching, "_compare_all", lambda queries, *rest: compared.append(queries) or compare(queries, *rest))
+    rng = np.random.default_rng(8)
+    q, x = rng.integers(-2, 3, (20, 2)).astype(float), rng.integers(-2, 3, (40, 2)).astype(float)
+    q[3], x[:10] = 0, x[:10] * 50
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id long, factors array<double>") for m in (q, x)]
+    expected = [(i, rank, j, -s) for i, v in enumerate(q)
+                for rank, (s, j) in enumerate(sorted((-float(v @ w), j) for j, w in enumerate(x))[:3], 1)]
+    assert_same_rows(matching.best_matches(*tables, 3).collect(), expected)
+    unsettled = {r.id for r in compared[0].collect()}
+    assert 3 in unsettled and (len(unsettled) < len(q)) == (longest == 12)  # four are too few for any
+
+
 def test_lists_for_given_accounts_and_goods(spark, small_dir):
     fitted = ratings.shared_factors(spark, small_dir)
     accounts = {r[0]: np.array(r[1]) for r in fitted.account_factors().collect()}
